@@ -73,5 +73,12 @@ def merge_newer(target: DataFrame, batch: DataFrame, key: str, batch_ts: str,
 
 
 def touched(df: DataFrame, changes: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows of `df` whose `cols` values occur in `changes` (such as touched years)."""
-    return df.join(changes.select(*cols).distinct(), list(cols), "left_semi")
+    """Rows of `df` whose `cols` values occur in `changes` (such as touched years),
+    NULL matching NULL.  The distinct values are few, so the optimizer
+    broadcasts them and prunes partitions of `df` when `cols` partition it."""
+    values = changes.select(*[F.col(c).alias(f"__t_{c}") for c in cols]).distinct()
+    cond = None
+    for c in cols:
+        e = df[c].eqNullSafe(values[f"__t_{c}"])
+        cond = e if cond is None else cond & e
+    return df.join(values, cond, "left_semi")
