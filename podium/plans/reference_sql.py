@@ -1,0 +1,606 @@
+"""DuckDB SQL stating what the warehouse queries return.
+
+Each constant computes one query's full result from the input tables
+(`landing_pages`, `bronze_pages`, `code_labels`, registered as views), with
+DuckDB's JSON functions instead of Spark's variant, so the tests can check the
+Spark jobs against an independent statement of the same rules.  Build-time
+stamps (crt_ts, upd_ts) are not reproducible, so queries that return them
+have no entry here; their other columns are checked by the tests.
+"""
+
+from __future__ import annotations
+
+# Text written for a NULL part when hashing surrogate keys.
+NULL_TOKEN = "_dbt_utils_surrogate_key_null_"
+
+
+def _int(x: str) -> str:
+    """Lenient integer: spaces trimmed, decimal or exponent form, half away from zero."""
+    return f"TRY_CAST(TRY_CAST(trim({x}, ' ') AS DECIMAL(38,0)) AS BIGINT)"
+
+
+def _flag(x: str) -> str:
+    """Lenient boolean from text."""
+    t = f"lower(trim({x}, ' '))"
+    return (f"CASE WHEN {t} IN ('true','t','yes','y','on','1') THEN true "
+            f"WHEN {t} IN ('false','f','no','n','off','0') THEN false END")
+
+
+def _sk(x: str) -> str:
+    return f"md5(coalesce(CAST({x} AS VARCHAR), '{NULL_TOKEN}'))"
+
+
+def _ck(p: str = "") -> str:
+    return (f"CAST({p}year AS VARCHAR) || '|' || CAST({p}division AS VARCHAR) || '|' || "
+            f"CAST({p}scaled AS VARCHAR) || '|' || CAST({p}region AS VARCHAR)")
+
+
+def _e(path: str) -> str:
+    return f"json_extract_string(entry, '$.{path}')"
+
+
+def _s(path: str) -> str:
+    return f"json_extract_string(score, '$.{path}')"
+
+
+# Every entry of every stored page, with page context and the entry as JSON.
+FLAT_CTE = f"""
+pages AS (
+  SELECT b.*, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS doc
+  FROM bronze_pages b
+),
+flat AS (
+  SELECT p.raw_page_sk, p.run_id, p.year, p.division, p.scaled, p.region, p.page,
+         p.src_crt_ts, p.src_upd_ts, p.src_sys,
+         CAST(e.key AS BIGINT) AS entry_position, e.value AS entry
+  FROM pages p, json_each(json_extract(p.doc, '$.leaderboardRows')) e
+  WHERE json_type(json_extract(p.doc, '$.leaderboardRows')) = 'ARRAY'
+)"""
+
+# Typed entry fields for every entry.
+TYPED_CTE = FLAT_CTE + f""",
+typed AS (
+  SELECT
+    {_ck()} AS competition_key,
+    {_e('entrant.competitorId')} AS athlete_key,
+    nullif({_e('entrant.affiliateId')}, 'None') AS affiliate_key,
+    {_e('entrant.regionId')} AS region_key,
+    {_e('entrant.countryOfOriginCode')} AS country_key,
+    {_e('entrant.divisionId')} AS division_key,
+    year AS competition_year, division AS competition_division,
+    scaled AS competition_scaled, region AS competition_region, page AS source_page,
+    {_e('entrant.competitorId')} AS competitor_id,
+    trim({_e('entrant.competitorName')}, ' ') AS competitor_name,
+    trim({_e('entrant.firstName')}, ' ') AS first_name,
+    trim({_e('entrant.lastName')}, ' ') AS last_name,
+    upper(trim({_e('entrant.gender')}, ' ')) AS gender,
+    {_int(_e('entrant.age'))} AS age,
+    trim({_e('entrant.height')}, ' ') AS height,
+    trim({_e('entrant.weight')}, ' ') AS weight,
+    nullif(trim({_e('entrant.status')}, ' '), '') AS status,
+    {_e('entrant.teamCaptain')} AS team_captain,
+    nullif(trim({_e('entrant.profilePicS3key')}, ' '), '') AS profile_pic_s3_key,
+    nullif({_e('entrant.affiliateId')}, 'None') AS affiliate_id,
+    nullif(trim({_e('entrant.affiliateName')}, ' '), '') AS affiliate_name,
+    {_e('entrant.regionId')} AS region_id,
+    trim({_e('entrant.regionName')}, ' ') AS region_name,
+    {_e('entrant.countryOfOriginCode')} AS country_code,
+    trim({_e('entrant.countryOfOriginName')}, ' ') AS country_name,
+    {_e('entrant.divisionId')} AS entrant_division_id,
+    {_int(_e('overallRank'))} AS overall_rank,
+    {_int(_e('overallScore'))} AS overall_score,
+    nullif(trim({_e('nextStage')}, ' '), '') AS next_stage,
+    {_flag(_e('ui.countryChampion'))} AS is_country_champion,
+    {_flag(_e('ui.highlight'))} AS is_highlighted,
+    json_extract(entry, '$.entrant.competitorId') IS NOT NULL AS has_competitor_id,
+    json_extract(entry, '$.entrant.regionId') IS NOT NULL AS has_region_id,
+    json_extract(entry, '$.entrant.divisionId') IS NOT NULL AS has_division_id,
+    src_crt_ts, src_upd_ts, src_sys, run_id, entry_position, year, division, scaled, region,
+    page, entry
+  FROM flat
+)"""
+
+# Latest entry per (competition_key, athlete_key).
+ENTRIES_CTE = TYPED_CTE + """,
+se AS (
+  SELECT * FROM typed WHERE has_competitor_id
+  QUALIFY row_number() OVER (PARTITION BY competition_key, athlete_key
+    ORDER BY src_upd_ts DESC NULLS LAST, source_page ASC NULLS LAST, run_id ASC NULLS LAST,
+             entry_position ASC NULLS LAST) = 1
+)"""
+
+# Latest score per (competition_key, athlete_key, workout_number), and the fact keys.
+SCORES_CTE = ENTRIES_CTE + f""",
+score_flat AS (
+  SELECT t.*, CAST(s.key AS BIGINT) AS score_position, s.value AS score
+  FROM typed t, json_each(json_extract(t.entry, '$.scores')) s
+  WHERE t.has_competitor_id AND json_type(json_extract(t.entry, '$.scores')) = 'ARRAY'
+),
+ss AS (
+  SELECT *,
+    competition_key || '|' || {_s('ordinal')} AS workout_key,
+    athlete_key || '|' || competition_key || '|' || {_s('ordinal')} AS athlete_workout_key,
+    {_int(_s('ordinal'))} AS workout_number,
+    {_int(_s('rank'))} AS workout_rank,
+    {_s('score')} AS workout_score_raw,
+    {_s('scoreDisplay')} AS workout_score_display,
+    {_int(_s('time'))} AS time_seconds,
+    nullif(trim({_s('judge')}, ' '), '') AS judge_name,
+    {_flag(_s('valid'))} AS is_valid,
+    {_flag(_s('video'))} AS has_video
+  FROM score_flat
+  QUALIFY row_number() OVER (PARTITION BY competition_key, athlete_key, {_int(_s('ordinal'))}
+    ORDER BY src_upd_ts DESC NULLS LAST, source_page ASC NULLS LAST, run_id ASC NULLS LAST,
+             entry_position ASC NULLS LAST, score_position ASC NULLS LAST) = 1
+),
+fact AS (
+  SELECT {_sk('athlete_key')} AS athlete_sk, {_sk('competition_key')} AS competition_sk,
+         {_sk('workout_key')} AS workout_sk, {_sk('athlete_workout_key')} AS athlete_workout_sk, *
+  FROM ss
+),
+lb AS (
+  SELECT md5(athlete_sk || '-' || competition_sk) AS leaderboard_sk, athlete_sk, competition_sk,
+         overall_rank, overall_score
+  FROM fact GROUP BY athlete_sk, competition_sk, overall_rank, overall_score
+)"""
+
+# Latest profile per athlete.
+ATHLETE_CTE = """,
+sa AS (
+  SELECT * FROM typed WHERE has_competitor_id
+  QUALIFY row_number() OVER (PARTITION BY athlete_key
+    ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, year DESC NULLS LAST,
+             division ASC NULLS LAST, scaled ASC NULLS LAST, region ASC NULLS LAST,
+             page ASC NULLS LAST, run_id ASC NULLS LAST, entry_position ASC NULLS LAST) = 1
+)"""
+
+COMPETITION_CTE = f""",
+sc AS (
+  SELECT {_ck()} AS competition_key, year AS competition_year, division AS competition_division,
+         scaled AS competition_scaled, region AS competition_region, src_crt_ts, src_upd_ts, src_sys
+  FROM bronze_pages WHERE year IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY {_ck()}
+    ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, division ASC NULLS LAST,
+             scaled ASC NULLS LAST, region ASC NULLS LAST, src_sys ASC NULLS LAST) = 1
+),
+dc AS (SELECT {_sk('competition_key')} AS competition_sk, * FROM sc)"""
+
+LABEL_CTE = """,
+lab AS (SELECT code_type, code, min(label) AS label FROM code_labels GROUP BY code_type, code)"""
+
+CTX = "competition_year, competition_division, competition_scaled, competition_region"
+
+SILVER_COMPETITION = "WITH " + COMPETITION_CTE.lstrip(",\n") + "\nSELECT * FROM sc"
+
+SILVER_SCALED_TYPE = """
+SELECT 'scaled|' || CAST(scaled AS VARCHAR) AS scaled_type_key, scaled AS scaled_id,
+       src_crt_ts, src_upd_ts, src_sys
+FROM bronze_pages WHERE scaled IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY scaled
+  ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, src_sys ASC NULLS LAST) = 1
+"""
+
+SILVER_DIVISION = "WITH " + TYPED_CTE.lstrip() + f""",
+codes AS (
+  SELECT division AS division_id, src_crt_ts, src_upd_ts, src_sys FROM bronze_pages
+  WHERE division IS NOT NULL
+  UNION ALL
+  SELECT {_int('entrant_division_id')}, src_crt_ts, src_upd_ts, src_sys FROM typed
+  WHERE has_division_id
+)
+SELECT division_id, src_crt_ts, src_upd_ts, src_sys FROM codes WHERE division_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY division_id
+  ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, src_sys ASC NULLS LAST) = 1
+"""
+
+SILVER_REGION = "WITH " + TYPED_CTE.lstrip() + """
+SELECT region_key, region_id, region_name, src_crt_ts, src_upd_ts, src_sys FROM typed
+WHERE has_region_id
+QUALIFY row_number() OVER (PARTITION BY region_key
+  ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, year DESC NULLS LAST,
+           division ASC NULLS LAST, scaled ASC NULLS LAST, region ASC NULLS LAST,
+           page ASC NULLS LAST, run_id ASC NULLS LAST, entry_position ASC NULLS LAST) = 1
+"""
+
+SILVER_WORKOUT = "WITH " + FLAT_CTE.lstrip() + f""",
+sf AS (
+  SELECT f.*, s.value AS score, CAST(s.key AS BIGINT) AS score_position
+  FROM flat f, json_each(json_extract(f.entry, '$.scores')) s
+  WHERE json_type(json_extract(f.entry, '$.scores')) = 'ARRAY'
+),
+w AS (
+  SELECT {_ck()} AS competition_key, {_ck()} || '|' || {_s('ordinal')} AS workout_key,
+    year AS competition_year, division AS competition_division, scaled AS competition_scaled,
+    region AS competition_region, {_int(_s('ordinal'))} AS workout_number,
+    src_crt_ts, src_upd_ts, src_sys, page, run_id, entry_position, score_position
+  FROM sf
+  WHERE json_extract(score, '$.ordinal') IS NOT NULL
+    AND json_type(json_extract(score, '$.ordinal')) <> 'NULL'
+)
+SELECT competition_key, workout_key, {CTX}, workout_number, src_crt_ts, src_upd_ts, src_sys
+FROM w
+QUALIFY row_number() OVER (PARTITION BY workout_key
+  ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, competition_year ASC NULLS LAST,
+           competition_division ASC NULLS LAST, competition_scaled ASC NULLS LAST,
+           competition_region ASC NULLS LAST, workout_number ASC NULLS LAST, page ASC NULLS LAST,
+           run_id ASC NULLS LAST, entry_position ASC NULLS LAST, score_position ASC NULLS LAST) = 1
+"""
+
+SILVER_ATHLETE = "WITH " + TYPED_CTE.lstrip() + ATHLETE_CTE + """
+SELECT athlete_key, competitor_id, competitor_name, first_name, last_name, gender, age, height,
+       weight, affiliate_id, affiliate_name, region_id, region_name, country_code, country_name,
+       entrant_division_id, status AS athlete_status, team_captain, profile_pic_s3_key,
+       src_crt_ts, src_upd_ts, src_sys
+FROM sa
+"""
+
+SILVER_YEAR = "WITH " + ENTRIES_CTE.lstrip() + """
+SELECT DISTINCT competition_year, make_date(CAST(competition_year AS INTEGER), 1, 1) AS calendar_date,
+       src_crt_ts, src_upd_ts, src_sys
+FROM se WHERE competition_year IS NOT NULL
+"""
+
+FLATTEN_ENTRIES = "WITH " + FLAT_CTE.lstrip() + """
+SELECT raw_page_sk, run_id, year, division, scaled, region, page, src_upd_ts, entry_position,
+       json_extract_string(entry, '$.entrant.competitorId') AS competitor_id,
+       json_extract_string(entry, '$.overallRank') AS overall_rank_text,
+       CASE WHEN json_type(json_extract(entry, '$.scores')) = 'ARRAY'
+            THEN CAST(json_array_length(json_extract(entry, '$.scores')) AS BIGINT) END AS score_count
+FROM flat
+"""
+
+ATHLETE_CONSISTENCY = "WITH " + SCORES_CTE.lstrip() + """
+SELECT top_finishes, count(*) AS athletes FROM (
+  SELECT athlete_key, count(*) AS top_finishes FROM fact
+  WHERE athlete_key IS NOT NULL AND workout_rank <= 10 GROUP BY athlete_key)
+GROUP BY top_finishes
+"""
+
+WORKOUT_RANK_SPREAD = "WITH " + SCORES_CTE.lstrip() + f"""
+SELECT {CTX}, workout_number, min(workout_rank) AS min_rank, max(workout_rank) AS max_rank,
+       max(workout_rank) - min(workout_rank) AS rank_spread, count(*) AS athletes
+FROM fact WHERE workout_rank IS NOT NULL AND workout_number IS NOT NULL
+GROUP BY {CTX}, workout_number
+"""
+
+DIVISION_WINNERS = "WITH " + SCORES_CTE.lstrip() + ATHLETE_CTE + COMPETITION_CTE + LABEL_CTE + f""",
+da AS (SELECT {_sk('athlete_key')} AS athlete_sk, athlete_key, competitor_name FROM sa)
+SELECT dc.competition_year, dc.competition_division, dc.competition_scaled, dc.competition_region,
+       lab.label AS division_name, da.athlete_key, da.competitor_name, lb.overall_score
+FROM lb
+LEFT JOIN dc ON lb.competition_sk = dc.competition_sk
+LEFT JOIN da ON lb.athlete_sk = da.athlete_sk
+LEFT JOIN lab ON lab.code_type = 'division' AND lab.code = dc.competition_division
+WHERE lb.overall_rank = 1
+"""
+
+DIVISION_COMPETITIVENESS = "WITH " + SCORES_CTE.lstrip() + COMPETITION_CTE + LABEL_CTE + """
+SELECT dc.competition_year, dc.competition_division, dc.competition_scaled, dc.competition_region,
+       any_value(lab.label) AS division_name, avg(lb.overall_rank) AS avg_rank,
+       count(*) AS athletes
+FROM lb
+LEFT JOIN dc ON lb.competition_sk = dc.competition_sk
+LEFT JOIN lab ON lab.code_type = 'division' AND lab.code = dc.competition_division
+WHERE lb.overall_rank IS NOT NULL
+GROUP BY dc.competition_year, dc.competition_division, dc.competition_scaled, dc.competition_region
+"""
+
+LABEL_CODES = "WITH " + COMPETITION_CTE.lstrip(",\n") + LABEL_CTE + """
+SELECT dc.competition_key, dc.competition_division, dc.competition_scaled, dc.competition_region,
+       d.label AS division_label, s.label AS scaled_label, r.label AS region_label
+FROM dc
+LEFT JOIN lab d ON d.code_type = 'division' AND d.code = dc.competition_division
+LEFT JOIN lab s ON s.code_type = 'scaled' AND s.code = dc.competition_scaled
+LEFT JOIN lab r ON r.code_type = 'region' AND r.code = dc.competition_region
+"""
+
+TOP_N_PER_SLICE = "WITH " + ENTRIES_CTE.lstrip() + f"""
+SELECT competition_key, {CTX}, athlete_key, competitor_name, country_code, overall_rank, overall_score
+FROM se WHERE athlete_key IS NOT NULL AND overall_rank <= 10
+"""
+
+_HISTORY = ENTRIES_CTE + f""",
+sizes AS (SELECT competition_key AS ck, count(*) AS field_size FROM se GROUP BY competition_key),
+hist AS (
+  SELECT se.athlete_key, se.competition_key, {CTX}, overall_rank, overall_score, field_size,
+         overall_rank / field_size AS percentile
+  FROM se LEFT JOIN sizes ON se.competition_key IS NOT DISTINCT FROM sizes.ck
+  WHERE se.athlete_key IS NOT NULL
+)"""
+
+ATHLETE_HISTORY = "WITH " + _HISTORY.lstrip() + "\nSELECT * FROM hist"
+
+ATHLETE_RANK_CHANGE_YOY = "WITH " + _HISTORY.lstrip() + f"""
+SELECT c.athlete_key, c.competition_division, c.competition_scaled, c.competition_region,
+       c.competition_year, p.overall_rank AS prev_rank, c.overall_rank,
+       p.percentile AS prev_percentile, c.percentile, c.percentile - p.percentile AS percentile_change
+FROM hist c JOIN hist p
+  ON c.athlete_key = p.athlete_key AND c.competition_division = p.competition_division
+ AND c.competition_scaled = p.competition_scaled AND c.competition_region = p.competition_region
+ AND c.competition_year = p.competition_year + 1
+WHERE c.percentile IS NOT NULL AND p.percentile IS NOT NULL
+  AND c.competition_year IS NOT NULL AND c.competition_division IS NOT NULL
+  AND c.competition_scaled IS NOT NULL AND c.competition_region IS NOT NULL
+"""
+
+COUNTRY_PARTICIPATION = "WITH " + ENTRIES_CTE.lstrip() + """
+SELECT competition_year, country_code, count(DISTINCT athlete_key) AS athletes, count(*) AS entries,
+       min(overall_rank) AS best_rank
+FROM se WHERE athlete_key IS NOT NULL GROUP BY competition_year, country_code
+"""
+
+AFFILIATE_SUMMARY = "WITH " + ENTRIES_CTE.lstrip() + """
+SELECT competition_year, affiliate_id, count(DISTINCT athlete_key) AS athletes, count(*) AS entries,
+       min(overall_rank) AS best_rank, count(*) FILTER (WHERE overall_rank <= 10) AS top10_entries
+FROM se WHERE athlete_key IS NOT NULL AND affiliate_id IS NOT NULL
+GROUP BY competition_year, affiliate_id
+"""
+
+JUDGE_ACTIVITY = "WITH " + SCORES_CTE.lstrip() + """
+SELECT judge_name, count(*) AS scores, count(DISTINCT athlete_key) AS athletes,
+       count(*) FILTER (WHERE has_video) AS with_video,
+       count(*) FILTER (WHERE is_valid = false) AS invalid,
+       count(*) FILTER (WHERE is_valid IS NULL) AS unknown_validity
+FROM ss WHERE judge_name IS NOT NULL GROUP BY judge_name
+"""
+
+INVALID_SCORE_SHARE = "WITH " + SCORES_CTE.lstrip() + """
+SELECT competition_key, workout_number, count(*) AS scores,
+       count(*) FILTER (WHERE is_valid = false) AS invalid,
+       count(*) FILTER (WHERE is_valid IS NULL) AS unknown,
+       CAST(count(*) FILTER (WHERE is_valid = false) AS DOUBLE) / count(*) AS invalid_share
+FROM ss GROUP BY competition_key, workout_number
+"""
+
+AGE_GROUP_DISTRIBUTION = "WITH " + ENTRIES_CTE.lstrip() + """
+SELECT competition_key, CAST(floor(age / 5) * 5 AS BIGINT) AS age_band, count(*) AS athletes
+FROM se WHERE athlete_key IS NOT NULL GROUP BY competition_key, CAST(floor(age / 5) * 5 AS BIGINT)
+"""
+
+SLICE_FIELD_SIZE = "WITH " + SCORES_CTE.lstrip() + COMPETITION_CTE + """,
+e AS (SELECT competition_key AS ck, count(*) AS entries, max(overall_rank) AS max_rank
+      FROM se GROUP BY competition_key),
+s AS (SELECT competition_key AS ck, count(DISTINCT athlete_key) AS scored_athletes
+      FROM ss WHERE athlete_key IS NOT NULL GROUP BY competition_key),
+p AS (SELECT year, division, scaled, region, count(DISTINCT page) AS stored_pages
+      FROM bronze_pages GROUP BY year, division, scaled, region)
+SELECT sc.competition_key, coalesce(e.entries, 0) AS entries,
+       coalesce(s.scored_athletes, 0) AS scored_athletes,
+       coalesce(p.stored_pages, 0) AS stored_pages, e.max_rank
+FROM sc
+LEFT JOIN e ON sc.competition_key IS NOT DISTINCT FROM e.ck
+LEFT JOIN s ON sc.competition_key IS NOT DISTINCT FROM s.ck
+LEFT JOIN p ON sc.competition_year IS NOT DISTINCT FROM p.year
+  AND sc.competition_division IS NOT DISTINCT FROM p.division
+  AND sc.competition_scaled IS NOT DISTINCT FROM p.scaled
+  AND sc.competition_region IS NOT DISTINCT FROM p.region
+"""
+
+MULTI_SLICE_ATHLETES = "WITH " + ENTRIES_CTE.lstrip() + """
+SELECT athlete_key, competition_year, count(DISTINCT competition_key) AS slices,
+       min(overall_rank) AS best_rank
+FROM se WHERE athlete_key IS NOT NULL AND competition_key IS NOT NULL
+GROUP BY athlete_key, competition_year HAVING count(DISTINCT competition_key) >= 2
+"""
+
+DIVISION_SWITCHERS = "WITH " + ENTRIES_CTE.lstrip() + f"""
+SELECT competition_key, athlete_key, competition_division, {_int('entrant_division_id')} AS entrant_division
+FROM se
+WHERE athlete_key IS NOT NULL AND {_int('entrant_division_id')} IS NOT NULL
+  AND {_int('entrant_division_id')} IS DISTINCT FROM competition_division
+"""
+
+COUNTRY_CHAMPIONS = "WITH " + ENTRIES_CTE.lstrip() + """
+SELECT competition_key, country_code, athlete_key, competitor_name, overall_rank
+FROM se WHERE is_country_champion AND athlete_key IS NOT NULL
+"""
+
+ATHLETE_WORKOUT_RANKS_WIDE = "WITH " + SCORES_CTE.lstrip() + """
+SELECT competition_key, athlete_key,
+       max(workout_rank) FILTER (WHERE workout_number = 1) AS rank_w1,
+       max(workout_rank) FILTER (WHERE workout_number = 2) AS rank_w2,
+       max(workout_rank) FILTER (WHERE workout_number = 3) AS rank_w3,
+       max(workout_rank) FILTER (WHERE workout_number = 4) AS rank_w4,
+       count(*) FILTER (WHERE workout_number BETWEEN 1 AND 4 AND workout_rank IS NOT NULL) AS workouts,
+       min(overall_rank) AS overall_rank
+FROM ss WHERE competition_key IS NOT NULL AND athlete_key IS NOT NULL AND workout_number IS NOT NULL
+GROUP BY competition_key, athlete_key
+"""
+
+WORKOUT_LEADERS = "WITH " + SCORES_CTE.lstrip() + """
+SELECT competition_key, workout_number, athlete_key, competitor_name, workout_rank,
+       workout_score_display, is_valid
+FROM ss WHERE competition_key IS NOT NULL AND athlete_key IS NOT NULL
+  AND workout_number IS NOT NULL AND workout_rank <= 3
+"""
+
+NEXT_STAGE_ENTRIES = "WITH " + ENTRIES_CTE.lstrip() + """
+SELECT competition_key, athlete_key, competitor_name, overall_rank, next_stage
+FROM se WHERE next_stage IS NOT NULL AND athlete_key IS NOT NULL
+"""
+
+AFFILIATE_CHANGES = "WITH " + ENTRIES_CTE.lstrip() + """
+SELECT athlete_key, count(DISTINCT affiliate_name) AS names,
+       arg_min(affiliate_name, (src_upd_ts, competition_key)) AS first_name_seen,
+       arg_min(affiliate_name, (epoch_us(TIMESTAMP '1970-01-01') - epoch_us(src_upd_ts), competition_key)) AS last_name_seen
+FROM se WHERE athlete_key IS NOT NULL AND affiliate_name IS NOT NULL
+GROUP BY athlete_key HAVING count(DISTINCT affiliate_name) >= 2
+"""
+
+_PAGE_SK = (f"md5(concat_ws('-', coalesce(CAST(year AS VARCHAR), '{NULL_TOKEN}'), "
+            f"coalesce(CAST(division AS VARCHAR), '{NULL_TOKEN}'), "
+            f"coalesce(CAST(scaled AS VARCHAR), '{NULL_TOKEN}'), "
+            f"coalesce(CAST(region AS VARCHAR), '{NULL_TOKEN}'), "
+            f"coalesce(CAST(page AS VARCHAR), '{NULL_TOKEN}')))")
+
+LATE_PAGE_REPORT = f"""
+WITH mark AS (SELECT coalesce(max(src_upd_ts), TIMESTAMP '1900-01-01') AS m FROM bronze_pages),
+stored AS (SELECT raw_page_sk, max(src_upd_ts) AS stored_upd_ts FROM bronze_pages GROUP BY raw_page_sk),
+late AS (SELECT l.*, {_PAGE_SK} AS raw_page_sk FROM landing_pages l, mark
+         WHERE l.load_ts IS NULL OR l.load_ts <= mark.m)
+SELECT run_id, year, division, scaled, region, page, load_ts,
+       CASE WHEN load_ts IS NULL THEN 'null_load_ts' ELSE 'not_after_mark' END AS reason,
+       stored_upd_ts,
+       (load_ts IS NOT NULL AND (stored_upd_ts IS NULL OR load_ts > stored_upd_ts)) AS accepted_per_key
+FROM late LEFT JOIN stored USING (raw_page_sk)
+"""
+
+BRONZE_GRAIN_CHECK = """
+SELECT raw_page_sk, any_value(year) AS year, any_value(division) AS division,
+       any_value(scaled) AS scaled, any_value(region) AS region, any_value(page) AS page,
+       count(*) AS copies, count(DISTINCT payload) AS distinct_payloads,
+       count(DISTINCT (run_id, year, division, scaled, region, page, payload, src_crt_ts,
+                       src_upd_ts, src_sys)) = 1 AS identical,
+       max(src_upd_ts) AS latest_upd_ts
+FROM bronze_pages GROUP BY raw_page_sk HAVING count(*) >= 2
+"""
+
+PAYLOAD_ENTRY_COUNTS = """
+WITH p AS (SELECT b.*, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS doc
+           FROM bronze_pages b),
+r AS (SELECT p.*, CASE WHEN json_type(json_extract(doc, '$.leaderboardRows')) = 'ARRAY'
+                       THEN json_extract(doc, '$.leaderboardRows') END AS arr FROM p)
+SELECT raw_page_sk, year, division, scaled, region, page, src_upd_ts, doc IS NOT NULL AS valid_json,
+       coalesce(CAST(json_array_length(arr) AS BIGINT), 0) AS entries,
+       CAST(coalesce(
+         (SELECT count(*) FROM json_each(arr) x WHERE json_extract(x.value, '$.entrant.competitorId') IS NOT NULL),
+         0) AS BIGINT) AS entries_with_id,
+       CAST(coalesce(
+         (SELECT sum(CASE WHEN json_type(json_extract(x.value, '$.scores')) = 'ARRAY'
+                          THEN json_array_length(json_extract(x.value, '$.scores')) ELSE 0 END)
+          FROM json_each(arr) x), 0) AS BIGINT) AS scores
+FROM r
+"""
+
+MOVED_ENTRIES_REPORT = "WITH " + FLAT_CTE.lstrip() + """,
+f AS (SELECT year, division, scaled, region, page,
+             json_extract_string(entry, '$.entrant.competitorId') AS competitor_id,
+             json_extract_string(entry, '$.overallRank') AS rank_text FROM flat)
+SELECT year, division, scaled, region, competitor_id, count(DISTINCT page) AS pages,
+       min(page) AS min_page, max(page) AS max_page, count(DISTINCT rank_text) AS rank_values
+FROM f WHERE competitor_id IS NOT NULL AND year IS NOT NULL AND division IS NOT NULL
+  AND scaled IS NOT NULL AND region IS NOT NULL AND page IS NOT NULL
+GROUP BY year, division, scaled, region, competitor_id HAVING count(DISTINCT page) >= 2
+"""
+
+SCORE_PARSE_FAILURES = "WITH " + FLAT_CTE.lstrip() + f""",
+sf AS (
+  SELECT s.value AS score FROM flat f, json_each(json_extract(f.entry, '$.scores')) s
+  WHERE json_type(json_extract(f.entry, '$.scores')) = 'ARRAY'
+),
+cells AS (
+  SELECT 'ordinal' AS field, {_s('ordinal')} AS raw, {_int(_s('ordinal'))} IS NOT NULL AS ok FROM sf
+  UNION ALL SELECT 'rank', {_s('rank')}, {_int(_s('rank'))} IS NOT NULL FROM sf
+  UNION ALL SELECT 'time', {_s('time')}, {_int(_s('time'))} IS NOT NULL FROM sf
+  UNION ALL SELECT 'valid', {_s('valid')}, ({_flag(_s('valid'))}) IS NOT NULL FROM sf
+  UNION ALL SELECT 'video', {_s('video')}, ({_flag(_s('video'))}) IS NOT NULL FROM sf
+  UNION ALL SELECT 'scaled', {_s('scaled')}, ({_flag(_s('scaled'))}) IS NOT NULL FROM sf
+)
+SELECT field, raw AS raw_value, count(*) AS occurrences FROM cells
+WHERE raw IS NOT NULL AND trim(raw, ' ') <> '' AND NOT ok
+GROUP BY field, raw
+"""
+
+SLICE_PAGE_GAPS = """
+WITH p AS (SELECT DISTINCT year, division, scaled, region, page FROM bronze_pages
+           WHERE year IS NOT NULL AND division IS NOT NULL AND scaled IS NOT NULL
+             AND region IS NOT NULL AND page IS NOT NULL),
+l AS (SELECT *, coalesce(lag(page) OVER (PARTITION BY year, division, scaled, region ORDER BY page), 0) AS prev
+      FROM p)
+SELECT year, division, scaled, region, prev + 1 AS gap_start, page - 1 AS gap_end,
+       page - prev - 1 AS missing
+FROM l WHERE page - prev > 1
+"""
+
+STALE_TRAILING_PAGES = """
+WITH d AS (SELECT *, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS doc
+           FROM bronze_pages),
+b AS (SELECT *, coalesce(CASE WHEN json_type(json_extract(doc, '$.leaderboardRows')) = 'ARRAY'
+             THEN json_array_length(json_extract(doc, '$.leaderboardRows')) > 0 END, false) AS has_entries
+           FROM d
+           WHERE year IS NOT NULL AND division IS NOT NULL AND scaled IS NOT NULL
+             AND region IS NOT NULL AND page IS NOT NULL),
+last AS (SELECT year, division, scaled, region, max(page) AS last_page FROM b WHERE has_entries
+         GROUP BY ALL),
+j AS (SELECT b.*, coalesce(last.last_page, 0) AS last_page FROM b LEFT JOIN last USING (year, division, scaled, region))
+SELECT raw_page_sk, year, division, scaled, region, page, count(*) AS copies, max(src_upd_ts) AS src_upd_ts
+FROM j WHERE page > last_page
+GROUP BY raw_page_sk, year, division, scaled, region, page
+HAVING NOT bool_or(has_entries)
+"""
+
+LANDING_VALIDATION = """
+WITH l AS (SELECT *, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS doc FROM landing_pages)
+SELECT run_id, year, division, scaled, region, page, load_ts, 'missing_load_ts' AS problem
+FROM l WHERE load_ts IS NULL
+UNION ALL
+SELECT run_id, year, division, scaled, region, page, load_ts, 'missing_key_part' FROM l
+WHERE year IS NULL OR division IS NULL OR scaled IS NULL OR region IS NULL OR page IS NULL
+UNION ALL
+SELECT run_id, year, division, scaled, region, page, load_ts, 'malformed_payload' FROM l
+WHERE doc IS NULL
+UNION ALL
+SELECT run_id, year, division, scaled, region, page, load_ts, 'no_rows_array' FROM l
+WHERE doc IS NOT NULL AND coalesce(json_type(json_extract(doc, '$.leaderboardRows')), 'NULL') <> 'ARRAY'
+"""
+
+NOT_NULL_VIOLATIONS = "WITH " + SCORES_CTE.lstrip() + """
+SELECT 'silver_entries' AS model, 'competition_key' AS column_name,
+       count(*) FILTER (WHERE competition_key IS NULL) AS failures FROM se
+UNION ALL SELECT 'silver_entries', 'athlete_key', count(*) FILTER (WHERE athlete_key IS NULL) FROM se
+UNION ALL SELECT 'silver_entries', 'competitor_id', count(*) FILTER (WHERE competitor_id IS NULL) FROM se
+UNION ALL SELECT 'silver_scores', 'competition_key', count(*) FILTER (WHERE competition_key IS NULL) FROM ss
+UNION ALL SELECT 'silver_scores', 'athlete_key', count(*) FILTER (WHERE athlete_key IS NULL) FROM ss
+UNION ALL SELECT 'silver_scores', 'workout_key', count(*) FILTER (WHERE workout_key IS NULL) FROM ss
+UNION ALL SELECT 'silver_scores', 'workout_number', count(*) FILTER (WHERE workout_number IS NULL) FROM ss
+UNION ALL SELECT 'silver_scores', 'athlete_workout_key', count(*) FILTER (WHERE athlete_workout_key IS NULL) FROM ss
+"""
+
+LEADERBOARD_CONFLICTS = "WITH " + SCORES_CTE.lstrip() + """
+SELECT athlete_sk, competition_sk, count(*) AS versions, min(overall_rank) AS min_rank,
+       max(overall_rank) AS max_rank, min(overall_score) AS min_score, max(overall_score) AS max_score
+FROM lb GROUP BY athlete_sk, competition_sk HAVING count(*) >= 2
+"""
+
+# Query name -> SQL.
+REFERENCE_SQL: dict[str, str] = {
+    "silver_competition": SILVER_COMPETITION,
+    "silver_scaled_type": SILVER_SCALED_TYPE,
+    "silver_division": SILVER_DIVISION,
+    "silver_region": SILVER_REGION,
+    "silver_workout": SILVER_WORKOUT,
+    "silver_athlete": SILVER_ATHLETE,
+    "silver_year": SILVER_YEAR,
+    "flatten_entries": FLATTEN_ENTRIES,
+    "athlete_consistency": ATHLETE_CONSISTENCY,
+    "workout_rank_spread": WORKOUT_RANK_SPREAD,
+    "division_winners": DIVISION_WINNERS,
+    "division_competitiveness": DIVISION_COMPETITIVENESS,
+    "label_codes": LABEL_CODES,
+    "top_n_per_slice": TOP_N_PER_SLICE,
+    "athlete_history": ATHLETE_HISTORY,
+    "athlete_rank_change_yoy": ATHLETE_RANK_CHANGE_YOY,
+    "country_participation": COUNTRY_PARTICIPATION,
+    "affiliate_summary": AFFILIATE_SUMMARY,
+    "judge_activity": JUDGE_ACTIVITY,
+    "invalid_score_share": INVALID_SCORE_SHARE,
+    "age_group_distribution": AGE_GROUP_DISTRIBUTION,
+    "slice_field_size": SLICE_FIELD_SIZE,
+    "multi_slice_athletes": MULTI_SLICE_ATHLETES,
+    "division_switchers": DIVISION_SWITCHERS,
+    "country_champions": COUNTRY_CHAMPIONS,
+    "athlete_workout_ranks_wide": ATHLETE_WORKOUT_RANKS_WIDE,
+    "workout_leaders": WORKOUT_LEADERS,
+    "next_stage_entries": NEXT_STAGE_ENTRIES,
+    "affiliate_changes": AFFILIATE_CHANGES,
+    "late_page_report": LATE_PAGE_REPORT,
+    "bronze_grain_check": BRONZE_GRAIN_CHECK,
+    "payload_entry_counts": PAYLOAD_ENTRY_COUNTS,
+    "moved_entries_report": MOVED_ENTRIES_REPORT,
+    "score_parse_failures": SCORE_PARSE_FAILURES,
+    "slice_page_gaps": SLICE_PAGE_GAPS,
+    "stale_trailing_pages": STALE_TRAILING_PAGES,
+    "landing_validation": LANDING_VALIDATION,
+    "not_null_violations": NOT_NULL_VIOLATIONS,
+    "leaderboard_conflicts": LEADERBOARD_CONFLICTS,
+}
