@@ -446,8 +446,11 @@ FROM late LEFT JOIN stored USING (raw_page_sk)
 """
 
 BRONZE_GRAIN_CHECK = """
-SELECT raw_page_sk, any_value(year) AS year, any_value(division) AS division,
-       any_value(scaled) AS scaled, any_value(region) AS region, any_value(page) AS page,
+SELECT raw_page_sk, min({'year': year, 'division': division, 'scaled': scaled, 'region': region, 'page': page}).year AS year,
+       min({'year': year, 'division': division, 'scaled': scaled, 'region': region, 'page': page}).division AS division,
+       min({'year': year, 'division': division, 'scaled': scaled, 'region': region, 'page': page}).scaled AS scaled,
+       min({'year': year, 'division': division, 'scaled': scaled, 'region': region, 'page': page}).region AS region,
+       min({'year': year, 'division': division, 'scaled': scaled, 'region': region, 'page': page}).page AS page,
        count(*) AS copies, count(DISTINCT payload) AS distinct_payloads,
        count(DISTINCT (run_id, year, division, scaled, region, page, payload, src_crt_ts,
                        src_upd_ts, src_sys)) = 1 AS identical,

@@ -61,13 +61,17 @@ def late_pages(bronze: DataFrame, landing: DataFrame) -> DataFrame:
 def grain_check(bronze: DataFrame) -> DataFrame:
     """Stored page keys occurring more than once, and whether the copies agree."""
     content = F.struct("run_id", *PAGE_KEY, "payload", "src_crt_ts", "src_upd_ts", "src_sys")
+    # The parts are equal across a group when the key was computed from them;
+    # should a stored key disagree with its parts, the least parts are shown.
     return (bronze.groupBy("raw_page_sk")
-            .agg(*[F.first(c, ignorenulls=True).alias(c) for c in PAGE_KEY],
+            .agg(F.min(F.struct(*PAGE_KEY)).alias("parts"),
                  F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("payload").alias("distinct_payloads"),
                  (F.count_distinct(content) == 1).alias("identical"),
                  F.max("src_upd_ts").alias("latest_upd_ts"))
-            .where(F.col("copies") >= 2))
+            .where(F.col("copies") >= 2)
+            .select("raw_page_sk", *[F.col(f"parts.{c}").alias(c) for c in PAGE_KEY], "copies",
+                    "distinct_payloads", "identical", "latest_upd_ts"))
 
 
 def payload_entry_counts(bronze: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from podium.functions.cleanse import (
     upper_code,
 )
 from podium.functions.dates import year_start
-from podium.functions.json import json_has, json_text, json_value, parse_payload
+from podium.functions.json import json_text, json_value, parse_payload
 from podium.functions.keys import business_key
 from podium.operators.dedup import latest_per_key
 from podium.operators.nested import explode_array
@@ -86,15 +86,45 @@ def entries(bronze: DataFrame) -> DataFrame:
     return explode_array(pages, "doc", "$.leaderboardRows", "entry", "entry_position").drop("doc")
 
 
+# Entry and score fields read in one typed pass over each element.  Keys whose
+# presence matters (a JSON null differs from an absent key) are read as variants.
+ENTRANT_TEXT_FIELDS = ["competitorName", "firstName", "lastName", "gender", "age", "height",
+                       "weight", "status", "teamCaptain", "profilePicS3key", "affiliateId",
+                       "affiliateName", "regionName", "countryOfOriginCode",
+                       "countryOfOriginName"]
+ENTRANT_KEY_FIELDS = ["competitorId", "regionId", "divisionId"]
+ENTRY_TYPE = (
+    "struct<entrant: struct<"
+    + ", ".join([f"{f}: variant" for f in ENTRANT_KEY_FIELDS]
+                + [f"{f}: string" for f in ENTRANT_TEXT_FIELDS])
+    + ">, overallRank: string, overallScore: string, nextStage: string, "
+      "ui: struct<countryChampion: string, highlight: string>>"
+)
+SCORE_FIELDS = ["ordinal", "rank", "score", "scoreDisplay", "time", "scoreIdentifier", "judge",
+                "judge_user_id", "heat", "lane", "affiliate", "valid", "video", "scaled",
+                "breakdown", "mobileScoreDisplay"]
+SCORE_TYPE = "struct<" + ", ".join(f"`{f}`: string" for f in SCORE_FIELDS) + ">"
+
+
 def entry_fields(flat: DataFrame, strict: bool = True) -> DataFrame:
     """Typed, cleansed entry fields next to the page context.
 
-    With `strict`, age, overall rank and score and the ui flags must be readable
-    or the job fails; otherwise unreadable values become NULL."""
-    e = F.col("entry")
+    Each entry is cast once into a struct of its fields (one walk over the
+    variant instead of one per field).  With `strict`, age, overall rank and
+    score and the ui flags must be readable or the job fails; otherwise
+    unreadable values become NULL."""
+    e = F.col("__e")
+
+    def field(path: str) -> F.Column:
+        c = e
+        for part in path.split("."):
+            c = c.getField(part)
+        return c
 
     def entrant(name: str) -> F.Column:
-        return json_text(e, f"$.entrant.{name}")
+        if name in ENTRANT_KEY_FIELDS:
+            return F.variant_get(field(f"entrant.{name}"), "$", "string")
+        return field(f"entrant.{name}")
 
     def integer(text: F.Column, name: str) -> F.Column:
         return strict_integer(text, name) if strict else lenient_integer(text)
@@ -102,8 +132,9 @@ def entry_fields(flat: DataFrame, strict: bool = True) -> DataFrame:
     def flag(text: F.Column, name: str) -> F.Column:
         return strict_flag(text, name) if strict else lenient_flag(text)
 
-    scores = json_value(e, "$.scores")
-    return flat.select(
+    scores = json_value("entry", "$.scores")
+    typed = flat.select("*", F.try_variant_get("entry", "$", ENTRY_TYPE).alias("__e"))
+    return typed.select(
         competition_key().alias("competition_key"),
         entrant("competitorId").alias("athlete_key"),
         sentinel_to_null(entrant("affiliateId")).alias("affiliate_key"),
@@ -133,15 +164,15 @@ def entry_fields(flat: DataFrame, strict: bool = True) -> DataFrame:
         entrant("countryOfOriginCode").alias("country_code"),
         trim_spaces(entrant("countryOfOriginName")).alias("country_name"),
         entrant("divisionId").alias("entrant_division_id"),
-        integer(json_text(e, "$.overallRank"), "overallRank").alias("overall_rank"),
-        integer(json_text(e, "$.overallScore"), "overallScore").alias("overall_score"),
-        blank_to_null(json_text(e, "$.nextStage")).alias("next_stage"),
-        flag(json_text(e, "$.ui.countryChampion"), "ui.countryChampion").alias("is_country_champion"),
-        flag(json_text(e, "$.ui.highlight"), "ui.highlight").alias("is_highlighted"),
+        integer(field("overallRank"), "overallRank").alias("overall_rank"),
+        integer(field("overallScore"), "overallScore").alias("overall_score"),
+        blank_to_null(field("nextStage")).alias("next_stage"),
+        flag(field("ui.countryChampion"), "ui.countryChampion").alias("is_country_champion"),
+        flag(field("ui.highlight"), "ui.highlight").alias("is_highlighted"),
         F.when(~F.is_variant_null(scores), F.to_json(scores)).alias("scores_array"),
-        json_has(e, "$.entrant.competitorId").alias("has_competitor_id"),
-        json_has(e, "$.entrant.regionId").alias("has_region_id"),
-        json_has(e, "$.entrant.divisionId").alias("has_division_id"),
+        field("entrant.competitorId").isNotNull().alias("has_competitor_id"),
+        field("entrant.regionId").isNotNull().alias("has_region_id"),
+        field("entrant.divisionId").isNotNull().alias("has_division_id"),
         *SRC, "run_id", "entry_position", "entry",
     )
 
@@ -165,10 +196,11 @@ def score_rows(flat: DataFrame, strict: bool = True) -> DataFrame:
     entry context; JSON null elements are kept with NULL score fields."""
     typed = athlete_entries(flat, strict)
     flat = explode_array(typed, "entry", "$.scores", "score", "score_position").drop("entry")
-    s = F.col("score")
+    flat = flat.select("*", F.try_variant_get("score", "$", SCORE_TYPE).alias("__s"))
+    s = F.col("__s")
 
     def text(name: str) -> F.Column:
-        return json_text(s, f"$.{name}")
+        return s[name]
 
     ordinal = text("ordinal")
     return flat.select(
@@ -191,7 +223,7 @@ def score_rows(flat: DataFrame, strict: bool = True) -> DataFrame:
         lenient_flag(text("scaled")).alias("is_scaled_workout"),
         blank_to_null(text("breakdown")).alias("workout_breakdown"),
         blank_to_null(text("mobileScoreDisplay")).alias("mobile_score_display"),
-    ).drop("score")
+    ).drop("score", "__s")
 
 
 def silver_scores(flat: DataFrame, run_ts: dt.datetime, strict: bool = True) -> DataFrame:

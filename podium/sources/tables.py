@@ -27,12 +27,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan of few, CPU-heavy rows (JSON pages) over all cores.
+
+    Page tables hold few rows per byte, so a small table may scan as one or two
+    splits while parsing it is the main cost.  When the scan yields fewer
+    partitions than the session's default parallelism, rows are dealt out
+    round-robin; a large table already has that many splits and is left as
+    it is, with no shuffle.  `df` must be a plain scan (no shuffle in it)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "landing_pages")
+    return spread(read_table(spark, data_dir, "landing_pages"))
 
 
 def bronze_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bronze_pages")
+    return spread(read_table(spark, data_dir, "bronze_pages"))
 
 
 def code_labels(spark: SparkSession, data_dir: str) -> DataFrame:
