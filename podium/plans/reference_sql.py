@@ -127,7 +127,15 @@ ss AS (
     {_int(_s('time'))} AS time_seconds,
     nullif(trim({_s('judge')}, ' '), '') AS judge_name,
     {_flag(_s('valid'))} AS is_valid,
-    {_flag(_s('video'))} AS has_video
+    {_flag(_s('video'))} AS has_video,
+    {_s('scoreIdentifier')} AS score_identifier,
+    nullif(trim({_s('judge_user_id')}, ' '), '') AS judge_user_id,
+    nullif(trim({_s('heat')}, ' '), '') AS heat,
+    nullif(trim({_s('lane')}, ' '), '') AS lane,
+    nullif(trim({_s('affiliate')}, ' '), '') AS workout_affiliate_name,
+    {_flag(_s('scaled'))} AS is_scaled_workout,
+    nullif(trim({_s('breakdown')}, ' '), '') AS workout_breakdown,
+    nullif(trim({_s('mobileScoreDisplay')}, ' '), '') AS mobile_score_display
   FROM score_flat
   QUALIFY row_number() OVER (PARTITION BY competition_key, athlete_key, {_int(_s('ordinal'))}
     ORDER BY src_upd_ts DESC NULLS LAST, source_page ASC NULLS LAST, run_id ASC NULLS LAST,
@@ -193,16 +201,19 @@ QUALIFY row_number() OVER (PARTITION BY division_id
   ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, src_sys ASC NULLS LAST) = 1
 """
 
-SILVER_REGION = "WITH " + TYPED_CTE.lstrip() + """
-SELECT region_key, region_id, region_name, src_crt_ts, src_upd_ts, src_sys FROM typed
-WHERE has_region_id
-QUALIFY row_number() OVER (PARTITION BY region_key
-  ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, year DESC NULLS LAST,
-           division ASC NULLS LAST, scaled ASC NULLS LAST, region ASC NULLS LAST,
-           page ASC NULLS LAST, run_id ASC NULLS LAST, entry_position ASC NULLS LAST) = 1
-"""
+REGION_CTE = """,
+sr AS (
+  SELECT region_key, region_id, region_name, src_crt_ts, src_upd_ts, src_sys FROM typed
+  WHERE has_region_id
+  QUALIFY row_number() OVER (PARTITION BY region_key
+    ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, year DESC NULLS LAST,
+             division ASC NULLS LAST, scaled ASC NULLS LAST, region ASC NULLS LAST,
+             page ASC NULLS LAST, run_id ASC NULLS LAST, entry_position ASC NULLS LAST) = 1
+)"""
 
-SILVER_WORKOUT = "WITH " + FLAT_CTE.lstrip() + f""",
+SILVER_REGION = "WITH " + TYPED_CTE.lstrip() + REGION_CTE + "\nSELECT * FROM sr"
+
+WORKOUT_CTE = f""",
 sf AS (
   SELECT f.*, s.value AS score, CAST(s.key AS BIGINT) AS score_position
   FROM flat f, json_each(json_extract(f.entry, '$.scores')) s
@@ -216,7 +227,8 @@ w AS (
   FROM sf
   WHERE json_extract(score, '$.ordinal') IS NOT NULL
     AND json_type(json_extract(score, '$.ordinal')) <> 'NULL'
-)
+),
+sw AS (
 SELECT competition_key, workout_key, {CTX}, workout_number, src_crt_ts, src_upd_ts, src_sys
 FROM w
 QUALIFY row_number() OVER (PARTITION BY workout_key
@@ -224,7 +236,9 @@ QUALIFY row_number() OVER (PARTITION BY workout_key
            competition_division ASC NULLS LAST, competition_scaled ASC NULLS LAST,
            competition_region ASC NULLS LAST, workout_number ASC NULLS LAST, page ASC NULLS LAST,
            run_id ASC NULLS LAST, entry_position ASC NULLS LAST, score_position ASC NULLS LAST) = 1
-"""
+)"""
+
+SILVER_WORKOUT = "WITH " + FLAT_CTE.lstrip() + WORKOUT_CTE + "\nSELECT * FROM sw"
 
 SILVER_ATHLETE = "WITH " + TYPED_CTE.lstrip() + ATHLETE_CTE + """
 SELECT athlete_key, competitor_id, competitor_name, first_name, last_name, gender, age, height,
@@ -565,6 +579,205 @@ SELECT athlete_sk, competition_sk, count(*) AS versions, min(overall_rank) AS mi
 FROM lb GROUP BY athlete_sk, competition_sk HAVING count(*) >= 2
 """
 
+# Landed pages shaped as bronze rows (source system 'leaderboard_api').
+SHAPED_LANDING = f"""
+  SELECT {_PAGE_SK} AS raw_page_sk, run_id, year, division, scaled, region, page, payload,
+         load_ts AS src_crt_ts, load_ts AS src_upd_ts, 'leaderboard_api' AS src_sys
+  FROM landing_pages"""
+
+# Stored pages after merging the latest landed copy of each page.
+MERGED_CTE = f"""
+batch AS (
+  SELECT * FROM ({SHAPED_LANDING}) WHERE src_upd_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY raw_page_sk
+    ORDER BY src_upd_ts DESC, run_id DESC, payload DESC) = 1
+),
+marks AS (SELECT raw_page_sk, max(src_upd_ts) AS m FROM bronze_pages GROUP BY raw_page_sk),
+winners AS (
+  SELECT b.* FROM batch b LEFT JOIN marks USING (raw_page_sk)
+  WHERE marks.m IS NULL OR b.src_upd_ts > marks.m
+),
+merged AS (
+  SELECT raw_page_sk, run_id, year, division, scaled, region, page, payload, src_crt_ts,
+         src_upd_ts, src_sys
+  FROM bronze_pages s WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.raw_page_sk = s.raw_page_sk)
+  UNION ALL
+  SELECT * FROM winners
+)"""
+
+BRONZE_COLUMNS_NO_STAMPS = ("raw_page_sk, run_id, year, division, scaled, region, page, payload, "
+                            "src_crt_ts, src_upd_ts, src_sys")
+
+LEADERBOARD_MOVEMENT = "WITH " + MERGED_CTE.lstrip() + """,
+old_se AS (WITH """ + ENTRIES_CTE.lstrip() + """ SELECT * FROM se),
+new_se AS (WITH bronze_pages AS (SELECT * FROM merged), """ + ENTRIES_CTE.lstrip() + """ SELECT * FROM se),
+o AS (SELECT competition_key, athlete_key, overall_rank AS old_rank FROM old_se
+      WHERE competition_key IS NOT NULL AND athlete_key IS NOT NULL),
+n AS (SELECT competition_key, athlete_key, overall_rank AS new_rank FROM new_se
+      WHERE competition_key IS NOT NULL AND athlete_key IS NOT NULL)
+SELECT coalesce(o.competition_key, n.competition_key) AS competition_key,
+       coalesce(o.athlete_key, n.athlete_key) AS athlete_key, old_rank, new_rank,
+       new_rank - old_rank AS rank_change
+FROM o FULL OUTER JOIN n ON o.competition_key = n.competition_key AND o.athlete_key = n.athlete_key
+WHERE old_rank IS DISTINCT FROM new_rank
+"""
+
+STREAM_FACT_REFRESH = "WITH " + MERGED_CTE.lstrip() + """,
+f AS (WITH bronze_pages AS (SELECT * FROM merged), """ + SCORES_CTE.lstrip() + """ SELECT * FROM fact)
+SELECT athlete_workout_sk, athlete_key, competition_key, workout_number, workout_rank, overall_rank,
+       overall_score, source_page, src_upd_ts
+FROM f
+"""
+
+STREAM_RUN_SUMMARY = """
+WITH l AS (SELECT *, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS doc
+           FROM landing_pages)
+SELECT run_id, count(*) AS pages,
+       count(DISTINCT {'y': year, 'd': division, 's': scaled, 'r': region, 'p': page}) AS distinct_pages,
+       count(*) FILTER (WHERE doc IS NOT NULL) AS valid_payloads,
+       CAST(coalesce(sum(CASE WHEN json_type(json_extract(doc, '$.leaderboardRows')) = 'ARRAY'
+                         THEN json_array_length(json_extract(doc, '$.leaderboardRows')) ELSE 0 END), 0)
+            AS BIGINT) AS entries,
+       min(load_ts) AS first_load_ts, max(load_ts) AS last_load_ts
+FROM l GROUP BY run_id
+"""
+
+STREAM_SLICE_ATHLETES = """
+WITH l AS (SELECT *, CASE WHEN json_valid(payload) THEN CAST(payload AS JSON) END AS doc
+           FROM landing_pages),
+e AS (SELECT l.year, l.division, l.scaled, l.region, x.value AS entry
+      FROM l, json_each(json_extract(l.doc, '$.leaderboardRows')) x
+      WHERE json_type(json_extract(l.doc, '$.leaderboardRows')) = 'ARRAY'),
+ids AS (SELECT year, division, scaled, region,
+               json_extract_string(entry, '$.entrant.competitorId') AS competitor_id
+        FROM e WHERE json_extract(entry, '$.entrant.competitorId') IS NOT NULL
+          AND json_type(json_extract(entry, '$.entrant.competitorId')) <> 'NULL')
+SELECT year, division, scaled, region, count(DISTINCT competitor_id) AS athletes,
+       count(*) AS listings
+FROM ids GROUP BY year, division, scaled, region
+"""
+
+FACT_STAR_VIEW = "WITH " + SCORES_CTE.lstrip() + ATHLETE_CTE + REGION_CTE + LABEL_CTE + f""",
+da AS (SELECT {_sk('athlete_key')} AS athlete_sk, competitor_name, country_name FROM sa),
+cal AS (SELECT CAST(DATE '2023-01-01' + INTERVAL (i) DAY AS DATE) AS calendar_date
+        FROM range(2000) t(i))
+SELECT f.athlete_workout_sk, f.competition_key, f.athlete_key, f.workout_number, f.workout_rank,
+       da.competitor_name AS athlete_name, da.country_name AS athlete_country, sr.region_name,
+       d.label AS division_name, s.label AS scaled_name, r.label AS region_label, cal.calendar_date
+FROM fact f
+LEFT JOIN da ON f.athlete_sk = da.athlete_sk
+LEFT JOIN sr ON f.region_key = sr.region_key
+LEFT JOIN lab d ON d.code_type = 'division' AND d.code = f.competition_division
+LEFT JOIN lab s ON s.code_type = 'scaled' AND s.code = f.competition_scaled
+LEFT JOIN lab r ON r.code_type = 'region' AND r.code = f.competition_region
+LEFT JOIN cal ON cal.calendar_date = make_date(CAST(f.competition_year AS INTEGER), 1, 1)
+"""
+
+UNIQUE_VIOLATIONS = "WITH " + SCORES_CTE.lstrip() + ATHLETE_CTE + WORKOUT_CTE + """
+SELECT 'silver_scores' AS model, 'athlete_workout_key' AS column_name, athlete_workout_key AS value,
+       count(*) AS occurrences
+FROM ss WHERE athlete_workout_key IS NOT NULL GROUP BY athlete_workout_key HAVING count(*) > 1
+UNION ALL
+SELECT 'silver_workout', 'workout_key', workout_key, count(*) FROM sw
+WHERE workout_key IS NOT NULL GROUP BY workout_key HAVING count(*) > 1
+UNION ALL
+SELECT 'silver_athlete', 'athlete_key', athlete_key, count(*) FROM sa
+WHERE athlete_key IS NOT NULL GROUP BY athlete_key HAVING count(*) > 1
+UNION ALL
+SELECT 'agg_leaderboard', 'leaderboard_sk', leaderboard_sk, count(*) FROM lb
+WHERE leaderboard_sk IS NOT NULL GROUP BY leaderboard_sk HAVING count(*) > 1
+"""
+
+FACT_ORPHAN_KEYS = ("WITH " + SCORES_CTE.lstrip() + ATHLETE_CTE + COMPETITION_CTE + WORKOUT_CTE
+                    + REGION_CTE + f"""
+SELECT 'athlete' AS relationship, athlete_sk AS key_value, count(*) AS rows FROM fact
+WHERE athlete_sk NOT IN (SELECT {_sk('athlete_key')} FROM sa) GROUP BY athlete_sk
+UNION ALL
+SELECT 'competition', competition_sk, count(*) FROM fact
+WHERE competition_sk NOT IN (SELECT competition_sk FROM dc) GROUP BY competition_sk
+UNION ALL
+SELECT 'workout', workout_sk, count(*) FROM fact
+WHERE workout_sk NOT IN (SELECT {_sk('workout_key')} FROM sw) GROUP BY workout_sk
+UNION ALL
+SELECT 'region', region_key, count(*) FROM fact
+WHERE region_key IS NOT NULL
+  AND region_key NOT IN (SELECT region_key FROM sr WHERE region_key IS NOT NULL)
+GROUP BY region_key
+""")
+
+WINNERS_FROM_LANDING = ("WITH bronze_pages AS (" + SHAPED_LANDING + "\n),\n"
+                        + DIVISION_WINNERS.strip()[len("WITH "):])
+
+# Queries whose results also carry build stamps (crt_ts, upd_ts): every other
+# column is stated here, and the tests compare those.
+SILVER_ENTRIES = "WITH " + ENTRIES_CTE.lstrip() + """
+SELECT competition_key, athlete_key, affiliate_key, region_key, country_key, division_key,
+       competition_year, competition_division, competition_scaled, competition_region, source_page,
+       competitor_id, competitor_name, first_name, last_name, gender, age, height, weight, status,
+       team_captain, profile_pic_s3_key, affiliate_id, affiliate_name, region_id, region_name,
+       country_code, country_name, entrant_division_id, overall_rank, overall_score, next_stage,
+       is_country_champion, is_highlighted, src_crt_ts, src_upd_ts, src_sys
+FROM se
+"""
+
+_SCORE_SELECT = """competition_key, athlete_key, workout_key, athlete_workout_key, affiliate_key,
+       region_key, country_key, division_key, competition_year, competition_division,
+       competition_scaled, competition_region, competitor_id, competitor_name, first_name,
+       last_name, gender, age, height, weight, affiliate_id, affiliate_name, region_id,
+       region_name, country_code, country_name, entrant_division_id, overall_rank, overall_score,
+       next_stage, workout_number, workout_rank, workout_score_raw, workout_score_display,
+       time_seconds, score_identifier, judge_name, judge_user_id, heat, lane,
+       workout_affiliate_name, is_valid, has_video, is_scaled_workout, workout_breakdown,
+       mobile_score_display, source_page, src_crt_ts, src_upd_ts, src_sys"""
+
+SILVER_SCORES = "WITH " + SCORES_CTE.lstrip() + "\nSELECT " + _SCORE_SELECT + "\nFROM ss\n"
+
+FACT_WORKOUT_SCORES = ("WITH " + SCORES_CTE.lstrip() + "\nSELECT athlete_sk, competition_sk, "
+                       "workout_sk, athlete_workout_sk, athlete_key, competition_key, "
+                       + _SCORE_SELECT.replace("competition_key, athlete_key, ", "", 1)
+                       + "\nFROM fact\n")
+
+AGG_LEADERBOARD = "WITH " + SCORES_CTE.lstrip() + """
+SELECT md5(athlete_sk || '-' || competition_sk) AS leaderboard_sk, athlete_sk, competition_sk,
+       overall_rank, overall_score, min(src_crt_ts) AS src_crt_ts, max(src_upd_ts) AS src_upd_ts,
+       max(src_sys) AS src_sys
+FROM fact GROUP BY athlete_sk, competition_sk, overall_rank, overall_score
+"""
+
+DIM_ATHLETE = ("WITH " + TYPED_CTE.lstrip() + ATHLETE_CTE + f"""
+SELECT {_sk('athlete_key')} AS athlete_sk, athlete_key, competitor_id, competitor_name, first_name,
+       last_name, gender, age, height, weight, affiliate_id, affiliate_name, region_id, region_name,
+       country_code, country_name, entrant_division_id, status AS athlete_status, team_captain,
+       profile_pic_s3_key, src_crt_ts, src_upd_ts, src_sys
+FROM sa
+""")
+
+DIM_COMPETITION = "WITH " + COMPETITION_CTE.lstrip(",\n") + "\nSELECT * FROM dc"
+
+DIM_WORKOUT = ("WITH " + FLAT_CTE.lstrip() + WORKOUT_CTE + f"""
+SELECT {_sk('workout_key')} AS workout_sk, workout_key, competition_key, {CTX}, workout_number,
+       src_crt_ts, src_upd_ts, src_sys
+FROM sw
+""")
+
+BRONZE_FIRST_LOAD = SHAPED_LANDING
+
+BRONZE_UPSERT_LATEST_PER_KEY = "WITH " + MERGED_CTE.lstrip() + "\nSELECT * FROM merged"
+
+# Stamped query name -> SQL of all its columns but crt_ts and upd_ts.
+STAMPED_REFERENCE_SQL: dict[str, str] = {
+    "silver_entries": SILVER_ENTRIES,
+    "silver_scores": SILVER_SCORES,
+    "fact_workout_scores": FACT_WORKOUT_SCORES,
+    "agg_leaderboard": AGG_LEADERBOARD,
+    "dim_athlete": DIM_ATHLETE,
+    "dim_competition": DIM_COMPETITION,
+    "dim_workout": DIM_WORKOUT,
+    "bronze_first_load": BRONZE_FIRST_LOAD,
+    "bronze_upsert_latest_per_key": BRONZE_UPSERT_LATEST_PER_KEY,
+    "bronze_stream_ingest": BRONZE_UPSERT_LATEST_PER_KEY,
+}
+
 # Query name -> SQL.
 REFERENCE_SQL: dict[str, str] = {
     "silver_competition": SILVER_COMPETITION,
@@ -606,4 +819,12 @@ REFERENCE_SQL: dict[str, str] = {
     "landing_validation": LANDING_VALIDATION,
     "not_null_violations": NOT_NULL_VIOLATIONS,
     "leaderboard_conflicts": LEADERBOARD_CONFLICTS,
+    "leaderboard_movement": LEADERBOARD_MOVEMENT,
+    "stream_fact_refresh": STREAM_FACT_REFRESH,
+    "stream_run_summary": STREAM_RUN_SUMMARY,
+    "stream_slice_athletes": STREAM_SLICE_ATHLETES,
+    "fact_star_view": FACT_STAR_VIEW,
+    "unique_violations": UNIQUE_VIOLATIONS,
+    "fact_orphan_keys": FACT_ORPHAN_KEYS,
+    "winners_from_landing": WINNERS_FROM_LANDING,
 }
