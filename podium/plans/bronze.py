@@ -17,11 +17,14 @@ from podium.operators.merge import (
     merge_newer,
     merge_replace,
 )
-from podium.operators.stamps import build_stamps, source_stamps
+from podium.operators.stamps import build_stamps, build_time, source_stamps
 from podium.sources.schemas import BRONZE_COLUMNS, PAGE_KEY
 
 DEFAULT_SOURCE_SYSTEM = "leaderboard_api"
 
+__all__ = ["DEFAULT_SOURCE_SYSTEM", "build_time", "first_load", "incremental_batch",
+           "latest_copies", "merge_incremental", "merge_latest_per_key", "shape_pages"]
+
 # Order that picks the one landed copy kept per page in a latest-per-key load.
 LATEST_COPY_ORDER = [("src_upd_ts", "desc"), ("run_id", "desc"), ("payload", "desc")]
 
