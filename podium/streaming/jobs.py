@@ -90,10 +90,16 @@ def stream_fact_refresh(spark: SparkSession, data_dir: str,
 def _stream_state(spark: SparkSession, data_dir: str, job: str, state_builder, key, partition,
                   max_files_per_trigger: int | None) -> TableStore:
     store = job_store(spark, data_dir, job)
-    checkpoint = _checkpoint_for(spark, data_dir, job, store, "_started",
-                                 lambda: store.publish(spark.createDataFrame([(1,)], "started int"), "_started"))
     source = ingest.landing_stream(spark, tables.table_path(data_dir, "landing_pages"),
                                    max_files_per_trigger)
+    state_schema = state_builder(source).schema
+
+    def seed() -> None:
+        # A new checkpoint starts from empty state, never from an older state table.
+        store.publish(spark.createDataFrame([], state_schema), "state", partition_by=[partition])
+        store.publish(spark.createDataFrame([(1,)], "started int"), "_started")
+
+    checkpoint = _checkpoint_for(spark, data_dir, job, store, "_started", seed)
 
     def apply(updates: DataFrame, batch_id: int) -> None:
         state = summaries.upsert_state(store, "state", updates, key, partition)
