@@ -331,6 +331,11 @@ def affiliate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.affiliate_changes(stored_models(spark, data_dir).silver_entries)
 
 
+def workout_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = stored_models(spark, data_dir)
+    return analytics.workout_completion_rates(m.silver_entries, m.silver_scores)
+
+
 # ---- quality ------------------------------------------------------------------------
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -394,3 +399,8 @@ def slice_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_trailing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stale_trailing_pages(tables.bronze_pages(spark, data_dir))
+
+
+def slice_load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.slice_load_freshness(tables.bronze_pages(spark, data_dir),
+                                        tables.landing_pages(spark, data_dir))

@@ -333,3 +333,23 @@ def affiliate_changes(entries: DataFrame) -> DataFrame:
                  F.min_by("affiliate_name", earliest).alias("first_name_seen"),
                  F.min_by("affiliate_name", latest).alias("last_name_seen"))
             .where(F.col("names") >= 2))
+
+
+def workout_completion_rates(entries: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per slice and workout: how many of the slice's athletes have a ranked score.
+
+    A falling rate across a slice's workouts shows where the field drops out.
+    Both sides are aggregated per slice first; the per-slice entry counts are
+    few and are joined to the per-workout counts."""
+    field = (entries.where(F.col("athlete_key").isNotNull()).groupBy("competition_key")
+             .agg(F.count(F.lit(1)).alias("entries")))
+    scored = (scores.where(F.col("athlete_key").isNotNull() & F.col("workout_number").isNotNull()
+                           & F.col("workout_rank").isNotNull())
+              .groupBy("competition_key", "workout_number")
+              .agg(F.count(F.lit(1)).alias("scored")))
+    f = field.withColumnRenamed("competition_key", "__ck")
+    joined = scored.join(f, scored["competition_key"].eqNullSafe(f["__ck"]), "left")
+    entries_col = F.coalesce(F.col("entries"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "competition_key", "workout_number", entries_col.alias("entries"), "scored",
+        F.when(entries_col > 0, F.col("scored") / entries_col).alias("completion_rate"))

@@ -140,6 +140,16 @@ class Models:
         return getattr(self, name)
 
     # ---- publishing ------------------------------------------------------------
+    def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
+        """Publish models as session views (recomputed on every read), named
+        `<prefix><model>`; silver models by default, as they are views by design."""
+        registered = []
+        for name in names or list(SILVER_TABLES):
+            view = f"{prefix}{name}"
+            self.model(name).createOrReplaceTempView(view)
+            registered.append(view)
+        return registered
+
     def publish(self, store: TableStore, names: list[str]) -> dict[str, DataFrame]:
         """Write the named models in the given order, rebinding each to its table."""
         parts = {**SILVER_TABLES, **GOLD_TABLES}

@@ -764,6 +764,44 @@ BRONZE_FIRST_LOAD = SHAPED_LANDING
 
 BRONZE_UPSERT_LATEST_PER_KEY = "WITH " + MERGED_CTE.lstrip() + "\nSELECT * FROM merged"
 
+WORKOUT_COMPLETION_RATES = "WITH " + SCORES_CTE.lstrip() + """,
+field AS (SELECT competition_key AS ck, count(*) AS entries FROM se
+          WHERE athlete_key IS NOT NULL GROUP BY competition_key),
+sc AS (SELECT competition_key, workout_number, count(*) AS scored FROM ss
+       WHERE athlete_key IS NOT NULL AND workout_number IS NOT NULL AND workout_rank IS NOT NULL
+       GROUP BY competition_key, workout_number)
+SELECT sc.competition_key, sc.workout_number, coalesce(field.entries, 0) AS entries, sc.scored,
+       CASE WHEN coalesce(field.entries, 0) > 0 THEN sc.scored / field.entries END AS completion_rate
+FROM sc LEFT JOIN field ON sc.competition_key IS NOT DISTINCT FROM field.ck
+"""
+
+SLICE_LOAD_FRESHNESS = """
+WITH stored AS (SELECT year, division, scaled, region, count(DISTINCT page) AS stored_pages,
+                       max(src_upd_ts) AS last_stored_ts
+                FROM bronze_pages GROUP BY year, division, scaled, region),
+landed AS (SELECT year, division, scaled, region, max(load_ts) AS last_landed_ts
+           FROM landing_pages WHERE load_ts IS NOT NULL GROUP BY year, division, scaled, region),
+newer AS (SELECT l.year, l.division, l.scaled, l.region, count(*) AS newer_landed_rows,
+                 count(DISTINCT l.page) AS newer_landed_pages
+          FROM landing_pages l LEFT JOIN stored s
+            ON l.year IS NOT DISTINCT FROM s.year AND l.division IS NOT DISTINCT FROM s.division
+           AND l.scaled IS NOT DISTINCT FROM s.scaled AND l.region IS NOT DISTINCT FROM s.region
+          WHERE l.load_ts IS NOT NULL AND (s.last_stored_ts IS NULL OR l.load_ts > s.last_stored_ts)
+          GROUP BY l.year, l.division, l.scaled, l.region),
+keys AS (SELECT year, division, scaled, region FROM stored
+         UNION SELECT year, division, scaled, region FROM landed)
+SELECT k.year, k.division, k.scaled, k.region, coalesce(s.stored_pages, 0) AS stored_pages,
+       s.last_stored_ts, l.last_landed_ts, coalesce(n.newer_landed_rows, 0) AS newer_landed_rows,
+       coalesce(n.newer_landed_pages, 0) AS newer_landed_pages
+FROM keys k
+LEFT JOIN stored s ON k.year IS NOT DISTINCT FROM s.year AND k.division IS NOT DISTINCT FROM s.division
+  AND k.scaled IS NOT DISTINCT FROM s.scaled AND k.region IS NOT DISTINCT FROM s.region
+LEFT JOIN landed l ON k.year IS NOT DISTINCT FROM l.year AND k.division IS NOT DISTINCT FROM l.division
+  AND k.scaled IS NOT DISTINCT FROM l.scaled AND k.region IS NOT DISTINCT FROM l.region
+LEFT JOIN newer n ON k.year IS NOT DISTINCT FROM n.year AND k.division IS NOT DISTINCT FROM n.division
+  AND k.scaled IS NOT DISTINCT FROM n.scaled AND k.region IS NOT DISTINCT FROM n.region
+"""
+
 # Stamped query name -> SQL of all its columns but crt_ts and upd_ts.
 STAMPED_REFERENCE_SQL: dict[str, str] = {
     "silver_entries": SILVER_ENTRIES,
@@ -827,4 +865,6 @@ REFERENCE_SQL: dict[str, str] = {
     "unique_violations": UNIQUE_VIOLATIONS,
     "fact_orphan_keys": FACT_ORPHAN_KEYS,
     "winners_from_landing": WINNERS_FROM_LANDING,
+    "workout_completion_rates": WORKOUT_COMPLETION_RATES,
+    "slice_load_freshness": SLICE_LOAD_FRESHNESS,
 }

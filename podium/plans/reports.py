@@ -174,3 +174,43 @@ def score_parse_failures(bronze: DataFrame) -> DataFrame:
     failures = flat.select(F.explode(F.filter(F.array(*cells), lambda c: c.isNotNull())).alias("f"))
     return (failures.groupBy(F.col("f.field").alias("field"), F.col("f.raw_value").alias("raw_value"))
             .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+def slice_load_freshness(bronze: DataFrame, landing: DataFrame) -> DataFrame:
+    """Per slice seen in stored or landed pages: stored pages and their latest
+    load, and landed rows newer than that load (what the next load refreshes).
+
+    NULL slice parts group together.  Both sides are aggregated per slice before
+    the slices are joined."""
+    stored = bronze.groupBy(*SLICE).agg(F.count_distinct("page").alias("stored_pages"),
+                                        F.max("src_upd_ts").alias("last_stored_ts"))
+    per_page = landing.where(F.col("load_ts").isNotNull()).groupBy(*SLICE).agg(
+        F.max("load_ts").alias("last_landed_ts"))
+    landed = landing.where(F.col("load_ts").isNotNull()).select(*SLICE, "page", "load_ts")
+    s = stored.select(*[F.col(c).alias(f"__s_{c}") for c in SLICE], "last_stored_ts")
+    cond = None
+    for c in SLICE:
+        e = landed[c].eqNullSafe(s[f"__s_{c}"])
+        cond = e if cond is None else cond & e
+    newer = (landed.join(s, cond, "left")
+             .where(F.col("last_stored_ts").isNull() | (F.col("load_ts") > F.col("last_stored_ts")))
+             .groupBy(*SLICE).agg(F.count(F.lit(1)).alias("newer_landed_rows"),
+                                  F.count_distinct("page").alias("newer_landed_pages")))
+    keys = stored.select(*SLICE).unionByName(per_page.select(*SLICE)).distinct()
+
+    def attach(left: DataFrame, right: DataFrame) -> DataFrame:
+        r = right.select(*[F.col(c).alias(f"__r_{c}") for c in SLICE],
+                         *[c for c in right.columns if c not in SLICE])
+        on = None
+        for c in SLICE:
+            e = left[c].eqNullSafe(r[f"__r_{c}"])
+            on = e if on is None else on & e
+        return left.join(r, on, "left").drop(*[f"__r_{c}" for c in SLICE])
+
+    out = attach(attach(attach(keys, stored), per_page), newer)
+    return out.select(
+        *SLICE,
+        F.coalesce("stored_pages", F.lit(0)).cast("bigint").alias("stored_pages"),
+        "last_stored_ts", "last_landed_ts",
+        F.coalesce("newer_landed_rows", F.lit(0)).cast("bigint").alias("newer_landed_rows"),
+        F.coalesce("newer_landed_pages", F.lit(0)).cast("bigint").alias("newer_landed_pages"))

@@ -172,3 +172,10 @@ def test_malformed_payloads_give_no_entries(spark):
     m = build(spark, rows)
     assert m.silver_entries.count() == 5
     assert m.silver_competition.count() == 2
+
+
+def test_silver_models_as_views(spark):
+    m = build(spark, golden_rows())
+    views = m.register_views(prefix="golden_")
+    assert "golden_silver_entries" in views
+    assert spark.sql("SELECT count(*) FROM golden_silver_scores").first()[0] == 8
