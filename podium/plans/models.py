@@ -10,6 +10,7 @@ recomputing their parents.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -160,10 +161,30 @@ class Models:
             out[name] = df
         return out
 
-    def publish_all(self, store: TableStore, share_entries: bool = True) -> dict[str, DataFrame]:
-        """Write all silver and gold models.  With `share_entries`, the flattened
-        entries are written once and every entry-based model reads them, so each
-        payload is parsed once per build."""
+    def publish_all(self, store: TableStore, share_entries: bool = True,
+                    parallelism: int = 4) -> dict[str, DataFrame]:
+        """Write all silver and gold models.
+
+        With `share_entries`, the flattened entries are written once and every
+        entry-based model reads them, so each payload is parsed once per build.
+        Models are written in dependency waves (silver; dimensions and fact;
+        leaderboard); the models of one wave are independent, and up to
+        `parallelism` of their write jobs are submitted at once from driver
+        threads, so small models do not wait on each other."""
         if share_entries:
             self.bind("entries", store.publish(self.entries, "_entries"))
-        return self.publish(store, [*SILVER_TABLES, *GOLD_TABLES])
+        waves = [list(SILVER_TABLES),
+                 [n for n in GOLD_TABLES if n != "agg_leaderboard"],
+                 ["agg_leaderboard"]]
+        out: dict[str, DataFrame] = {}
+        parts = {**SILVER_TABLES, **GOLD_TABLES}
+        for wave in waves:
+            plans = {name: self.model(name) for name in wave}
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                futures = {name: pool.submit(store.publish, df, name, parts.get(name))
+                           for name, df in plans.items()}
+                for name in wave:
+                    out[name] = futures[name].result()
+            for name in wave:
+                self.bind(name, out[name])
+        return out
