@@ -17,7 +17,7 @@ from podium.functions.cleanse import lenient_integer
 from podium.functions.labels import attach_label
 from podium.plans.silver import CONTEXT
 
-# Reference instant for turning "latest first" into an ascending sort key.
+# Fixed instant for turning "latest first" into an ascending sort key.
 _EPOCH = dt.datetime(1970, 1, 1)
 
 

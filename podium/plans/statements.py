@@ -803,7 +803,7 @@ LEFT JOIN newer n ON k.year IS NOT DISTINCT FROM n.year AND k.division IS NOT DI
 """
 
 # Stamped query name -> SQL of all its columns but crt_ts and upd_ts.
-STAMPED_REFERENCE_SQL: dict[str, str] = {
+STAMPED_QUERY_SQL: dict[str, str] = {
     "silver_entries": SILVER_ENTRIES,
     "silver_scores": SILVER_SCORES,
     "fact_workout_scores": FACT_WORKOUT_SCORES,
@@ -817,7 +817,7 @@ STAMPED_REFERENCE_SQL: dict[str, str] = {
 }
 
 # Query name -> SQL.
-REFERENCE_SQL: dict[str, str] = {
+QUERY_SQL: dict[str, str] = {
     "silver_competition": SILVER_COMPETITION,
     "silver_scaled_type": SILVER_SCALED_TYPE,
     "silver_division": SILVER_DIVISION,

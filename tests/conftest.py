@@ -5,17 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-import sys
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-if ROOT not in sys.path:
-    sys.path.insert(0, ROOT)
-
-from podium.sources.schemas import LANDING_SCHEMA  # noqa: E402
+from podium.sources.schemas import LANDING_SCHEMA
 
 
 @pytest.fixture(scope="session")

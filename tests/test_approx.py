@@ -23,7 +23,7 @@ def test_time_quantiles_within_one_percent_of_rank(spark, sf01):
     got = {(r["competition_key"], r["workout_number"]): r for r in
            jobs.approx_workout_time_quantiles(spark, sf01).collect()}
     s = Models(spark, tables.bronze_pages(spark, sf01)).silver_scores
-    rows = (s.where((F.col("is_valid") == True) & (F.col("time_seconds") > 0)  # noqa: E712
+    rows = (s.where(F.col("is_valid") & (F.col("time_seconds") > 0)
                     & F.col("competition_key").isNotNull() & F.col("workout_number").isNotNull())
             .groupBy("competition_key", "workout_number")
             .agg(F.sort_array(F.collect_list("time_seconds")).alias("t")).collect())

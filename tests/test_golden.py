@@ -167,6 +167,7 @@ def test_reload_without_an_athlete_drops_them(spark):
 
 
 def test_malformed_payloads_give_no_entries(spark):
+    # Truncated JSON and an HTML error page, made up for the test.
     rows = golden_rows() + [page_row("run-1", 2025, 1, 3, [], payload='{"leaderboardRows": [')
                             , page_row("run-1", 2025, 1, 4, [], payload="<html>502</html>")]
     m = build(spark, rows)

@@ -3,7 +3,7 @@
 import pytest
 
 from podium import jobs
-from podium.plans.reference_sql import REFERENCE_SQL, STAMPED_REFERENCE_SQL
+from podium.plans.statements import QUERY_SQL, STAMPED_QUERY_SQL
 from podium.streaming import jobs as stream_jobs
 from tests.compare import diff
 
@@ -15,20 +15,20 @@ def job(name):
     return getattr(stream_jobs if name in STREAMING else jobs, name)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql(spark, sf001, name):
-    assert diff(job(name)(spark, sf001), sf001, REFERENCE_SQL[name]) is None
+@pytest.mark.parametrize("name", sorted(QUERY_SQL))
+def test_matches_sql_statement(spark, sf001, name):
+    assert diff(job(name)(spark, sf001), sf001, QUERY_SQL[name]) is None
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
-    assert diff(job(name)(spark, odd_dir), odd_dir, REFERENCE_SQL[name]) is None
+@pytest.mark.parametrize("name", sorted(QUERY_SQL))
+def test_matches_sql_statement_on_odd_rows(spark, odd_dir, name):
+    assert diff(job(name)(spark, odd_dir), odd_dir, QUERY_SQL[name]) is None
 
 
-@pytest.mark.parametrize("name", sorted(STAMPED_REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(STAMPED_QUERY_SQL))
 def test_stamped_models_match_apart_from_stamps(spark, odd_dir, name):
     df = job(name)(spark, odd_dir).drop("crt_ts", "upd_ts", "scores_array")
-    assert diff(df, odd_dir, STAMPED_REFERENCE_SQL[name]) is None
+    assert diff(df, odd_dir, STAMPED_QUERY_SQL[name]) is None
 
 
 def test_build_stamps_are_equal_within_a_run(spark, sf001):
