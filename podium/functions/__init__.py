@@ -13,9 +13,9 @@ from podium.functions.cleanse import (
 from podium.functions.dates import date_names, date_parts, date_spine, year_start
 from podium.functions.keys import NULL_KEY_TOKEN, business_key, surrogate_key
 from podium.functions.json import (
+    array_length,
     json_array,
     json_has,
-    json_integer_text,
     json_text,
     json_value,
     parse_payload,
@@ -23,6 +23,7 @@ from podium.functions.json import (
 
 __all__ = [
     "NULL_KEY_TOKEN",
+    "array_length",
     "blank_to_null",
     "business_key",
     "date_names",
@@ -30,7 +31,6 @@ __all__ = [
     "date_spine",
     "json_array",
     "json_has",
-    "json_integer_text",
     "json_text",
     "json_value",
     "lenient_flag",

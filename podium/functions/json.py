@@ -35,11 +35,13 @@ def json_text(v: Column | str, path: str) -> Column:
     return F.variant_get(_col(v), path, "string")
 
 
-def json_integer_text(v: Column | str, path: str) -> Column:
-    """Alias of json_text, named for fields that are later read as numbers."""
-    return json_text(v, path)
-
-
 def json_array(v: Column | str, path: str) -> Column:
     """The array at `path` as array<variant>; NULL when absent, JSON null or not an array."""
     return F.try_variant_get(_col(v), path, "array<variant>")
+
+
+def array_length(arr: Column | str) -> Column:
+    """Length of an array, NULL for a NULL array whatever the session's ANSI setting
+    (with ANSI off, Spark's size() of NULL is -1)."""
+    a = _col(arr)
+    return F.when(a.isNotNull(), F.size(a))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.cleanse import lenient_flag, lenient_integer, trim_spaces
-from podium.functions.json import json_array, json_has, json_text, parse_payload
+from podium.functions.json import array_length, json_array, json_has, json_text, parse_payload
 from podium.operators.merge import high_water_mark
 from podium.operators.nested import explode_array
 from podium.plans.bronze import page_key
@@ -79,14 +79,14 @@ def payload_entry_counts(bronze: DataFrame) -> DataFrame:
     counted with higher-order functions on the parsed array (no explode)."""
     doc = parse_payload("payload")
     arr = json_array(doc, "$.leaderboardRows")
-    with_id = F.size(F.filter(arr, lambda e: json_has(e, "$.entrant.competitorId")))
+    with_id = array_length(F.filter(arr, lambda e: json_has(e, "$.entrant.competitorId")))
     scores = F.aggregate(arr, F.lit(0).cast("bigint"),
-                         lambda acc, e: acc + F.coalesce(F.size(json_array(e, "$.scores")).cast("bigint"),
+                         lambda acc, e: acc + F.coalesce(array_length(json_array(e, "$.scores")).cast("bigint"),
                                                          F.lit(0).cast("bigint")))
     return bronze.select(
         "raw_page_sk", *PAGE_KEY, "src_upd_ts",
         doc.isNotNull().alias("valid_json"),
-        F.coalesce(F.size(arr).cast("bigint"), F.lit(0).cast("bigint")).alias("entries"),
+        F.coalesce(array_length(arr).cast("bigint"), F.lit(0).cast("bigint")).alias("entries"),
         F.coalesce(with_id.cast("bigint"), F.lit(0).cast("bigint")).alias("entries_with_id"),
         F.coalesce(scores, F.lit(0).cast("bigint")).alias("scores"))
 
@@ -100,7 +100,7 @@ def flatten_entries(bronze: DataFrame) -> DataFrame:
         F.col("entry_position").cast("bigint").alias("entry_position"),
         json_text(e, "$.entrant.competitorId").alias("competitor_id"),
         json_text(e, "$.overallRank").alias("overall_rank_text"),
-        F.when(scores.isNotNull(), F.size(scores)).cast("bigint").alias("score_count"))
+        array_length(scores).cast("bigint").alias("score_count"))
 
 
 def moved_entries(flat: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def stale_trailing_pages(bronze: DataFrame) -> DataFrame:
         rows = rows.where(F.col(c).isNotNull())
     arr = json_array(parse_payload("payload"), "$.leaderboardRows")
     flagged = rows.select("raw_page_sk", *PAGE_KEY, "src_upd_ts",
-                          F.coalesce(F.size(arr) > 0, F.lit(False)).alias("has_entries"))
+                          F.coalesce(array_length(arr) > 0, F.lit(False)).alias("has_entries"))
     last = (flagged.where("has_entries").groupBy(*SLICE).agg(F.max("page").alias("last_page")))
     joined = flagged.join(last, SLICE, "left").withColumn("last_page", F.coalesce("last_page", F.lit(0)))
     return (joined.where(F.col("page") > F.col("last_page"))

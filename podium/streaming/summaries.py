@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.json import json_array, json_text, json_value, parse_payload
+from podium.functions.json import array_length, json_array, json_text, json_value, parse_payload
 from podium.operators.nested import explode_array
 from podium.sources.store import TableStore
 
@@ -31,7 +31,7 @@ def page_state(stream: DataFrame) -> DataFrame:
     rows = json_array(doc, "$.leaderboardRows")
     return stream.select(*RUN_PAGE_KEY, "load_ts",
                          doc.isNotNull().cast("bigint").alias("valid"),
-                         F.when(doc.isNotNull(), F.coalesce(F.size(rows), F.lit(0))).otherwise(0)
+                         F.when(doc.isNotNull(), F.coalesce(array_length(rows), F.lit(0))).otherwise(0)
                          .cast("bigint").alias("entries")).groupBy(*RUN_PAGE_KEY).agg(
         F.count(F.lit(1)).alias("pages"), F.sum("valid").alias("valid_payloads"),
         F.sum("entries").alias("entries"), F.min("load_ts").alias("first_load_ts"),
