@@ -45,22 +45,33 @@ def bronze_first_load(spark: SparkSession, data_dir: str,
     return store.publish(pages, "bronze", partition_by=["year"])
 
 
-def _seed_bronze(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
-    """The job's bronze table, starting as the stored pages of `data_dir`."""
-    return store.publish(tables.bronze_pages(spark, data_dir), "bronze", partition_by=["year"])
+def bronze_target(spark: SparkSession, data_dir: str, job: str,
+                  target: str | None = None) -> TableStore:
+    """The store whose `bronze` table a load merges into.
+
+    With `target` (a folder holding a `bronze` table, as in production), that
+    table is merged in place.  Otherwise the job keeps its own bronze table,
+    started once from the stored pages of `data_dir`; later runs merge into it
+    without copying it again, which is safe because both merge rules are
+    idempotent."""
+    store = TableStore(spark, target) if target else job_store(spark, data_dir, job)
+    if not store.exists("bronze"):
+        store.publish(tables.bronze_pages(spark, data_dir), "bronze", partition_by=["year"])
+    return store
 
 
 def bronze_incremental_upsert(spark: SparkSession, data_dir: str,
-                              src_sys: str = bronze.DEFAULT_SOURCE_SYSTEM) -> DataFrame:
+                              src_sys: str = bronze.DEFAULT_SOURCE_SYSTEM,
+                              target: str | None = None) -> DataFrame:
     """Global strict high-water mark, then MERGE of newer landed pages by page key.
 
     Only the years the batch touches are rewritten.  When a stored page key is
     matched by several landed rows the merge is refused before anything is
     written, and the job returns no rows."""
-    store = job_store(spark, data_dir, "bronze_incremental_upsert")
-    target = _seed_bronze(spark, data_dir, store)
+    store = bronze_target(spark, data_dir, "bronze_incremental_upsert", target)
+    current = store.read("bronze", BRONZE_SCHEMA)
     try:
-        batch, merged = bronze.merge_incremental(target, tables.landing_pages(spark, data_dir),
+        batch, merged = bronze.merge_incremental(current, tables.landing_pages(spark, data_dir),
                                                  build_time(), src_sys)
     except AmbiguousMergeError:
         return spark.createDataFrame([], BRONZE_SCHEMA)
@@ -70,12 +81,13 @@ def bronze_incremental_upsert(spark: SparkSession, data_dir: str,
 
 
 def bronze_upsert_latest_per_key(spark: SparkSession, data_dir: str,
-                                 src_sys: str = bronze.DEFAULT_SOURCE_SYSTEM) -> DataFrame:
+                                 src_sys: str = bronze.DEFAULT_SOURCE_SYSTEM,
+                                 target: str | None = None) -> DataFrame:
     """Latest landed copy per page, accepted only when newer than that page's
     stored copies; rewrites only touched years, through a staging copy."""
-    store = job_store(spark, data_dir, "bronze_upsert_latest_per_key")
-    target = _seed_bronze(spark, data_dir, store)
-    winners, merged = bronze.merge_latest_per_key(target, tables.landing_pages(spark, data_dir),
+    store = bronze_target(spark, data_dir, "bronze_upsert_latest_per_key", target)
+    current = store.read("bronze", BRONZE_SCHEMA)
+    winners, merged = bronze.merge_latest_per_key(current, tables.landing_pages(spark, data_dir),
                                                   build_time(), src_sys)
     store.publish(touched(merged, winners, ["year"]), "bronze", partition_by=["year"],
                   replace_partitions=True, stage=True)
@@ -176,9 +188,9 @@ def full_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     all silver and gold models in dependency order, then run the declared tests.
 
     Returns one row per model: rows written, tests run and tests failed."""
-    store = job_store(spark, data_dir, "full_model_build")
-    target = _seed_bronze(spark, data_dir, store)
-    winners, merged = bronze.merge_latest_per_key(target, tables.landing_pages(spark, data_dir),
+    store = bronze_target(spark, data_dir, "full_model_build")
+    current = store.read("bronze", BRONZE_SCHEMA)
+    winners, merged = bronze.merge_latest_per_key(current, tables.landing_pages(spark, data_dir),
                                                   build_time())
     store.publish(touched(merged, winners, ["year"]), "bronze", partition_by=["year"],
                   replace_partitions=True, stage=True)
