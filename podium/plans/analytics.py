@@ -182,26 +182,34 @@ def approx_workout_time_quantiles(scores: DataFrame, accuracy: int = 10000) -> D
 
 
 def approx_rank_histogram(scores: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Rank-decile counts per slice and workout, relative to the field.
-
-    The field of a workout is the number of ranked scores.  Decile boundaries
-    come from a quantile sketch of the supplied ranks (so the pass is one
-    mergeable aggregate per workout); each score then falls into the first
-    decile whose boundary is at least its rank."""
+    """Approximate distribution of supplied workout ranks per slice and workout.
+
+    A mergeable quantile sketch of the ranks gives ten decile boundaries per
+    workout (the 10%, 20%, ..., 100% points).  Each row is one decile:
+    `upper_rank` is its boundary, `upper_share` that boundary relative to the
+    field (the number of ranked scores), and `scores` the ranked scores that
+    fall in it (rank above the previous boundary, up to this one).  Boundaries
+    near the field size mean the ranks spread over the whole field; small
+    boundaries mean the stored scores sit at the top of the leaderboard."""
     keys = ["competition_key", "workout_number"]
     ranked = scores.where(F.col("workout_rank").isNotNull() & F.col("competition_key").isNotNull()
                           & F.col("workout_number").isNotNull())
-    probs = [i / 10 for i in range(1, 10)]
+    probs = [i / 10 for i in range(1, 11)]
     bounds = ranked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("field"),
         F.percentile_approx("workout_rank", probs, accuracy).alias("bounds"))
     joined = ranked.select(*keys, "workout_rank").join(bounds, keys, "inner")
-    decile = F.aggregate(F.col("bounds"), F.lit(1),
-                         lambda acc, b: acc + F.when(F.col("workout_rank") > b, 1).otherwise(0))
-    return (joined.select(*keys, "field", decile.alias("rank_decile"))
-            .groupBy(*keys, "rank_decile").agg(F.first("field").alias("field"),
-                                               F.count(F.lit(1)).alias("scores"))
-            .select(*keys, "rank_decile", "field", "scores"))
+    # First decile whose boundary is at least the rank (the last one catches all).
+    below = F.aggregate(F.slice(F.col("bounds"), 1, 9), F.lit(0),
+                        lambda acc, b: acc + F.when(F.col("workout_rank") > b, 1).otherwise(0))
+    counted = (joined.select(*keys, (below + 1).alias("rank_decile"))
+               .groupBy(*keys, "rank_decile").agg(F.count(F.lit(1)).alias("scores")))
+    deciles = bounds.select(*keys, "field", F.posexplode("bounds").alias("pos", "upper_rank"))
+    out = (deciles.withColumn("rank_decile", F.col("pos") + 1)
+           .join(counted, [*keys, "rank_decile"], "left"))
+    return out.select(*keys, "rank_decile", "field", F.col("upper_rank").cast("bigint").alias("upper_rank"),
+                      (F.col("upper_rank") / F.col("field")).alias("upper_share"),
+                      F.coalesce("scores", F.lit(0)).cast("bigint").alias("scores"))
 
 
 def judge_activity(scores: DataFrame) -> DataFrame:

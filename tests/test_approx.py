@@ -45,3 +45,11 @@ def test_rank_histogram_counts_every_ranked_score(spark, sf01):
         "workout_rank is not null and competition_key is not null and workout_number is not null")
     assert hist.agg(F.sum("scores")).first()[0] == s.count()
     assert hist.where("rank_decile < 1 or rank_decile > 10").count() == 0
+    # Ten deciles per workout, boundaries never decreasing, the last one the greatest rank.
+    per = hist.groupBy("competition_key", "workout_number").agg(
+        F.count(F.lit(1)).alias("n"), F.max("upper_rank").alias("top"),
+        F.sort_array(F.collect_list(F.struct("rank_decile", "upper_rank"))).alias("b"))
+    exact = s.groupBy("competition_key", "workout_number").agg(F.max("workout_rank").alias("mx"))
+    for r in per.join(exact, ["competition_key", "workout_number"]).collect():
+        ranks = [x["upper_rank"] for x in r["b"]]
+        assert r["n"] == 10 and ranks == sorted(ranks) and r["top"] == r["mx"]
