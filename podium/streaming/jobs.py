@@ -15,13 +15,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.jobs import job_store
-from podium.operators.stamps import build_time
 from podium.plans.models import Models
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA
 from podium.sources.store import TableStore, scoped_name, shared_root
 from podium.streaming import ingest, summaries
 
+PAGE_STATE_DDL = ("run_id string, year bigint, division bigint, scaled bigint, region bigint, "
+                  "page bigint, pages bigint, valid_payloads bigint, entries bigint, "
+                  "first_load_ts timestamp_ntz, last_load_ts timestamp_ntz")
+
 FACT_REFRESH_COLUMNS = ["athlete_workout_sk", "athlete_key", "competition_key", "workout_number",
                         "workout_rank", "overall_rank", "overall_score", "source_page",
                         "src_upd_ts"]
@@ -118,7 +121,7 @@ def stream_run_summary(spark: SparkSession, data_dir: str,
     store = _stream_state(spark, data_dir, "stream_run_summary", summaries.page_state,
                           summaries.RUN_PAGE_KEY, "run_id", max_files_per_trigger)
     if not store.exists("summary"):
-        return summaries.run_summary(spark.createDataFrame([], _empty_page_state(spark)))
+        return summaries.run_summary(spark.createDataFrame([], PAGE_STATE_DDL))
     return store.read("summary")
 
 
@@ -131,9 +134,3 @@ def stream_slice_athletes(spark: SparkSession, data_dir: str,
         return summaries.slice_summary(spark.createDataFrame(
             [], "year bigint, division bigint, scaled bigint, region bigint, competitor_id string, listings bigint"))
     return store.read("summary")
-
-
-def _empty_page_state(spark: SparkSession) -> str:
-    return ("run_id string, year bigint, division bigint, scaled bigint, region bigint, page bigint, "
-            "pages bigint, valid_payloads bigint, entries bigint, first_load_ts timestamp_ntz, "
-            "last_load_ts timestamp_ntz")
