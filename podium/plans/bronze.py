@@ -20,6 +20,7 @@ from podium.operators.merge import (
 from podium.operators.stamps import build_stamps, build_time, source_stamps
 from podium.sources.schemas import BRONZE_COLUMNS, PAGE_KEY
 
+# Source-system name stamped on bronze rows unless a load names another.
 DEFAULT_SOURCE_SYSTEM = "leaderboard_api"
 
 __all__ = ["DEFAULT_SOURCE_SYSTEM", "build_time", "first_load", "incremental_batch",

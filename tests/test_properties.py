@@ -14,7 +14,9 @@ from tests.compare import normalize
 
 
 def python_integer(text):
-    """Brute-force reading: spaces trimmed, decimal or exponent form, half away from zero."""
+    """Brute-force reading: spaces trimmed, decimal or exponent form, read as
+    DECIMAL(38,0) (NULL when its integer digits exceed 38), rounded half away
+    from zero, NULL outside the bigint range."""
     if text is None:
         return None
     t = text.strip(" ")
@@ -26,7 +28,13 @@ def python_integer(text):
         return None
     if not d.is_finite():
         return None
-    v = int(d.quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP))
+    _, digits, exponent = d.as_tuple()
+    precision = 1 if d == 0 else len(digits)
+    if precision + exponent > 38:
+        return None
+    with decimal.localcontext() as ctx:
+        ctx.prec = 100
+        v = int(d.quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_UP))
     return v if -(2 ** 63) <= v < 2 ** 63 else None
 
 
@@ -47,6 +55,7 @@ numbers = st.one_of(
     st.builds(lambda a, b: f"{a}e{b}", st.integers(-99, 99), st.integers(0, 4)),
     st.builds(lambda s, p: " " * p + s + " " * p, st.integers(-99, 99).map(str), st.integers(0, 2)),
     st.text(alphabet="0123456789.,eE- x", max_size=6),
+    st.sampled_from(["0E38", "0.00E39", "1E100", "9.5E18", "-9.5E18", "1E18", "0E-5", ".5", "5."]),
 )
 
 
@@ -77,3 +86,11 @@ def test_repartitioning_changes_nothing(spark, sf001):
         x = normalize(map(tuple, a.model(name).drop("crt_ts", "upd_ts").collect()))
         y = normalize(map(tuple, b.model(name).drop("crt_ts", "upd_ts").collect()))
         assert x == y, name
+
+
+def test_lenient_integer_edge_values(spark):
+    values = ["0E38", "0.00E39", "1E100", "9.5E18", "-9.5E18", "1E18", "0E-5", ".5", "5.", "-0.5",
+              "9223372036854775807", "9223372036854775808", "-9223372036854775808"]
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    got = [r[0] for r in df.select(lenient_integer(F.col("x"))).collect()]
+    assert got == [python_integer(v) for v in values]
