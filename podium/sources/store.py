@@ -85,8 +85,9 @@ class TableStore:
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if replace_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
+        # Stated either way, so a session-wide default cannot turn a full
+        # replacement into a partial one (or the reverse).
+        writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
         writer.parquet(self.path(name))
         if staging is not None:
             self._remove(staging)

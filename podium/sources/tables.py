@@ -35,10 +35,13 @@ def spread(df: DataFrame) -> DataFrame:
     partitions than the session's default parallelism, rows are dealt out
     round-robin; a large table already has that many splits and is left as
     it is, with no shuffle.  `df` must be a plain scan (no shuffle in it)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (such as remote clients) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
