@@ -27,21 +27,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return df.select(*schema.fieldNames()) if schema is not None else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan of few, CPU-heavy rows (JSON pages) over all cores.
+# Inputs up to this size may be dealt out over the cores before parsing.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small scan of few, CPU-heavy rows (JSON pages) over all cores.
 
     Page tables hold few rows per byte, so a small table may scan as one or two
     splits while parsing it is the main cost.  When the scan yields fewer
-    partitions than the session's default parallelism, rows are dealt out
-    round-robin; a large table already has that many splits and is left as
-    it is, with no shuffle.  `df` must be a plain scan (no shuffle in it)."""
+    partitions than the session's default parallelism and its estimated size is
+    at most `max_bytes`, rows are dealt out round-robin; that shuffle moves at
+    most `max_bytes`.  Larger inputs are left as they are, with no shuffle.
+    `df` must be a plain scan (no shuffle in it)."""
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
+        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = estimate if isinstance(estimate, int) else int(estimate.toString())
     except Exception:
-        # Sessions without RDD access (such as remote clients) keep the scan as it is.
+        # Sessions without RDD or plan access (such as remote clients) keep the scan as it is.
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores) if splits < cores and size <= max_bytes else df
 
 
 def landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
