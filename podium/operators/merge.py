@@ -26,10 +26,10 @@ def high_water_mark(df: DataFrame, ts: str, floor: dt.datetime = FLOOR_MARK) ->
 def high_water_filter(batch: DataFrame, ts: str, mark: DataFrame) -> DataFrame:
     """Rows strictly newer than the one-row `mark` (NULL `ts` never passes).
 
-    The mark is a one-row aggregate joined in, so Spark broadcasts it and no
-    value passes through the Python driver."""
-    return (batch.crossJoin(F.broadcast(mark))
-            .where(F.col(ts) > F.col("mark")).drop("mark"))
+    The mark is an uncorrelated scalar subquery: Spark computes it once and
+    compares every row with the value, with no join and nothing passed
+    through the Python driver."""
+    return batch.where(F.col(ts) > mark.select("mark").scalar())
 
 
 def ambiguous_keys(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:

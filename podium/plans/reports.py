@@ -47,8 +47,8 @@ def late_pages(bronze: DataFrame, landing: DataFrame) -> DataFrame:
     per-page comparison would accept them."""
     mark = high_water_mark(bronze, "src_upd_ts")
     stored = bronze.groupBy("raw_page_sk").agg(F.max("src_upd_ts").alias("stored_upd_ts"))
-    late = (landing.crossJoin(F.broadcast(mark))
-            .where(F.col("load_ts").isNull() | (F.col("load_ts") <= F.col("mark")))
+    late = (landing.where(F.col("load_ts").isNull()
+                          | (F.col("load_ts") <= mark.select("mark").scalar()))
             .select("*", page_key().alias("raw_page_sk")))
     out = late.join(stored, "raw_page_sk", "left")
     reason = F.when(F.col("load_ts").isNull(), "null_load_ts").otherwise("not_after_mark")

@@ -78,9 +78,8 @@ def years_to_refresh(bronze_table: DataFrame, winners: DataFrame) -> DataFrame:
     winners' years, plus every year holding a NULL slice part when a winner has one."""
     null_part = F.greatest(*[F.col(c).isNull() for c in SLICE])
     direct = winners.select("year")
-    spill = (bronze_table.where(null_part).select("year")
-             .crossJoin(F.broadcast(winners.where(null_part).agg(F.count(F.lit(1)).alias("n"))))
-             .where(F.col("n") > 0).select("year"))
+    null_winners = winners.where(null_part).agg(F.count(F.lit(1)).alias("n"))
+    spill = bronze_table.where(null_part & (null_winners.select("n").scalar() > 0)).select("year")
     return direct.unionByName(spill).distinct()
 
 
