@@ -50,9 +50,16 @@ def shape_pages(landing: DataFrame, run_ts: dt.datetime,
 
 
 def first_load(landing: DataFrame, run_ts: dt.datetime,
-               src_sys: str = DEFAULT_SOURCE_SYSTEM) -> DataFrame:
-    """The first build of bronze: every landed row, duplicates included."""
-    return shape_pages(landing, run_ts, src_sys)
+               src_sys: str = DEFAULT_SOURCE_SYSTEM, on_duplicate: str = "keep") -> DataFrame:
+    """The first build of bronze: every landed row, duplicates included
+    (on_duplicate="keep"), or one row per page key, the latest landed copy
+    (on_duplicate="latest")."""
+    shaped = shape_pages(landing, run_ts, src_sys)
+    if on_duplicate == "latest":
+        return latest_batch_rows(shaped, "raw_page_sk", LATEST_COPY_ORDER)
+    if on_duplicate != "keep":
+        raise ValueError(f"on_duplicate must be 'keep' or 'latest', not {on_duplicate!r}")
+    return shaped
 
 
 def incremental_batch(bronze: DataFrame, landing: DataFrame, run_ts: dt.datetime,
@@ -68,12 +75,19 @@ def find_ambiguous(bronze: DataFrame, batch: DataFrame) -> list[str]:
 
 
 def merge_incremental(bronze: DataFrame, landing: DataFrame, run_ts: dt.datetime,
-                      src_sys: str = DEFAULT_SOURCE_SYSTEM) -> tuple[DataFrame, DataFrame]:
+                      src_sys: str = DEFAULT_SOURCE_SYSTEM,
+                      on_duplicate: str = "fail") -> tuple[DataFrame, DataFrame]:
     """Global strict mark, then MERGE by page key.
 
-    Returns (batch, merged).  Raises AmbiguousMergeError if a stored key matches
-    two or more batch rows, before anything is written."""
+    Returns (batch, merged).  With on_duplicate="fail" (the default) a stored
+    key matched by two or more batch rows raises AmbiguousMergeError before
+    anything is written; with on_duplicate="latest" the batch first keeps one
+    row per page key (latest load, then run, then payload)."""
     batch = incremental_batch(bronze, landing, run_ts, src_sys)
+    if on_duplicate == "latest":
+        batch = latest_batch_rows(batch, "raw_page_sk", LATEST_COPY_ORDER)
+    elif on_duplicate != "fail":
+        raise ValueError(f"on_duplicate must be 'fail' or 'latest', not {on_duplicate!r}")
     bad = find_ambiguous(bronze, batch)
     if bad:
         raise AmbiguousMergeError(f"stored page keys matched by several landed rows: {bad}")

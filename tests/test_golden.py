@@ -76,6 +76,8 @@ def test_cleansing_of_entry_fields(spark):
 def test_first_load_keeps_duplicate_pages(spark):
     rows = golden_rows()
     assert bronze.first_load(landing_df(spark, rows + rows[:1]), RUN_TS).count() == 4
+    assert bronze.first_load(landing_df(spark, rows + rows[:1]), RUN_TS,
+                             on_duplicate="latest").count() == 3
 
 
 def test_incremental_merge_replay_is_a_no_op(spark):
@@ -89,6 +91,10 @@ def test_incremental_merge_refuses_ambiguous_match(spark):
     again = [page_row("run-2", 2025, 1, 1, [entry("101", 1, 1, 3, [(1, 1)])], T2)] * 2
     with pytest.raises(AmbiguousMergeError):
         bronze.merge_incremental(stored, landing_df(spark, again), RUN_TS)
+    batch, merged = bronze.merge_incremental(stored, landing_df(spark, again), RUN_TS,
+                                             on_duplicate="latest")
+    assert batch.count() == 1 and merged.count() == 3
+    assert merged.where(F.col("run_id") == "run-2").count() == 1
     winners, merged = bronze.merge_latest_per_key(stored, landing_df(spark, again), RUN_TS)
     assert winners.count() == 1 and merged.count() == 3
 
