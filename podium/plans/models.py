@@ -42,6 +42,21 @@ class Models:
         self.strict = strict
         self._bound: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, store: TableStore,
+                   run_ts: dt.datetime | None = None) -> "Models":
+        """The model graph over a store that a full build published: every
+        published model is read from its table, so analyses scan stored rows
+        instead of parsing pages again.  Models not in the store are still
+        derived from its `bronze` table."""
+        from podium.sources.schemas import BRONZE_SCHEMA
+
+        models = cls(spark, store.read("bronze", BRONZE_SCHEMA), run_ts)
+        for name in [*SILVER_TABLES, *GOLD_TABLES]:
+            if store.exists(name):
+                models.bind(name, store.read(name))
+        return models
+
     def _get(self, name: str, build) -> DataFrame:
         if name not in self._bound:
             self._bound[name] = build()

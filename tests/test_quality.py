@@ -42,3 +42,23 @@ def test_unique_and_orphan_checks(spark):
     nn = {(r["model"], r["column_name"]): r["failures"] for r in qc.not_null_violations(m).collect()}
     assert len(nn) == 8 and all(v == 0 for v in nn.values())
     assert qc.leaderboard_conflicts(m.agg_leaderboard).where(F.col("versions") > 1).count() == 0
+
+
+def test_analyses_over_a_published_build_equal_the_lazy_graph(spark, scratch):
+    import tempfile
+
+    from podium.plans import analytics
+    from podium.sources.store import TableStore
+    from tests.compare import normalize
+
+    pages = bronze.first_load(landing_df(spark, golden_rows()), RUN_TS)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="build-", dir=scratch))
+    store.publish(pages, "bronze", partition_by=["year"])
+    lazy = Models(spark, store.read("bronze"), RUN_TS)
+    Models(spark, store.read("bronze"), RUN_TS).publish_all(store)
+    stored = Models.from_store(spark, store, RUN_TS)
+    for fn in (analytics.athlete_consistency, analytics.workout_rank_spread):
+        a = normalize(map(tuple, fn(lazy.fact_workout_scores).collect()))
+        b = normalize(map(tuple, fn(stored.fact_workout_scores).collect()))
+        assert a == b
+    assert "Generate" not in stored.fact_workout_scores._jdf.queryExecution().executedPlan().toString()
