@@ -76,14 +76,26 @@ def competition_key(prefix: str = "") -> F.Column:
     return business_key(*[F.col(prefix + c) for c in ("year", "division", "scaled", "region")])
 
 
+# Each entry's scores array as landed JSON text (key order and form kept).
+RAW_SCORES_TYPE = "struct<leaderboardRows: array<struct<scores: string>>>"
+
+
 def entries(bronze: DataFrame) -> DataFrame:
     """Every element of payload.leaderboardRows of every bronze row, with page
     context, position and the entry as a variant.  Malformed payloads and
-    non-array rows give no entries."""
+    non-array rows give no entries.
+
+    `raw_scores` holds the entry's scores array as landed text; it is read
+    only from payloads the variant parser accepted, and only models that use
+    it pay for reading it (unused columns are pruned)."""
+    doc = parse_payload("payload")
+    raw_rows = F.when(doc.isNotNull(), F.from_json("payload", RAW_SCORES_TYPE)["leaderboardRows"])
     pages = bronze.select(
         "raw_page_sk", "run_id", "year", "division", "scaled", "region", "page", *SRC,
-        parse_payload("payload").alias("doc"))
-    return explode_array(pages, "doc", "$.leaderboardRows", "entry", "entry_position").drop("doc")
+        doc.alias("doc"), raw_rows.alias("raw_rows"))
+    flat = explode_array(pages, "doc", "$.leaderboardRows", "entry", "entry_position")
+    raw = F.try_element_at(F.col("raw_rows"), F.col("entry_position") + 1)
+    return flat.select("*", raw["scores"].alias("raw_scores")).drop("doc", "raw_rows")
 
 
 # Entry and score fields read in one typed pass over each element.  Keys whose
@@ -169,7 +181,7 @@ def entry_fields(flat: DataFrame, strict: bool = True) -> DataFrame:
         blank_to_null(field("nextStage")).alias("next_stage"),
         flag(field("ui.countryChampion"), "ui.countryChampion").alias("is_country_champion"),
         flag(field("ui.highlight"), "ui.highlight").alias("is_highlighted"),
-        F.when(~F.is_variant_null(scores), F.to_json(scores)).alias("scores_array"),
+        F.when(~F.is_variant_null(scores), F.col("raw_scores")).alias("scores_array"),
         field("entrant.competitorId").isNotNull().alias("has_competitor_id"),
         field("entrant.regionId").isNotNull().alias("has_region_id"),
         field("entrant.divisionId").isNotNull().alias("has_division_id"),

@@ -92,6 +92,8 @@ typed AS (
     nullif(trim({_e('nextStage')}, ' '), '') AS next_stage,
     {_flag(_e('ui.countryChampion'))} AS is_country_champion,
     {_flag(_e('ui.highlight'))} AS is_highlighted,
+    CASE WHEN json_type(json_extract(entry, '$.scores')) <> 'NULL'
+         THEN CAST(json_extract(entry, '$.scores') AS VARCHAR) END AS scores_array,
     json_extract(entry, '$.entrant.competitorId') IS NOT NULL AS has_competitor_id,
     json_extract(entry, '$.entrant.regionId') IS NOT NULL AS has_region_id,
     json_extract(entry, '$.entrant.divisionId') IS NOT NULL AS has_division_id,
@@ -716,7 +718,7 @@ SELECT competition_key, athlete_key, affiliate_key, region_key, country_key, div
        competitor_id, competitor_name, first_name, last_name, gender, age, height, weight, status,
        team_captain, profile_pic_s3_key, affiliate_id, affiliate_name, region_id, region_name,
        country_code, country_name, entrant_division_id, overall_rank, overall_score, next_stage,
-       is_country_champion, is_highlighted, src_crt_ts, src_upd_ts, src_sys
+       is_country_champion, is_highlighted, scores_array, src_crt_ts, src_upd_ts, src_sys
 FROM se
 """
 

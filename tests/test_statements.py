@@ -27,7 +27,7 @@ def test_matches_sql_statement_on_odd_rows(spark, odd_dir, name):
 
 @pytest.mark.parametrize("name", sorted(STAMPED_QUERY_SQL))
 def test_stamped_models_match_apart_from_stamps(spark, odd_dir, name):
-    df = job(name)(spark, odd_dir).drop("crt_ts", "upd_ts", "scores_array")
+    df = job(name)(spark, odd_dir).drop("crt_ts", "upd_ts")
     assert diff(df, odd_dir, STAMPED_QUERY_SQL[name]) is None
 
 
