@@ -43,3 +43,21 @@ def test_fact_needs_no_join(spark, sf001):
     from podium.sources import tables
     built = plan(Models(spark, tables.bronze_pages(spark, sf001)).fact_workout_scores)
     assert "Join" not in built and "Scan parquet" in text
+
+
+NO_PAIRS = ["late_page_report", "bronze_grain_check", "athlete_history", "slice_field_size",
+            "division_competitiveness", "fact_star_view", "leaderboard_movement",
+            "slice_load_freshness", "workout_completion_rates", "fact_orphan_keys"]
+
+
+@pytest.mark.parametrize("name", NO_PAIRS)
+def test_no_pairwise_joins(spark, sf001, name):
+    text = plan(getattr(jobs, name)(spark, sf001))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_small_lookups_are_broadcast(spark, sf001):
+    df = jobs.division_winners(spark, sf001)
+    df.collect()
+    final = plan(df).split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final
