@@ -27,7 +27,7 @@ from podium.llm.rows import rows_with_ids
 from podium.llm.scratch import saved
 
 #: A shingle in the prefixes of so many different sets is expensive as a source of candidates.
-EXPENSIVE = 24
+EXPENSIVE = 4
 
 #: Documents in a block of a cluster; a task compares two blocks at most.
 BLOCK_ROWS = 1000
@@ -59,6 +59,10 @@ class Similarity:
 def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
     """The set of word n-grams of each text, as sorted 64-bit hashes.
 
+    Long n-grams come first: the six highest bits hold how far an n-gram is from
+    63 bytes. Texts share long ones by copying, short ones also by chance, so
+    prefixes of long ones have few needless candidates.
+
     A text with fewer words than `size` has its whole word sequence as its only
     member, and one without words has none.
     """
@@ -67,12 +71,16 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarra
     hashes = range_hashes(data, starts, ends)
     counts = np.diff(before)
     end = np.repeat(before[1:], counts)
-    place = np.arange(len(hashes))
+    place = np.arange(len(starts))
     total = np.repeat(np.where(counts < size, counts, 0), counts).astype(np.uint64)
-    padded = np.concatenate([hashes, np.zeros(size, np.uint64)])
+    hashes = np.concatenate([hashes, np.zeros(size, np.uint64)])
+    lengths = np.concatenate([ends - starts, np.zeros(size, np.int64)])
+    length = np.zeros(len(place), np.int64)
     for k in range(size):
-        total = total + np.where(place + k < end, padded[k:k + len(hashes)] * _PLACES[k], np.uint64(0))
-    total = mix(total)
+        inside = place + k < end
+        total = total + np.where(inside, hashes[k:k + len(place)] * _PLACES[k], np.uint64(0))
+        length += np.where(inside, lengths[k:k + len(place)], 0)
+    total = mix(total) >> np.uint64(6) | (63 - np.minimum(length, 63)).astype(np.uint64) << np.uint64(58)
     return [np.unique(total[a:b if b - a < size else b - size + 1][:1 if b - a < size else None])
             for a, b in zip(before[:-1].tolist(), before[1:].tolist())]
 
@@ -196,21 +204,40 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
 
     chosen = repeated.groupBy("set_id").agg(F.max("n").alias("n"), F.array_sort(F.collect_set(
         F.struct("place", "member", "expensive"))).alias("members"))
-    chosen = chosen.withColumn("spare", whole("n * {rest} div 100"))
-    # Every expensive member inside the prefix makes it longer by one.
-    length = F.aggregate(F.filter("members", lambda m: m["expensive"]), F.col("spare") + 1,
-                         lambda size, m: F.when(m["place"] < size, size + 1).otherwise(size))
-    chosen = chosen.withColumn("length", length).withColumn("most", whole("1 + n * {p} * {rest} div 20000"))
+    chosen = chosen.withColumn("spare", whole("n * {rest} div 100")).withColumn("most", whole("1 + n * {p} * {rest} div 20000"))
+
+    def length(matches: Column) -> Column:
+        """The prefix that leaves so many cheap matches: every expensive member inside makes it longer by one."""
+        return F.aggregate(F.filter("members", lambda m: m["expensive"]), F.col("spare") + matches,
+                           lambda size, m: F.when(m["place"] < size, size + 1).otherwise(size))
+
+    # More matches mean fewer candidates by chance; sets with many expensive members make do with one.
+    chosen = chosen.withColumn("matches", F.expr("1 + most div 2"))
+    chosen = chosen.withColumn("matches", F.when(length(F.col("matches")) - F.col("spare") <= F.col("most"), F.col("matches"))
+                               .otherwise(F.lit(1).cast("long")))
+    chosen = chosen.withColumn("length", length(F.col("matches")))
     # Sets that are expensive all over, such as a large group of near copies, use all they have.
     chosen = chosen.withColumn("dense", F.col("length") - F.col("spare") > F.col("most"))
-    used = F.filter("members", lambda m: F.when(F.col("dense"), ~m["expensive"] | (m["place"] <= F.col("spare")))
-                    .otherwise(~m["expensive"] & (m["place"] < F.col("length"))))
-    chosen = saved(chosen.select("set_id", F.least(F.col("length") - F.col("spare"), "most").alias("required"),
-                                 F.transform(used, lambda m: m["member"]).alias("members")), "prefixes")
-
-    used = chosen.select("set_id", F.explode("members").alias("member"))
-    first = used.groupBy("member").agg(F.min("set_id").alias("first"), F.count("*").alias("sets")).where("sets > 1")
-    return chosen.select("set_id", "required"), used.join(first, "member").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    chosen = saved(chosen.select(
+        "set_id", "matches", F.least(F.col("length") - F.col("spare"), "most").alias("required"),
+        F.transform(F.filter("members", lambda m: ~m["expensive"] & (F.col("dense") | (m["place"] < F.col("length")))),
+                    lambda m: m["member"]).alias("cheap"),
+        F.transform(F.filter("members", lambda m: m["expensive"] & F.col("dense") & (m["place"] <= F.col("spare"))),
+                    lambda m: m["member"]).alias("dense")), "prefixes")
+
+    # A cheap member has few sets, so their pairs are few; a pair needs as many matches as the less demanding set.
+    sharing = (chosen.select("set_id", "matches", F.explode("cheap").alias("member")).groupBy("member")
+               .agg(F.sort_array(F.collect_set(F.struct("set_id", "matches"))).alias("s")).where(F.size("s") > 1))
+    pairs = F.flatten(F.transform("s", lambda x, i: F.transform(
+        F.slice("s", i + 2, F.size("s")), lambda y: F.struct(
+            x["set_id"].alias("a"), y["set_id"].alias("b"), F.least(x["matches"], y["matches"]).alias("needed")))))
+    pairs = (sharing.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b").agg(F.max("p.needed").alias("needed"), F.count("*").alias("n"))
+             .where("n >= needed").select("a", "b"))
+
+    used = chosen.select("set_id", F.explode("dense").alias("member"))
+    first = used.groupBy("member").agg(F.min("set_id").alias("first"))
+    near_first = used.join(first, "member").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
+    return chosen.select("set_id", "required"), pairs.unionByName(near_first)
 
 
 def link_sets(sets: list[np.ndarray], required: np.ndarray, copies: np.ndarray, sides: np.ndarray,
@@ -267,18 +294,23 @@ def _link(similarity: Similarity):
     return link
 
 
+_PLACED = "set_id long, copies long, required long, cluster long, blocks long, members binary"
+
+
 def _members(similarity: Similarity):
-    """Whole sets of the texts that represent them."""
+    """Whole sets of the texts that represent them, with what else is known of each."""
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column(1))
+            data, offsets = utf8(batch.column(5))
             wanted = batch.column(0).to_numpy()
             for a, b in row_blocks(offsets):
                 found = shingles(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], similarity.words)
                 right = [i for i, one in enumerate(found) if _set_id(one) == wanted[a + i]]
+                rows = pa.array([a + i for i in right], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(wanted[a:b][right]), pa.array([found[i].tobytes() for i in right], pa.binary())],
-                    names=["set_id", "members"])
+                    [*(column.take(rows) for column in batch.columns[:5]),
+                     pa.array([found[i].tobytes() for i in right], pa.binary())],
+                    names=["set_id", "copies", "required", "cluster", "blocks", "members"])
 
     return members
 
@@ -306,12 +338,11 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     clustered = saved(clusters.join(sizes, "root").join(same, F.col("node") == F.col("set_id")).join(required, "set_id").select(
         "set_id", "doc_id", "copies", "required", F.col("root").alias("cluster"), "blocks"), "clustered")
 
-    wanted = clustered.select("set_id", F.col("doc_id").alias("_id"))
-    whole = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id"))).select("set_id", "text")
-             .mapInArrow(_members(similarity), "set_id long, members binary"))
+    wanted = clustered.withColumnRenamed("doc_id", "_id")
+    whole = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
+             .select("set_id", "copies", "required", "cluster", "blocks", "text").mapInArrow(_members(similarity), _PLACED))
     # A cluster of several blocks is compared by pairs of blocks; a set goes wherever its block does.
-    block = F.pmod(F.xxhash64("set_id"), "blocks")
-    placed = (whole.join(clustered, "set_id").withColumn("block", block)
+    placed = (whole.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("cluster", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
                       (F.col("block") > F.col("other")).cast("long").alias("side"), "set_id", "copies", "required", "members"))
