@@ -23,14 +23,14 @@ from pyspark.sql import functions as F
 
 from podium.llm.arrow_text import ASCII_LOWER, mix, range_hashes, ragged, row_blocks, sorted_groups, utf8, words
 from podium.llm.graph import components
-from podium.llm.rows import rows_with_ids
+from podium.llm.rows import possible_rows, rows_with_ids
 from podium.llm.scratch import saved
 
 #: A shingle in the prefixes of so many different sets is expensive as a source of candidates.
 EXPENSIVE = 4
 
 #: Documents in a block of a cluster; a task compares two blocks at most.
-BLOCK_ROWS = 1000
+BLOCK_ROWS = 4000
 
 _PLACES = np.random.default_rng(3).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -339,7 +339,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
         "set_id", "doc_id", "copies", "required", F.col("root").alias("cluster"), "blocks"), "clustered")
 
     wanted = clustered.withColumnRenamed("doc_id", "_id")
-    whole = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
+    whole = (possible_rows(texts, wanted.select("_id")).join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
              .select("set_id", "copies", "required", "cluster", "blocks", "text").mapInArrow(_members(similarity), _PLACED))
     # A cluster of several blocks is compared by pairs of blocks; a set goes wherever its block does.
     placed = (whole.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,3 +20,34 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     found = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
     return found.withColumn("_row", first).where("_row = 1").drop("_row")
+
+
+#: Slots of the table that `possible_rows` broadcasts, one bit each: always 2 MB.
+SLOTS = 1 << 24
+
+
+def possible_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of docs whose doc_id may be among `ids`, a table of one column.
+
+    Every row with such an id stays, and some others: ids share the slots of a
+    table of fixed size. This spares a following join most texts it would move in
+    vain. With very many ids the table fills up, and all rows stay.
+    """
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = np.zeros(SLOTS, bool)
+        for batch in batches:
+            taken[batch.column(0).to_numpy() % SLOTS] = True
+        yield pa.RecordBatch.from_arrays([pa.array([np.packbits(taken).tobytes()])], names=["taken"])
+
+    filled = np.zeros(SLOTS // 8, np.uint8)
+    for row in ids.select(F.xxhash64(*ids.columns)).coalesce(8).mapInArrow(fill, "taken binary").toLocalIterator():
+        filled |= np.frombuffer(row.taken, np.uint8)
+    taken = docs.sparkSession.sparkContext.broadcast(filled)
+
+    def possible(hashes: pa.Array) -> pa.Array:
+        slots = hashes.to_numpy() % SLOTS
+        return pa.array((taken.value[slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool))
+
+    possible.__annotations__ = {"hashes": pa.Array, "return": pa.Array}
+    return docs.where(F.arrow_udf(possible, "boolean")(F.xxhash64("doc_id")))
