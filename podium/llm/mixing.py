@@ -23,7 +23,7 @@ from podium.llm.arrow_text import row_blocks, sorted_groups, utf8, words
 from podium.llm.scratch import saved
 
 #: Documents that one walk settles; larger sources are walked in so many groups.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 2_000
 
 #: No source is repeated more often than this.
 MOST_REPEATS = 3
