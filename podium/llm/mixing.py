@@ -176,7 +176,7 @@ def mixed_documents(docs: DataFrame, weight: Column) -> DataFrame:
 
     Copies of a document follow each other as equal rows.
     """
-    taken = mix_sources(docs, weight).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    found = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        *[docs[name] for name in docs.columns])
+    taken = mix_sources(docs, weight).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"))  # so that no name in docs can clash
+    found = rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

@@ -177,13 +177,15 @@ class PieceEncoder:
         if not np.array_equal(told, ours):
             raise ValueError("agenda and sentencepiece library disagree")
 
+    def encode_blocks(self, column: pa.Array, end: bool = True) -> Iterator[tuple[int, int, pa.ListArray]]:
+        """Token ids of each text of an Arrow column, some rows at a time; NULL is the empty text."""
+        data, offsets = utf8(pc.replace_substring(pc.fill_null(column, ""), "\u2581", " "))
+        for a, b in row_blocks(offsets):
+            yield a, b, self._encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], end)
+
     def encode(self, column: pa.Array, end: bool = True) -> pa.ListArray:
-        """Token ids of each text of an Arrow column; NULL is the empty text."""
-        column = pc.replace_substring(pc.fill_null(column, ""), "\u2581", " ")
-        data, offsets = utf8(column)
-        blocks = [self._encode(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], end)
-                  for a, b in row_blocks(offsets)]
-        return pa.concat_arrays(blocks) if blocks else pa.array([], pa.list_(pa.int32()))
+        """Token ids of all texts of an Arrow column."""
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *(ids for _, _, ids in self.encode_blocks(column, end))])
 
     def _encode(self, data: np.ndarray, offsets: np.ndarray, end: bool) -> pa.ListArray:
         full = offsets[1:] > offsets[:-1]
@@ -227,38 +229,28 @@ def _encoder(name: str) -> PieceEncoder:
     return PieceEncoder(SparkFiles.get(name))
 
 
-def _ship(df: DataFrame, model_file: str) -> str:
-    df.sparkSession.sparkContext.addFile(model_file)
-    return os.path.basename(model_file)
-
-
-def encode_texts(docs: DataFrame, model_file: str, end: bool = True) -> DataFrame:
+def encode_texts(docs: DataFrame, model_file: str, end: bool = True, decode: bool = False) -> DataFrame:
     """doc_id and ids, the token ids of each whole text, as the library gives them.
 
     `docs` has doc_id and text; other columns are ignored and every row counts.
     NULL reads as the empty text, which has the end id only (or, with end=False,
-    no ids). Control strings inside texts are ordinary characters.
+    no ids). Control strings inside texts are ordinary characters. With `decode`
+    there is a third column, decoded: the text that the library makes of the ids.
     """
-    name = _ship(docs, model_file)
-    schema = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
+    docs.sparkSession.sparkContext.addFile(model_file)
+    name = os.path.basename(model_file)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(name)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), encoder.encode(batch.column(1), end)], schema=schema)
+            for a, b, ids in encoder.encode_blocks(batch.column(1), end):
+                columns = {"doc_id": batch.column(0).slice(a, b - a), "ids": ids}
+                if decode:
+                    columns["decoded"] = pa.array(encoder.library.decode(ids.to_pylist()), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        encode, "doc_id long, ids array<int>")
-
-
-def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
-    """`encoded` with decoded, the text that the library's decode makes of ids (NULL: no ids)."""
-    name = _ship(encoded, model_file)
-
-    def decode(ids):
-        return ids.map(lambda one: _encoder(name).library.decode([] if one is None else one.tolist()))
-
-    return encoded.withColumn("decoded", F.pandas_udf(decode, "string")("ids"))
+        encode, "doc_id long, ids array<int>" + ", decoded string" * decode)
 
 
 def encoding_digests(docs: DataFrame, model_file: str) -> DataFrame:
@@ -267,7 +259,7 @@ def encoding_digests(docs: DataFrame, model_file: str) -> DataFrame:
     ids_sha256 is over the decimal ids joined by one space. Equal digests show
     that two runs, or two versions of a corpus, tokenize alike.
     """
-    return decode_ids(encode_texts(docs, model_file), model_file).select(
+    return encode_texts(docs, model_file, decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

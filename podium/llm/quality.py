@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.arrow_text import row_blocks, utf8
@@ -153,12 +153,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows_per_class: int = SAMPLE
     return ByteNetwork().fit(*labelled_sample(docs, labels, "quality", rows_per_class))
 
 
-def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """docs with score: the probability that a document is good, from its whole text.
-
-    Every row is scored; NULL reads as the empty text. A column of docs that is
-    called score is replaced.
-    """
+def quality_score(network: ByteNetwork, text: Column | str = "text") -> Column:
+    """The probability that a text is good, from the whole of it; NULL reads as the empty text."""
 
     def score(texts: pa.Array) -> pa.Array:
         data, offsets = utf8(texts)
@@ -166,16 +162,15 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         return pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
 
     score.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return docs.withColumn("score", F.arrow_udf(score, "double")(F.col("text").cast("string")))
+    return F.arrow_udf(score, "double")(F.col(text).cast("string") if isinstance(text, str) else text)
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit on part of the labelled documents and score all: doc_id, held_out, score, predicted."""
-    return score_quality(docs.select("doc_id", "text"), fit_quality(docs, labels)).select(
+    return docs.select("doc_id", quality_score(fit_quality(docs, labels)).alias("score")).select(
         "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents whose quality score is at least `least`, with the columns of docs."""
-    scored = score_quality(docs.withColumn("_text", F.col("text")), fit_quality(docs, labels))
-    return scored.where(F.col("score") >= least).select(*docs.columns)
+    return docs.where(quality_score(fit_quality(docs, labels)) >= least)

@@ -16,10 +16,11 @@ def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     Join and window use the same distribution by doc_id, so each text moves
     across the cluster once at most.
     """
-    chosen = ids.select(F.col("doc_id").alias("_id")).distinct()
-    found = docs.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    chosen = ids.select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("row"))  # so that no name in docs can clash
+    found = rows.join(chosen, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").select("row", "row.doc_id")
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return found.withColumn("_row", first).where("_row = 1").drop("_row")
+    return found.withColumn("place", first).where("place = 1").select("row.*")
 
 
 #: Slots of the table that `possible_rows` broadcasts, one bit each: always 2 MB.
