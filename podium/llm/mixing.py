@@ -174,7 +174,8 @@ def mixed_words(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, weight: Column) -> DataFrame:
     """docs as the mix takes them: each document as often as `mix_sources` says.
 
-    Copies of a document follow each other as equal rows.
+    Copies of a document are equal rows. Rows that share a doc_id are each taken
+    as often as the one of them that is taken most.
     """
     taken = mix_sources(docs, weight).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
     rows = docs.select(F.struct("*").alias("row"))  # so that no name in docs can clash

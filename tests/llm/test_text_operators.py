@@ -106,8 +106,8 @@ def test_encoding_equals_the_library(docs, rows, none):
 
 def test_mix_meets_targets(spark, none):
     sizes = {"a": 40, "b": 400, "c": 100, None: 100}
-    made = [(i, " ".join(["w"] * (1 + i % 17)), None, source, None, None, None)
-            for source, n in sizes.items() for i in range(n)]
+    made = [(place * 1000 + i, " ".join(["w"] * (1 + i % 17)), None, source, None, None, None)
+            for place, (source, n) in enumerate(sizes.items()) for i in range(n)]
     found = mixing.mixed_words(spark.createDataFrame(made, DOCS)).collect()
     total = sum(1 + i % 17 for n in sizes.values() for i in range(n))
     by_target = {}
