@@ -16,8 +16,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_payload(text: Column | str) -> Column:
-    """Parse JSON text into a variant; malformed text gives NULL instead of failing."""
-    return F.try_parse_json(_col(text))
+    """Parse JSON text into a variant; anything but one valid JSON value gives NULL.
+
+    The parser itself stops at the end of the first value. Read as the first of two
+    elements, a text with more after its value is malformed or shifts the marker."""
+    marked = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end-of-page"]')))
+    alone = F.transform(F.array(marked), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == "end-of-page") & F.variant_get(v, "$[2]", "variant").isNull(),
+        F.variant_get(v, "$[0]", "variant")))
+    return F.get(alone, F.lit(0))
 
 
 def json_value(v: Column | str, path: str) -> Column:

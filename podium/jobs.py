@@ -50,12 +50,10 @@ def bronze_target(spark: SparkSession, data_dir: str, job: str,
     """The store whose `bronze` table a load merges into.
 
     With `target` (a folder holding a `bronze` table, as in production), that
-    table is merged in place.  Otherwise the job keeps its own bronze table,
-    started once from the stored pages of `data_dir`; later runs merge into it
-    without copying it again, which is safe because both merge rules are
-    idempotent."""
+    table is merged in place.  Otherwise the job merges into a bronze table of its
+    own, which starts from the stored pages of `data_dir` as they are now."""
     store = TableStore(spark, target) if target else job_store(spark, data_dir, job)
-    if not store.exists("bronze"):
+    if target is None or not store.exists("bronze"):
         store.publish(tables.bronze_pages(spark, data_dir), "bronze", partition_by=["year"])
     return store
 

@@ -22,11 +22,10 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     Read from `spark.checkpoint.dir`; when the session has none, a folder under
-    the SQL warehouse is taken and registered as the checkpoint folder."""
+    the SQL warehouse is taken."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = os.path.join(_strip_scheme(spark.conf.get("spark.sql.warehouse.dir")), "_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return _strip_scheme(root)
@@ -57,11 +56,11 @@ class TableStore:
         return os.path.join(self.root, name)
 
     def exists(self, name: str) -> bool:
+        """Whether the table was written to its end; what a killed write left doesn't count."""
         jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        jpath = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(name), "_SUCCESS"))
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(name), "_SUCCESS"))) or (
-            fs.exists(jpath) and len(fs.listStatus(jpath)) > 0)
+        return fs.exists(jpath)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read

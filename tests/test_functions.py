@@ -12,6 +12,7 @@ from podium.functions import (
     surrogate_key,
     trim_spaces,
 )
+from podium.functions.json import parse_payload
 
 
 def one(spark, col, value, schema="x string"):
@@ -67,3 +68,11 @@ def test_strict_integer_fails_on_bad_text(spark):
     with pytest.raises(Exception):
         one(spark, strict_integer(F.col("x"), "age"), "")
     assert one(spark, strict_integer(F.col("x"), "age"), "29") == 29
+
+
+def test_text_after_the_payload_makes_it_malformed(spark):
+    # Made-up payloads; all but the first three are not one JSON value.
+    texts = ['{"a":1}', " [1] ", "null", '{"a":1} trailing', '{"a":1}{"a":1}', '{"a":1}<html>', '{"a":1},2', "1,2", "", "{", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    valid = rows.where(parse_payload("text").isNotNull()).collect()
+    assert sorted(row.i for row in valid) == [0, 1, 2]
