@@ -170,7 +170,7 @@ sc AS (
          scaled AS competition_scaled, region AS competition_region, src_crt_ts, src_upd_ts, src_sys
   FROM bronze_pages WHERE year IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY {_ck()}
-    ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, division ASC NULLS LAST,
+    ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, year ASC NULLS LAST, division ASC NULLS LAST,
              scaled ASC NULLS LAST, region ASC NULLS LAST, src_sys ASC NULLS LAST) = 1
 ),
 dc AS (SELECT {_sk('competition_key')} AS competition_sk, * FROM sc)"""
