@@ -7,12 +7,14 @@ prefix is made longer, from the estimated cost of its candidates, until it must
 share more members than the prefix has expensive ones (those of many documents).
 Candidates then come from the cheap members alone, however common a passage is.
 
-Documents that might be linked form clusters. Each cluster is worked on in
+Documents that might be linked form clusters. A large cluster is cut into strips
+by the size of the sets, as near copies have similar sizes, and strips into
 blocks: pairs that share enough of their prefixes are verified on whole sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -32,6 +34,9 @@ EXPENSIVE = 4
 #: Documents in a block of a cluster; a task compares two blocks at most.
 BLOCK_ROWS = 4000
 
+#: A strip of a large cluster is so many times as wide as the greatest distance in size between near copies.
+STRIP_WIDTH = 4
+
 _PLACES = np.random.default_rng(3).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
@@ -219,18 +224,20 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     # Sets that are expensive all over, such as a large group of near copies, use all they have.
     chosen = chosen.withColumn("dense", F.col("length") - F.col("spare") > F.col("most"))
     chosen = saved(chosen.select(
-        "set_id", "matches", F.least(F.col("length") - F.col("spare"), "most").alias("required"),
+        "set_id", "n", "matches", F.least(F.col("length") - F.col("spare"), "most").alias("required"),
         F.transform(F.filter("members", lambda m: ~m["expensive"] & (F.col("dense") | (m["place"] < F.col("length")))),
                     lambda m: m["member"]).alias("cheap"),
         F.transform(F.filter("members", lambda m: m["expensive"] & F.col("dense") & (m["place"] <= F.col("spare"))),
                     lambda m: m["member"]).alias("dense")), "prefixes")
 
     # A cheap member has few sets, so their pairs are few; a pair needs as many matches as the less demanding set.
-    sharing = (chosen.select("set_id", "matches", F.explode("cheap").alias("member")).groupBy("member")
-               .agg(F.sort_array(F.collect_set(F.struct("set_id", "matches"))).alias("s")).where(F.size("s") > 1))
+    # Sets are in order of size: a set can't be a near copy of a much larger one.
+    sharing = (chosen.select("n", "set_id", "matches", F.explode("cheap").alias("member")).groupBy("member")
+               .agg(F.sort_array(F.collect_set(F.struct("n", "set_id", "matches"))).alias("s")).where(F.size("s") > 1))
     pairs = F.flatten(F.transform("s", lambda x, i: F.transform(
-        F.slice("s", i + 2, F.size("s")), lambda y: F.struct(
-            x["set_id"].alias("a"), y["set_id"].alias("b"), F.least(x["matches"], y["matches"]).alias("needed")))))
+        F.filter(F.slice("s", i + 2, F.size("s")), lambda y: x["n"] * 100 >= y["n"] * similarity.percent), lambda y: F.struct(
+            F.least(x["set_id"], y["set_id"]).alias("a"), F.greatest(x["set_id"], y["set_id"]).alias("b"),
+            F.least(x["matches"], y["matches"]).alias("needed")))))
     pairs = (sharing.select(F.explode(pairs).alias("p")).groupBy("p.a", "p.b").agg(F.max("p.needed").alias("needed"), F.count("*").alias("n"))
              .where("n >= needed").select("a", "b"))
 
@@ -240,11 +247,11 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
     return chosen.select("set_id", "required"), pairs.unionByName(near_first)
 
 
-def link_sets(sets: list[np.ndarray], required: np.ndarray, copies: np.ndarray, sides: np.ndarray,
+def link_sets(sets: list[np.ndarray], required: np.ndarray, copies: np.ndarray, sides: np.ndarray, guests: np.ndarray,
               similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """Root and number of linked documents of each set, from all pairs of sets that differ in side.
 
-    Sides are 0 or 1; if all are 0, all pairs count.
+    Sides are -1 or 1 between two blocks; within one block all are 0, and all pairs count. Pairs of two guests never do.
     """
     n = np.array([len(members) for members in sets])
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
@@ -264,6 +271,8 @@ def link_sets(sets: list[np.ndarray], required: np.ndarray, copies: np.ndarray,
         near = shared >= np.minimum(required[i], required[i + 1:])
         if crossing:
             near &= sides[i + 1:] != sides[i]
+        if guests[i]:
+            near &= ~guests[i + 1:]
         near = np.flatnonzero(near) + i + 1
         if not len(near):
             continue
@@ -285,16 +294,37 @@ _LINKS = pa.schema([("set_id", pa.int64()), ("root", pa.int64()), ("links", pa.i
 
 def _link(similarity: Similarity):
     def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["cluster", "left", "right"]):
+        for group in sorted_groups(batches, ["cluster", "strip", "left", "right"]):
             ids, first = np.unique(group.column("set_id").to_numpy(), return_index=True)
             sets = [np.frombuffer(group.column("members")[i].as_py(), np.uint64) for i in first.tolist()]
-            root, links = link_sets(sets, *(group.column(name).to_numpy()[first] for name in ("required", "copies", "side")), similarity)
+            root, links = link_sets(sets, *(group.column(name).to_numpy()[first] for name in ("required", "copies", "side", "guest")), similarity)
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[root]), pa.array(links)], schema=_LINKS)
 
     return link
 
 
-_PLACED = "set_id long, copies long, required long, cluster long, blocks long, members binary"
+_PLACES_TYPE = "array<struct<strip: long, guest: boolean, blocks: long>>"
+
+
+def _places(rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """Where each set is compared: set_id and places, an array of (strip, guest, blocks).
+
+    `rows` has set_id, n and cluster. A cluster of one block is one strip. In a
+    larger one, a set has a strip by the logarithm of its size. If near copies
+    may lie in the strip below, it is a guest there, too, so that each pair that
+    can be near copies meets in one strip.
+    """
+    farthest = math.log(100 / min(similarity.percent, 99))
+    sizes = rows.groupBy("cluster").agg((F.count("*") > BLOCK_ROWS).alias("large"))
+    at = F.log("n") / (STRIP_WIDTH * farthest)
+    own = F.floor(at)
+    strips = F.when(~F.col("large"), F.array(F.struct(F.lit(0).cast("long").alias("strip"), F.lit(False).alias("guest"))))
+    strips = strips.otherwise(F.filter(F.array(F.struct(own.alias("strip"), F.lit(False).alias("guest")), F.when(
+        at - own < 1 / STRIP_WIDTH + 1e-6, F.struct((own - 1).alias("strip"), F.lit(True).alias("guest")))), lambda x: x.isNotNull()))
+    placed = rows.join(sizes, "cluster").select("set_id", "cluster", F.inline(strips))
+    blocks = placed.groupBy("cluster", "strip").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
+    return placed.join(blocks, ["cluster", "strip"]).groupBy("set_id").agg(
+        F.collect_list(F.struct("strip", "guest", "blocks")).cast(_PLACES_TYPE).alias("places"))
 
 
 def _members(similarity: Similarity):
@@ -310,7 +340,7 @@ def _members(similarity: Similarity):
                 yield pa.RecordBatch.from_arrays(
                     [*(column.take(rows) for column in batch.columns[:5]),
                      pa.array([found[i].tobytes() for i in right], pa.binary())],
-                    names=["set_id", "copies", "required", "cluster", "blocks", "members"])
+                    names=["set_id", "copies", "required", "cluster", "places", "members"])
 
     return members
 
@@ -333,20 +363,21 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     required, edges = _candidates(sets, similarity)
     clusters = components(edges)
 
-    same = saved(sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "same")
-    sizes = clusters.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
-    clustered = saved(clusters.join(sizes, "root").join(same, F.col("node") == F.col("set_id")).join(required, "set_id").select(
-        "set_id", "doc_id", "copies", "required", F.col("root").alias("cluster"), "blocks"), "clustered")
+    same = saved(sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.count("*").alias("copies")), "same")
+    clustered = saved(clusters.join(same, F.col("node") == F.col("set_id")).join(required, "set_id").select(
+        "set_id", "doc_id", "n", "copies", "required", F.col("root").alias("cluster")), "clustered")
 
-    wanted = clustered.withColumnRenamed("doc_id", "_id")
+    wanted = saved(clustered.join(_places(clustered, similarity), "set_id").withColumnRenamed("doc_id", "_id"), "wanted")
     whole = (possible_rows(texts, wanted.select("_id")).join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
-             .select("set_id", "copies", "required", "cluster", "blocks", "text").mapInArrow(_members(similarity), _PLACED))
-    # A cluster of several blocks is compared by pairs of blocks; a set goes wherever its block does.
-    placed = (whole.withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+             .select("set_id", "copies", "required", "cluster", "places", "text")
+             .mapInArrow(_members(similarity), f"set_id long, copies long, required long, cluster long, places {_PLACES_TYPE}, members binary"))
+    # A strip of several blocks is compared by pairs of blocks; a set goes wherever its block does.
+    placed = (whole.select("*", F.inline("places")).withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("cluster", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
-                      (F.col("block") > F.col("other")).cast("long").alias("side"), "set_id", "copies", "required", "members"))
-    linked = saved(placed.repartition(partitions, "cluster", "left", "right").sortWithinPartitions("cluster", "left", "right")
+              .select("cluster", "strip", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+                      F.signum(F.col("block") - F.col("other")).cast("long").alias("side"), "guest", "set_id", "copies", "required", "members"))
+    keys = ["cluster", "strip", "left", "right"]
+    linked = saved(placed.repartition(partitions, *keys).sortWithinPartitions(*keys)
                    .mapInArrow(_link(similarity), "set_id long, root long, links long"), "links")
     groups = components(linked.select(F.col("set_id").alias("a"), F.col("root").alias("b")))
     links = linked.groupBy("set_id").agg(F.sum("links").alias("links"))

@@ -71,8 +71,8 @@ def test_exact_copies(docs, rows, none, block_bytes):
     assert not exact_copies.exact_copies(none, block_bytes).collect()
 
 
-@pytest.mark.parametrize("similarity", [near_copies.Similarity(4, 85), near_copies.Similarity(5, 80)])
-def test_near_copies(docs, rows, none, similarity):
+def linked_groups(rows, similarity):
+    """doc_id, size of the set, smallest doc_id of the group and number of links, from all pairs."""
     def members(text):
         found = re.findall(rb"[^\x20\x09-\x0d]+", lowered(text))
         size = similarity.words
@@ -86,12 +86,26 @@ def test_near_copies(docs, rows, none, similarity):
                 links[i], links[j] = links[i] + 1, links[j] + 1
                 group = [group[j] if g == group[i] else g for g in group]
     smallest = {g: min((r[0] for r, h in zip(rows, group) if h == g and r[0] is not None), default=None) for g in group}
-    expected = sorted((str(row[0]), len(s), smallest[g], n) for row, s, g, n in zip(rows, sets, group, links))
+    return sorted((str(row[0]), len(s), smallest[g], n) for row, s, g, n in zip(rows, sets, group, links))
+
+
+@pytest.mark.parametrize("similarity", [near_copies.Similarity(4, 85), near_copies.Similarity(5, 80)])
+def test_near_copies(docs, rows, none, similarity):
+    expected = linked_groups(rows, similarity)
     found = near_copies.near_copies(docs, similarity).collect()
     assert sorted((str(r.doc_id), r.n_shingles, r.component_id, r.n_links) for r in found) == expected
     assert not near_copies.near_copies(none, similarity).collect()
     one = near_copies.one_of_each(docs, similarity)
-    assert one.columns == docs.columns and {row.doc_id for row in one.collect()} == {smallest[g] for g in group}
+    assert one.columns == docs.columns and {row.doc_id for row in one.collect()} == {smallest for _, _, smallest, _ in expected}
+
+
+def test_large_clusters_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 3)
+    # Made-up texts that all begin alike: one cluster with sets of many sizes, and links between neighbours.
+    rows = [(i, " ".join([*WORDS[:size], f"end{i}"])) for i, size in enumerate([*range(20, 400, 9), *[100] * 8, 5, 6, 7])]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string"), near_copies.Similarity(4, 85)).collect()
+    assert sorted((str(r.doc_id), r.n_shingles, r.component_id, r.n_links) for r in found) == linked_groups(
+        rows, near_copies.Similarity(4, 85))
 
 
 def test_encoding_equals_the_library(docs, rows, none):
