@@ -14,10 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.operators.merge import AmbiguousMergeError, touched
+from podium.operators.merge import AmbiguousMergeError, with_values
 from podium.operators.stamps import build_time
 from podium.plans import analytics, bronze, reports
 from podium.plans import quality_checks as qc
+from podium.plans.loads import merge_batch_into_bronze, touched_years
 from podium.plans.models import Models
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA, SLICE
@@ -73,8 +74,8 @@ def bronze_incremental_upsert(spark: SparkSession, data_dir: str,
                                                  build_time(), src_sys)
     except AmbiguousMergeError:
         return spark.createDataFrame([], BRONZE_SCHEMA)
-    store.publish(touched(merged, batch, ["year"]), "bronze", partition_by=["year"],
-                  replace_partitions=True, stage=True)
+    years = touched_years(current, batch)
+    store.publish(with_values(merged, "year", years), "bronze", partition_by=["year"], replace=years)
     return store.read("bronze", BRONZE_SCHEMA)
 
 
@@ -84,11 +85,7 @@ def bronze_upsert_latest_per_key(spark: SparkSession, data_dir: str,
     """Latest landed copy per page, accepted only when newer than that page's
     stored copies; rewrites only touched years, through a staging copy."""
     store = bronze_target(spark, data_dir, "bronze_upsert_latest_per_key", target)
-    current = store.read("bronze", BRONZE_SCHEMA)
-    winners, merged = bronze.merge_latest_per_key(current, tables.landing_pages(spark, data_dir),
-                                                  build_time(), src_sys)
-    store.publish(touched(merged, winners, ["year"]), "bronze", partition_by=["year"],
-                  replace_partitions=True, stage=True)
+    merge_batch_into_bronze(store, tables.landing_pages(spark, data_dir), build_time(), src_sys)
     return store.read("bronze", BRONZE_SCHEMA)
 
 
@@ -187,11 +184,7 @@ def full_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per model: rows written, tests run and tests failed."""
     store = bronze_target(spark, data_dir, "full_model_build")
-    current = store.read("bronze", BRONZE_SCHEMA)
-    winners, merged = bronze.merge_latest_per_key(current, tables.landing_pages(spark, data_dir),
-                                                  build_time())
-    store.publish(touched(merged, winners, ["year"]), "bronze", partition_by=["year"],
-                  replace_partitions=True, stage=True)
+    merge_batch_into_bronze(store, tables.landing_pages(spark, data_dir), build_time())
     models = Models(spark, store.read("bronze", BRONZE_SCHEMA))
     published = {"bronze": models.bronze, **models.publish_all(store)}
     results = store.publish(qc.quality_report(models), "quality_report")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.dedup import latest_per_key
@@ -72,13 +72,19 @@ def merge_newer(target: DataFrame, batch: DataFrame, key: str, batch_ts: str,
     return winners.select(cols), kept.select(cols).unionByName(winners.select(cols))
 
 
-def touched(df: DataFrame, changes: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Rows of `df` whose `cols` values occur in `changes` (such as touched years),
-    NULL matching NULL.  The distinct values are few, so the optimizer
-    broadcasts them and prunes partitions of `df` when `cols` partition it."""
-    values = changes.select(*[F.col(c).alias(f"__t_{c}") for c in cols]).distinct()
-    cond = None
-    for c in cols:
-        e = df[c].eqNullSafe(values[f"__t_{c}"])
-        cond = e if cond is None else cond & e
-    return df.join(values, cond, "left_semi")
+def distinct_values(df: DataFrame, col: str) -> list:
+    """The distinct values of `col`, NULL included: for columns that partition a
+    table, such as the year, which have few."""
+    return [row[0] for row in df.select(col).distinct().collect()]
+
+
+def is_one_of(col: str, values: Sequence) -> Column:
+    """Whether `col` is one of `values`, NULL matching NULL; never NULL itself."""
+    found = F.coalesce(F.col(col).isin([v for v in values if v is not None]), F.lit(False))
+    return found | F.col(col).isNull() if None in values else found
+
+
+def with_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    """Rows of `df` whose `col` is one of `values`.  The values are literals, so
+    partitions of `df` by `col` are pruned before they are read."""
+    return df.where(is_one_of(col, values))

@@ -62,9 +62,11 @@ def grain_check(bronze: DataFrame) -> DataFrame:
     """Stored page keys occurring more than once, and whether the copies agree."""
     content = F.struct("run_id", *PAGE_KEY, "payload", "src_crt_ts", "src_upd_ts", "src_sys")
     # The parts are equal across a group when the key was computed from them;
-    # should a stored key disagree with its parts, the least parts are shown.
-    return (bronze.groupBy("raw_page_sk")
-            .agg(F.min(F.struct(*PAGE_KEY)).alias("parts"),
+    # should a stored key disagree with its parts, the least parts are shown, NULL last.
+    parts = F.struct(*[x for c in PAGE_KEY for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    # Payloads are compared by digest, so that no payload text is shuffled.
+    return (bronze.withColumn("payload", F.sha2("payload", 256)).groupBy("raw_page_sk")
+            .agg(F.min(parts).alias("parts"),
                  F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("payload").alias("distinct_payloads"),
                  (F.count_distinct(content) == 1).alias("identical"),

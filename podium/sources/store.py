@@ -1,9 +1,8 @@
 """Published tables on shared storage.
 
 A TableStore is a folder of Parquet tables.  Publishing replaces a whole table,
-or, with `replace_partitions=True`, only the partitions present in the new rows
-(dynamic partition overwrite), which is how incremental loads rewrite only the
-years they touch.  A table is never overwritten while it is being read: new rows
+or, with `replace`, only the partitions with the given values, which is how
+incremental loads rewrite only the years they touch.  A table is never overwritten while it is being read: new rows
 are first written to a staging folder, and the staging copy is removed only
 after the final write succeeded.
 """
@@ -13,10 +12,14 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from podium.operators.merge import distinct_values
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
@@ -68,27 +71,33 @@ class TableStore:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                replace_partitions: bool = False, stage: bool = False) -> DataFrame:
+                replace: Sequence | None = None) -> DataFrame:
         """Write `df` as table `name` and return the table as read back.
 
-        With `replace_partitions`, only the partitions present in `df` are
-        replaced; the rest of the table is left alone.  With `stage`, rows are
-        written to a staging folder first, so `df` may read the table it
-        replaces; the staging copy is removed after the final write."""
+        With `replace`, values of the one partition column, only these partitions
+        are replaced, and those without rows in `df` become empty; the rest of the
+        table is left alone.  Rows are then written to a staging folder first, so
+        `df` may read the table it replaces; the staging copy is removed after the
+        final write."""
         schema = df.schema
         staging = None
-        if stage:
+        if replace is not None:
             staging = self.path(f"_staging/{name}-{uuid.uuid4().hex}")
             df.write.mode("overwrite").parquet(staging)
             df = self.spark.read.schema(schema).parquet(staging)
+            filled = distinct_values(df, partition_by[0])
         writer = df.write.mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # Rows of one partition go to few tasks, and so to few files; large partitions are split.
+            writer = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").partitionBy(*partition_by)
         # Stated either way, so a session-wide default cannot turn a full
         # replacement into a partial one (or the reverse).
-        writer = writer.option("partitionOverwriteMode", "dynamic" if replace_partitions else "static")
+        writer = writer.option("partitionOverwriteMode", "static" if replace is None else "dynamic")
         writer.parquet(self.path(name))
         if staging is not None:
+            for value in set(replace) - set(filled):
+                folder = f"{partition_by[0]}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+                df.limit(0).drop(partition_by[0]).write.mode("overwrite").parquet(os.path.join(self.path(name), folder))
             self._remove(staging)
         return self.read(name, schema)
 

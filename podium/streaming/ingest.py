@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.operators.merge import touched
+from podium.operators.merge import distinct_values, is_one_of, with_values
 from podium.operators.stamps import build_time
 from podium.plans import bronze
+from podium.plans.loads import merge_batch_into_bronze
 from podium.plans.models import Models
 from podium.sources.schemas import BRONZE_SCHEMA, LANDING_SCHEMA, SLICE
 from podium.sources.store import TableStore
@@ -43,44 +46,35 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
-def merge_batch_into_bronze(store: TableStore, batch: DataFrame, run_ts: dt.datetime,
-                            src_sys: str = bronze.DEFAULT_SOURCE_SYSTEM) -> DataFrame:
-    """Merge one batch of landed rows into the store's bronze table.
+def has_null_part() -> Column:
+    """Whether a page's slice key is incomplete."""
+    return reduce(or_, [F.col(c).isNull() for c in SLICE])
 
-    Returns the winning rows (pages replaced or added), as stored."""
-    target = store.read("bronze", BRONZE_SCHEMA)
-    shaped_years = batch.where(F.col("load_ts").isNotNull()).select("year")
-    in_scope = touched(target, shaped_years, ["year"])
-    winners, merged = bronze.merge_latest_per_key(in_scope, batch, run_ts, src_sys)
-    staged = store.publish(winners, "_batch_winners", stage=False)
-    store.publish(touched(merged, staged, ["year"]), "bronze", partition_by=["year"],
-                  replace_partitions=True, stage=True)
-    return staged
 
-
-def fact_for_years(spark: SparkSession, bronze_table: DataFrame, years: DataFrame,
+def fact_for_years(spark: SparkSession, bronze_table: DataFrame, years: list[int | None],
                    run_ts: dt.datetime) -> DataFrame:
     """Fact rows of the given competition years, exactly as a full rebuild gives them.
 
     Rows with a non-NULL slice key depend only on bronze rows of their own
     year.  Rows whose slice key is NULL are deduplicated across years, so every
     bronze row with a NULL slice part joins the input; there are few."""
-    null_part = F.greatest(*[F.col(c).isNull() for c in SLICE])
-    marks = years.select(F.col("year").alias("__y"), F.lit(True).alias("__in")).distinct()
-    flagged = bronze_table.join(marks, bronze_table["year"].eqNullSafe(marks["__y"]), "left")
-    scoped = flagged.where(F.col("__in").isNotNull() | null_part).drop("__y", "__in")
-    fact = Models(spark, scoped, run_ts).fact_workout_scores
-    return touched(fact, years.select(F.col("year").alias("competition_year")), ["competition_year"])
+    others = bronze_table.where(~is_one_of("year", years) & has_null_part())
+    scoped = with_values(bronze_table, "year", years).unionByName(others)
+    return with_values(Models(spark, scoped, run_ts).fact_workout_scores, "competition_year", years)
+
 
+def years_to_refresh(bronze_table: DataFrame, batch: DataFrame) -> list[int | None]:
+    """Years whose fact rows may change after `batch` was merged: the years of its
+    pages, plus every year holding a NULL slice part when one of its pages has one.
 
-def years_to_refresh(bronze_table: DataFrame, winners: DataFrame) -> DataFrame:
-    """Years whose fact rows may change after `winners` replaced their pages: the
-    winners' years, plus every year holding a NULL slice part when a winner has one."""
-    null_part = F.greatest(*[F.col(c).isNull() for c in SLICE])
-    direct = winners.select("year")
-    null_winners = winners.where(null_part).agg(F.count(F.lit(1)).alias("n"))
-    spill = bronze_table.where(null_part & (null_winners.select("n").scalar() > 0)).select("year")
-    return direct.unionByName(spill).distinct()
+    They come from the landed rows, not from those that won the merge: a batch
+    that is delivered again after a stop has no winners, but its fact rows may
+    still be missing."""
+    pages = batch.where(F.col("load_ts").isNotNull())
+    years = pages.select(F.col("year").cast("bigint").alias("year"))
+    if not pages.where(has_null_part()).isEmpty():
+        years = years.unionByName(bronze_table.where(has_null_part()).select("year"))
+    return distinct_values(years, "year")
 
 
 def start_bronze_ingest(spark: SparkSession, source: DataFrame, store: TableStore, checkpoint: str,
@@ -91,13 +85,13 @@ def start_bronze_ingest(spark: SparkSession, source: DataFrame, store: TableStor
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_ts = build_time()
-        winners = merge_batch_into_bronze(store, batch, run_ts, src_sys)
+        merge_batch_into_bronze(store, batch, run_ts, src_sys)
         if refresh_fact:
             current = store.read("bronze", BRONZE_SCHEMA)
-            years = years_to_refresh(current, winners)
+            years = years_to_refresh(current, batch)
             fact = fact_for_years(spark, current, years, run_ts)
             store.publish(fact, "fact_workout_scores", partition_by=["competition_year"],
-                          replace_partitions=True, stage=True)
+                          replace=years)
 
     return (source.writeStream.foreachBatch(apply)
             .option("checkpointLocation", checkpoint)

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.merge import distinct_values, with_values
 from podium.functions.json import array_length, json_array, json_text, json_value, parse_payload
 from podium.operators.nested import explode_array
 from podium.sources.store import TableStore
@@ -74,13 +75,12 @@ def upsert_state(store: TableStore, name: str, updates: DataFrame, key: Sequence
     if not store.exists(name):
         return store.publish(updates, name, partition_by=[partition])
     current = store.read(name, updates.schema)
-    parts = updates.select(F.col(partition).alias("__p")).distinct()
-    scope = current.join(parts, current[partition].eqNullSafe(parts["__p"]), "left_semi")
+    values = distinct_values(updates, partition)
+    scope = with_values(current, partition, values)
     upd_keys = updates.select(*[F.col(k).alias(f"__k_{k}") for k in key])
     cond = None
     for k in key:
         e = scope[k].eqNullSafe(upd_keys[f"__k_{k}"])
         cond = e if cond is None else cond & e
     kept = scope.join(upd_keys, cond, "left_anti")
-    return store.publish(kept.unionByName(updates), name, partition_by=[partition],
-                         replace_partitions=True, stage=True)
+    return store.publish(kept.unionByName(updates), name, partition_by=[partition], replace=values)

@@ -15,6 +15,7 @@ from podium.sources.store import TableStore
 from podium.streaming import ingest
 from podium.streaming import jobs as stream_jobs
 from tests.compare import normalize
+from tests.conftest import T1, T2, entry, landing_df, page_row
 
 COLS = [c for c in BRONZE_SCHEMA.fieldNames() if c not in ("crt_ts", "upd_ts")]
 
@@ -112,3 +113,69 @@ def test_fact_refresh_by_year_equals_full_rebuild(spark, sf01):
                                             tables.landing_pages(spark, sf01), bronze.build_time())
     full = Models(spark, merged).fact_workout_scores.select(*streamed.columns)
     assert normalize(map(tuple, streamed.collect())) == normalize(map(tuple, full.collect()))
+
+
+def small_store(spark, scratch, landed):
+    """A store with bronze and fact over made-up pages of 2024 and 2025."""
+    from podium.plans.models import Models
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+    pages = store.publish(bronze.first_load(landing_df(spark, landed), bronze.build_time()), "bronze", partition_by=["year"])
+    store.publish(Models(spark, pages).fact_workout_scores, "fact_workout_scores", partition_by=["competition_year"])
+    return store
+
+
+def refresh(spark, scratch, store, landed):
+    folder = tempfile.mkdtemp(prefix="landing-", dir=scratch)
+    landing_df(spark, landed).write.mode("append").parquet(folder)
+    ingest.start_bronze_ingest(spark, ingest.landing_stream(spark, folder), store, tempfile.mkdtemp(dir=scratch),
+                               refresh_fact=True).awaitTermination()
+
+
+def fact_rows(df):
+    return normalize(map(tuple, df.drop("crt_ts", "upd_ts").collect()))
+
+
+def assert_fact_is_current(spark, store):
+    from podium.plans.models import Models
+    full = Models(spark, store.read("bronze", BRONZE_SCHEMA)).fact_workout_scores
+    assert fact_rows(store.read("fact_workout_scores").select(full.columns)) == fact_rows(full)
+
+
+OLD = [page_row("run-1", 2024, 1, 1, [entry("1", 1, 1, 1, [(1, 1)])], T1),
+       page_row("run-1", 2025, 1, 1, [entry("2", 1, 1, 1, [(1, 1)])], T1)]
+
+
+def test_fact_is_refreshed_after_a_stop_between_both_writes(spark, scratch):
+    store = small_store(spark, scratch, OLD)
+    new = [page_row("run-2", 2025, 1, 1, [entry("3", 1, 1, 1, [(1, 1), (2, 5)])], T2)]
+    ingest.merge_batch_into_bronze(store, landing_df(spark, new), bronze.build_time())
+    refresh(spark, scratch, store, new)  # the same pages are delivered again
+    assert_fact_is_current(spark, store)
+    assert store.read("fact_workout_scores").where("competition_year = 2025").count() == 2
+
+
+def test_fact_of_a_year_without_scores_becomes_empty(spark, scratch):
+    store = small_store(spark, scratch, OLD)
+    refresh(spark, scratch, store, [page_row("run-2", 2025, 1, 1, [], T2)])
+    assert_fact_is_current(spark, store)
+    assert [r[0] for r in store.read("fact_workout_scores").select("competition_year").distinct().collect()] == [2024]
+
+
+def test_merge_leaves_files_of_other_years(spark, scratch):
+    store = small_store(spark, scratch, OLD)
+    files = sorted(os.listdir(store.path("bronze/year=2024")))
+    changed = sorted(os.listdir(store.path("bronze/year=2025")))
+    ingest.merge_batch_into_bronze(store, landing_df(spark, [page_row("run-2", 2025, 1, 1, [], T2)]), bronze.build_time())
+    assert sorted(os.listdir(store.path("bronze/year=2024"))) == files
+    assert sorted(os.listdir(store.path("bronze/year=2025"))) != changed
+    assert store.read("bronze", BRONZE_SCHEMA).count() == 2
+
+
+def test_incremental_upsert_writes_newer_pages(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="pages-", dir=scratch)
+    bronze.first_load(landing_df(spark, OLD), bronze.build_time()).write.parquet(tables.table_path(folder, "bronze_pages"))
+    new = [page_row("run-2", 2025, 1, 1, [], T2), page_row("run-2", None, 1, 1, [], T2), page_row("run-0", 2024, 1, 1, [], T1)]
+    landing_df(spark, new).write.parquet(tables.table_path(folder, "landing_pages"))
+    for job in (jobs.bronze_incremental_upsert, jobs.bronze_upsert_latest_per_key):
+        found = job(spark, folder).select("year", "run_id").collect()
+        assert sorted(map(tuple, found), key=str) == [(2024, "run-1"), (2025, "run-2"), (None, "run-2")]
