@@ -14,10 +14,10 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.rows import rows_with_ids
+from podium.llm.rows import row_key, rows_with_keys
 from podium.llm.scratch import saved
 
 #: Bytes in a block. Most texts fit into one, so only long texts go through the pairing.
@@ -127,7 +127,20 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         (F.col("row") == F.col("keeper.row")).alias("kept"), "text_sha256")
 
 
+def text_sha256(text: Column) -> Column:
+    """The digest that `exact_copies` gives for a text."""
+
+    def digest(texts: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256((text.as_py() or b"").lower()).hexdigest() for text in texts.cast(pa.binary())], pa.string())
+
+    digest.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(digest, "string")(text.cast("string"))
+
+
 def without_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """docs without exact copies: of equal texts only the row that `exact_copies` keeps."""
-    kept = exact_copies(docs, block_bytes).where("kept").select("doc_id")
-    return rows_with_ids(docs, kept)
+    """docs without exact copies: of equal texts only the row that `exact_copies` keeps.
+
+    Different texts all stay, whether their doc_id is NULL, repeated or neither.
+    """
+    kept = exact_copies(docs, block_bytes).where("kept").select(row_key(F.col("text_sha256")).alias("key"))
+    return rows_with_keys(docs, row_key(text_sha256(F.col("text"))), kept)

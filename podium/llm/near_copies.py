@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.arrow_text import ASCII_LOWER, mix, range_hashes, ragged, row_blocks, sorted_groups, utf8, words
 from podium.llm.graph import components
-from podium.llm.rows import possible_rows, rows_with_ids
+from podium.llm.rows import possible_rows, row_key, rows_with_keys
 from podium.llm.scratch import saved
 
 #: A shingle in the prefixes of so many different sets is expensive as a source of candidates.
@@ -91,8 +91,6 @@ def shingles(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarra
 
 
 def _sets(similarity: Similarity):
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_id", pa.int64()), ("prefix", pa.list_(pa.int64()))])
-
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(1))
@@ -104,7 +102,7 @@ def _sets(similarity: Similarity):
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(a, b - a), pa.array(n), pa.array([_set_id(members) for members in found], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate(prefixes).view(np.int64)))],
-                    schema=schema)
+                    names=["doc_id", "n", "set_id", "prefix"])
 
     return sets
 
@@ -357,9 +355,14 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     documents of their own; a row without doc_id belongs to its group, but never
     names it.
     """
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = saved(texts.mapInArrow(_sets(similarity), "doc_id long, n long, set_id long, prefix array<long>"), "sets")
+    return _grouped(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), similarity)
+
+
+def _grouped(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """What `near_copies` returns, for a doc_id of any type that has an order."""
+    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    sets = saved(texts.mapInArrow(_sets(similarity), f"doc_id {id_type}, n long, set_id long, prefix array<long>"), "sets")
     required, edges = _candidates(sets, similarity)
     clusters = components(edges)
 
@@ -393,5 +396,14 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
 
 def one_of_each(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """docs with one document of each group of near copies: the one with the smallest doc_id."""
-    return rows_with_ids(docs, near_copies(docs, similarity).select(F.col("component_id").alias("doc_id")))
+    """docs with one document of each group of near copies: the one with the smallest doc_id.
+
+    A row without doc_id stays for its group only if no other row has one. Rows
+    without words have no near copies, so all of them stay.
+    """
+    text = F.col("text").cast("string")
+    key = row_key(F.sha2(text, 256))
+    has_words = F.coalesce(text.rlike(r"[^ \t-\r]"), F.lit(False))
+    worded = docs.where(has_words)
+    groups = _grouped(worded.select(key.alias("doc_id"), text.alias("text")), similarity)
+    return rows_with_keys(worded, key, groups.select(F.col("component_id").alias("key"))).unionByName(docs.where(~has_words))

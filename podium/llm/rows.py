@@ -1,4 +1,4 @@
-"""Choosing rows of a document table by id."""
+"""Choosing rows of a document table."""
 
 from __future__ import annotations
 
@@ -6,20 +6,28 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rows_with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of docs whose doc_id is in `ids`, one for each id, NULL included.
+def row_key(digest: Column) -> Column:
+    """A name for a row that tells texts apart even where doc_id is NULL or repeated.
 
-    Join and window use the same distribution by doc_id, so each text moves
-    across the cluster once at most.
+    It is made of doc_id and a digest of the text. Keys are never NULL and have the order of doc_id, NULL last.
     """
-    chosen = ids.select("doc_id").distinct()
-    rows = docs.select(F.struct("*").alias("row"))  # so that no name in docs can clash
-    found = rows.join(chosen, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left_semi").select("row", "row.doc_id")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    place = F.lpad(F.hex(F.col("doc_id").cast("long").bitwiseXOR(F.lit(-1 << 63))), 16, "0")  # negative numbers first
+    return F.concat_ws(" ", F.coalesce(place, F.lit("none")), digest)
+
+
+def rows_with_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows of docs whose `key` is in the column key of `keys`, one for each key.
+
+    Join and window use the same distribution by key, so each text moves across
+    the cluster once at most.
+    """
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))  # so that no name in docs can clash
+    found = rows.join(keys.select("key").distinct(), "key", "left_semi")
+    first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     return found.withColumn("place", first).where("place = 1").select("row.*")
 
 

@@ -99,6 +99,17 @@ def test_near_copies(docs, rows, none, similarity):
     assert one.columns == docs.columns and {row.doc_id for row in one.collect()} == {smallest for _, _, smallest, _ in expected}
 
 
+def test_rows_without_an_id_of_their_own_stay(spark):
+    # Made-up rows: different texts under NULL and repeated ids, and copies of two of them under other ids.
+    first, second, third, fourth = (" ".join(WORDS[k:k + 50]) for k in (0, 100, 200, 300))
+    rows = [(None, first), (None, second), (7, third), (7, fourth), (9, fourth.upper()), (-3, third), (None, " "), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(str, map(tuple, exact_copies.without_copies(docs).collect()))) == sorted(
+        map(str, [rows[0], rows[1], rows[2], rows[4], rows[6], rows[7]]))
+    assert sorted(map(str, map(tuple, near_copies.one_of_each(docs).collect()))) == sorted(
+        map(str, [rows[0], rows[1], rows[3], rows[5], rows[6], rows[7]]))
+
+
 def test_large_clusters_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK_ROWS", 3)
     # Made-up texts that all begin alike: one cluster with sets of many sizes, and links between neighbours.
