@@ -69,7 +69,7 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def _search(k: int):
-    schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+    schema = pa.schema([("query_row", pa.int64()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         floors: dict[tuple[int, int], float] = {}  # the k-th best score of each query so far
@@ -96,7 +96,7 @@ def _search(k: int):
                     best = _best(ids[alive], scores, k)
                     if len(best) == k:
                         floors[block, q] = max(floor, scores[best[-1]])
-                    found.append((np.full(len(best), query_id), ids[alive[best]], scores[best].astype(np.int64)))
+                    found.append((np.full(len(best), block + q), np.full(len(best), query_id), ids[alive[best]], scores[best].astype(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(column), pa.int64()) for column in zip(*found)], schema=schema)
 
@@ -112,15 +112,20 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
     Vectors that are NULL or hold NULL or non-finite components, and rows without
     vec_id, take no part. Shorter vectors count as if zeros followed.
 
+    Rows that repeat both vec_id and embedding count once, as query and as
+    candidate. Different vectors under one vec_id are candidates of their own, and
+    each of them that is a query has its own ranks from 1.
+
     Returns query_id, rank (from 1), vec_id and score; equal scores are ranked by
     vec_id. A query has fewer rows if there are fewer candidates.
     """
     spark = vectors.sparkSession
     rows = vectors.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
     columns = [F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")]
-    queries = saved(rows.where(is_query).select(*columns).mapInArrow(_pack(QUERY_ROWS, scale), _BLOCK)
-                    .withColumn("query_block", F.monotonically_increasing_id()), "query-blocks")
-    blocks = rows.select(*columns).mapInArrow(_pack(BLOCK_ROWS, scale), _BLOCK)
+    # A block of queries has the number of its first one, so that each query has a number.
+    queries = saved(rows.where(is_query).select(*columns).distinct().mapInArrow(_pack(QUERY_ROWS, scale), _BLOCK)
+                    .withColumn("query_block", F.monotonically_increasing_id() * QUERY_ROWS), "query-blocks")
+    blocks = rows.select(*columns).distinct().mapInArrow(_pack(BLOCK_ROWS, scale), _BLOCK)
 
     # Every block of candidates meets every block of queries. Both carry a slot, so that this is
     # a join on keys that spreads over all tasks, however few blocks of queries there are.
@@ -130,8 +135,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
     pairs = blocks.join(queries.select("slot", "query_block", F.col("n").alias("query_n"), F.col("ids").alias("query_ids"),
                                        F.col("parts").alias("query_parts")), "slot")
     found = pairs.select("query_block", "n", "ids", "parts", "query_n", "query_ids", "query_parts").mapInArrow(
-        _search(k), "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        _search(k), "query_row long, query_id long, vec_id long, score long")
+    order = Window.partitionBy("query_row").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -177,6 +177,15 @@ def test_nearest_equals_brute_force(spark):
         assert rows == [(k + 1, ids[i], scores[i]) for k, i in enumerate(best)]
 
 
+def test_repeated_vectors_take_one_rank(spark):
+    # Made-up vectors: every row twice, and one more vector under the id of a query.
+    made = [(i, [float(i), 1.0]) for i in range(8)] * 2 + [(0, [-1.0, 0.0])]
+    table = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    found = nearest.nearest(table, F.col("vec_id") == 0, k=3, scale=1).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == sorted(
+        [(1, 1, 1), (2, 2, 1), (3, 3, 1), (1, 1, -1), (2, 2, -2), (3, 3, -3)])
+
+
 def test_main_text():
     # A made-up page with what surrounds an article.
     page = """<html><head><title>T</title><script>var a="<p>x</p>"</script></head><body><nav><a href=/>Home</a></nav>
