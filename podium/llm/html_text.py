@@ -32,6 +32,13 @@ _NEVER = set("select button svg math object canvas audio video map datalist opti
 _BOILERPLATE = set("nav footer aside form header menu dialog fieldset".split())
 _ARTICLE = {"article", "main"}
 
+# Suspect containers that often wrap a whole page; others may hold articles that aren't the page's own, such as comments.
+_WRAPPERS = set("header form fieldset".split())
+_LISTING_NAME = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|widget\w*|related|recommend\w*|comments?|commentlist|disqus|"
+                           r"replies|reply|respond|discussion)(?:$|[\s_-])", re.I)
+# What a form holds only if it wraps a page.
+_LANDMARKS = set("article main nav header footer h1".split())
+
 _BAD_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|footer|header|masthead|"
     r"side-?bar|widget\w*|related|recommend\w*|comments?|commentlist|disqus|replies|reply|respond|discussion|cookies?|consent|gdpr|"
@@ -41,7 +48,7 @@ _GOOD_NAME = re.compile(r"(?:^|[\s_-])(?:article\w*|post|entry|story\w*|content|
 _BAD_ROLE = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "menu", "menubar", "dialog", "alert", "toolbar"}
 
 #: Costs of the classifier, in units of one: what speaks for (plus) or against (minus) a block being content.
-IN_ARTICLE, IN_BOILERPLATE, GOOD_NAME = 6.0, -40.0, 1.5
+IN_ARTICLE, IN_BOILERPLATE, GOOD_NAME, IN_WRAPPER = 6.0, -40.0, 1.5, -2.0
 START, PER_WORD, MOST_WORDS, LINKED = -1.5, 0.12, 4.0, -6.0
 
 #: Costs of differing labels: between neighbours, and more if they have the same parent.
@@ -51,11 +58,27 @@ NEIGHBOURS, SIBLINGS = 0.3, 0.7
 @dataclass
 class _Element:
     tag: str
-    number: int
+    outer: _Element | None = None
     article: bool = False
-    boilerplate: bool = False
     good: bool = False
     never: bool = False
+    opens: bool = False  # whether it is an article itself
+    suspect: bool = False  # whether it looks like a container of boilerplate itself
+    listing: bool = False  # whether it may hold articles that aren't the page's own
+    boilerplate: bool = False
+    wrapped: bool = False  # whether an article inside a suspect container lifted the suspicion
+    listed: int = 0  # how many of the containers that were lifted may hold other articles
+    around: int = 0  # how many such containers are around it since the last article
+
+    def settle(self) -> None:
+        """Take over what the element around it passes on, once that is settled."""
+        outer = self.outer
+        self.boilerplate, self.wrapped, self.listed, self.around = outer.boilerplate, outer.wrapped, outer.listed, outer.around
+        if self.opens and not self.suspect:
+            self.wrapped, self.listed = outer.wrapped or outer.boilerplate, outer.listed + outer.around
+            self.boilerplate, self.around = False, 0
+        elif self.suspect:
+            self.boilerplate, self.around = True, outer.around + self.listing
 
 
 @dataclass
@@ -74,10 +97,10 @@ class Block:
         words = self.text.count(" ") + 1
         share = min(1.0, self.linked / len(self.text))
         return (START + min(MOST_WORDS, PER_WORD * words) + LINKED * share + IN_ARTICLE * self.parent.article
-                + GOOD_NAME * self.parent.good)
+                + GOOD_NAME * self.parent.good + IN_WRAPPER * self.parent.wrapped)
 
 
-def _opened(tag: str, attributes: str, outer: _Element, number: int) -> _Element:
+def _opened(tag: str, attributes: str, outer: _Element) -> _Element:
     """A new element with what it takes over from the one around it."""
     names, role, hidden = "", "", False
     if attributes and not attributes.isspace():
@@ -93,17 +116,18 @@ def _opened(tag: str, attributes: str, outer: _Element, number: int) -> _Element
     good = bool(names and _GOOD_NAME.search(names))
     bad = (tag in _BOILERPLATE and not (tag == "header" and outer.article) or role in _BAD_ROLE or hidden
            or bool(names and not article and tag not in ("body", "html") and _BAD_NAME.search(names)))
-    return _Element(tag, number, outer.article or article, outer.boilerplate or bad, outer.good or good,
-                    outer.never or tag in _NEVER)
+    listing = bad and (tag in _BOILERPLATE - _WRAPPERS or role in _BAD_ROLE - {"form"} or hidden or bool(_LISTING_NAME.search(names)))
+    return _Element(tag, outer, outer.article or article, outer.good or good, outer.never or tag in _NEVER, article, bad, listing)
 
 
 def page_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with character references decoded and white space joined."""
-    stack = [_Element("", 0)]
+    stack = [_Element("")]
+    elements = []
     block = Block(stack[0])
     blocks = []
     inside: Counter[str] = Counter()  # how many elements of each tag are open
-    number = place = 0
+    place = 0
 
     def close() -> None:
         nonlocal block
@@ -118,13 +142,24 @@ def page_blocks(page: str) -> list[Block]:
         inside[tag] -= 1
         return tag
 
+    def leave_head() -> None:
+        """The end tag of head may be left out: anything that can't be in it ends it."""
+        nonlocal block
+        while pop() != "head":
+            pass
+        block = Block(next(e for e in reversed(stack) if e.tag not in _INLINE))
+
     while place < len(page):
         match = _PIECE.match(page, place)
         place = match.end()
         tag = match[2]
         if tag is None:
             text = match[0]
-            if text[:2] in ("<!", "<?") or stack[-1].never:
+            if text[:2] in ("<!", "<?"):
+                continue
+            if inside["head"] and not text.isspace():
+                leave_head()
+            if stack[-1].never:
                 continue
             text = html.unescape(text) if "&" in text else text
             block.pieces.append(text)
@@ -145,6 +180,8 @@ def page_blocks(page: str) -> list[Block]:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.I).search(page, place)
             place = end.start() if end else len(page)
             continue
+        if inside["head"] and tag not in ("base", "link", "meta"):
+            leave_head()
         if tag in _VOID:
             if tag == "hr":
                 close()
@@ -159,12 +196,22 @@ def page_blocks(page: str) -> list[Block]:
                     pass
             if tag in ("li", "tr", "td", "th", "dt", "dd") and stack[-1].tag == tag:
                 pop()
-        number += 1
-        stack.append(_opened(tag, match[3], stack[-1], number))
+        if tag in _LANDMARKS and inside["form"]:
+            for element in stack:
+                if element.tag == "form":
+                    element.suspect = False
+        stack.append(_opened(tag, match[3], stack[-1]))
+        elements.append(stack[-1])
         inside[tag] += 1
         if tag not in _INLINE:
             block = Block(stack[-1])
     close()
+    for element in elements:
+        element.settle()
+    # Articles among comments or in side bars count only if nothing outside looks like content.
+    fewest = min((b.parent.listed for b in blocks if not b.parent.boilerplate and b.lean() > 0), default=0)
+    for element in elements:
+        element.boilerplate |= element.listed > fewest
     return blocks
 
 

@@ -194,3 +194,17 @@ def test_main_text():
     <form><p>Name</form><footer>About</footer></body></html>"""
     assert html_text.main_text(page) == "Title & more\n\nSome bold text here.\n\nNext."
     assert html_text.main_text("") == "" and html_text.main_text("<p") == ""
+
+
+LONG = "This made-up sentence has enough words in it to look like a part of some article that people read."
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div class='layout has-sidebar'><article><h1>Title</h1><p>{0}</article><aside><p>{0}</aside></div>",
+    "<form><nav><a href=/>Home</a></nav><main><h1>Title</h1><p>{0}</main><div id=comments><article><p>{0}</article></div></form>",
+    "<form><header>Name</header><div class=post><h1>Title</h1><p>{0}</div><div id=comments><article>{0}</article></div></form>",
+    "<html><head><meta charset=utf-8><title>T</title><body><article><h1>Title</h1><p>{0}</article>",
+    "<main><div class=has-sidebar><article><h1>Title</h1><p>{0}</article><div class=related><article>{0}</article></div></div></main>",
+])
+def test_wrappers_do_not_hide_the_article(page):
+    assert html_text.main_text(page.format(LONG)) == f"Title\n\n{LONG}"
