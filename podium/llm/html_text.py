@@ -2,7 +2,8 @@
 
 A page becomes a row of text blocks. A small classifier gives each block a cost
 for either label, from its containers, links and length. Neighbouring blocks,
-and blocks with the same parent, pay for differing labels. The labelling with
+and blocks with the same parent, pay for differing labels; a heading pays most
+for parting from what it heads. The labelling with
 the lowest total cost is a minimum cut, found by maximum flow: what stays
 connected to the source is the article.
 """
@@ -31,6 +32,7 @@ _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins
 _NEVER = set("select button svg math object canvas audio video map datalist option head".split())
 _BOILERPLATE = set("nav footer aside form header menu dialog fieldset".split())
 _ARTICLE = {"article", "main"}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 
 # Suspect containers that often wrap a whole page; others may hold articles that aren't the page's own, such as comments.
 _WRAPPERS = set("header form fieldset".split())
@@ -54,6 +56,9 @@ START, PER_WORD, MOST_WORDS, LINKED = -1.5, 0.12, 4.0, -6.0
 #: Costs of differing labels: between neighbours, and more if they have the same parent.
 NEIGHBOURS, SIBLINGS = 0.3, 0.7
 
+#: Cost of parting a heading from the block that it heads.
+HEADED = 4.0
+
 
 @dataclass
 class _Element:
@@ -90,13 +95,18 @@ class Block:
     linked: int = 0
     text: str = ""
 
+    @property
+    def follows(self) -> bool:
+        """Whether this is a heading that goes with what it heads; within an article, headings speak for themselves."""
+        return self.parent.tag in _HEADINGS and not self.parent.article and not self.parent.boilerplate
+
     def lean(self) -> float:
         """How strongly the block by itself looks like content (above 0) or boilerplate."""
         if self.parent.boilerplate:
             return IN_BOILERPLATE
         words = self.text.count(" ") + 1
         share = min(1.0, self.linked / len(self.text))
-        return (START + min(MOST_WORDS, PER_WORD * words) + LINKED * share + IN_ARTICLE * self.parent.article
+        return (START * (not self.follows) + min(MOST_WORDS, PER_WORD * words) + LINKED * share + IN_ARTICLE * self.parent.article
                 + GOOD_NAME * self.parent.good + IN_WRAPPER * self.parent.wrapped)
 
 
@@ -264,6 +274,25 @@ def _groups(blocks: list[Block]) -> Iterator[list[int]]:
         yield group
 
 
+def _inside(element: _Element | None, container: _Element) -> bool:
+    while element is not None and element is not container:
+        element = element.outer
+    return element is container
+
+
+def _headed(blocks: list[Block], i: int) -> int | None:
+    """The block that heading i belongs to.
+
+    This is the next one outside boilerplate, unless the heading's own container holds nothing but boilerplate after it.
+    """
+    for j in range(i + 1, len(blocks)):
+        if not blocks[j].parent.boilerplate:
+            if j > i + 1 and _inside(blocks[i + 1].parent, blocks[i].parent.outer) and not _inside(blocks[j].parent, blocks[i].parent.outer):
+                return i + 1
+            return j
+    return i + 1 if i + 1 < len(blocks) else None
+
+
 def main_text(page: str) -> str:
     """The article of a page: its blocks in page order, joined by an empty line."""
     blocks = page_blocks(page)
@@ -279,6 +308,10 @@ def main_text(page: str) -> str:
         if kind in latest:
             edges.append((latest[kind], node, SIBLINGS))
         latest[kind] = node
+    node_of = {i: node for node, group in enumerate(groups) for i in group}
+    for i, block in enumerate(blocks):
+        if block.follows and (headed := _headed(blocks, i)) is not None:
+            edges.append((node_of[i], node_of[headed], HEADED))
     return "\n\n".join(blocks[i].text for group, stays in zip(groups, minimum_cut(leans, edges)) if stays for i in group)
 
 

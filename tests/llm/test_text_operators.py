@@ -208,3 +208,10 @@ LONG = "This made-up sentence has enough words in it to look like a part of some
 ])
 def test_wrappers_do_not_hide_the_article(page):
     assert html_text.main_text(page.format(LONG)) == f"Title\n\n{LONG}"
+
+
+def test_headings_go_with_what_they_head():
+    page = f"""<body><div><h1>Title</h1><div class=share>Share</div><p>{LONG} {LONG}</p><h2>Part two</h2><p>{LONG} {LONG}</p></div>
+    <div><h3>More</h3><ul><li><a href=/a>Another page</a><li><a href=/b>One more page</a></ul></div>
+    <div><h3>News by mail</h3><form>Address</form></div></body>"""
+    assert html_text.main_text(page) == f"Title\n\n{LONG} {LONG}\n\nPart two\n\n{LONG} {LONG}"
