@@ -2,7 +2,7 @@
 
 A page becomes a row of text blocks. A small classifier gives each block a cost
 for either label, from its containers, links and length. Neighbouring blocks,
-and blocks with the same parent, pay for differing labels; a heading pays most
+and blocks in the same container, pay for differing labels; a heading pays most
 for parting from what it heads. The labelling with
 the lowest total cost is a minimum cut, found by maximum flow: what stays
 connected to the source is the article.
@@ -53,7 +53,7 @@ _BAD_ROLE = {"navigation", "banner", "contentinfo", "complementary", "search", "
 IN_ARTICLE, IN_BOILERPLATE, GOOD_NAME, IN_WRAPPER = 6.0, -40.0, 1.5, -2.0
 START, PER_WORD, MOST_WORDS, LINKED = -1.5, 0.12, 4.0, -6.0
 
-#: Costs of differing labels: between neighbours, and more if they have the same parent.
+#: Costs of differing labels: between neighbours, and more if they lie in the same container.
 NEIGHBOURS, SIBLINGS = 0.3, 0.7
 
 #: Cost of parting a heading from the block that it heads.
@@ -274,6 +274,13 @@ def _groups(blocks: list[Block]) -> Iterator[list[int]]:
         yield group
 
 
+def _nearest(element: _Element | None, levels: int = 3) -> Iterator[_Element]:
+    """An element and those around it, a few levels up: a paragraph may have a wrapper of its own."""
+    while element is not None and levels:
+        yield element
+        element, levels = element.outer, levels - 1
+
+
 def _inside(element: _Element | None, container: _Element) -> bool:
     while element is not None and element is not container:
         element = element.outer
@@ -299,15 +306,15 @@ def main_text(page: str) -> str:
     groups = list(_groups(blocks))
     leans = [sum(blocks[i].lean() for i in group) for group in groups]
     edges = []
-    latest: dict[str, int] = {}
+    latest: dict[int, int] = {}  # the last node in each container, outside boilerplate
     for node, group in enumerate(groups):
         parent = blocks[group[0]].parent
         if node:
             edges.append((node - 1, node, NEIGHBOURS))
-        kind = f"{parent.tag} {parent.article} {parent.boilerplate}"
-        if kind in latest:
-            edges.append((latest[kind], node, SIBLINGS))
-        latest[kind] = node
+        if not parent.boilerplate:
+            near = [id(element) for element in _nearest(parent)]
+            edges += [(other, node, SIBLINGS) for other in {latest[key] for key in near if key in latest}]
+            latest.update(dict.fromkeys(near, node))
     node_of = {i: node for node, group in enumerate(groups) for i in group}
     for i, block in enumerate(blocks):
         if block.follows and (headed := _headed(blocks, i)) is not None:

@@ -215,3 +215,10 @@ def test_headings_go_with_what_they_head():
     <div><h3>More</h3><ul><li><a href=/a>Another page</a><li><a href=/b>One more page</a></ul></div>
     <div><h3>News by mail</h3><form>Address</form></div></body>"""
     assert html_text.main_text(page) == f"Title\n\n{LONG} {LONG}\n\nPart two\n\n{LONG} {LONG}"
+
+
+def test_short_blocks_go_with_their_container():
+    # The same short text stays between paragraphs of one container, and goes where it has a container of its own.
+    inside = f"<div><p>{LONG} {LONG}</p><p>In short</p><p>{LONG} {LONG}</p></div>"
+    outside = f"<div><div><p>{LONG} {LONG}</p></div><section><div><p>In short</p></div></section><div><p>{LONG} {LONG}</p></div></div>"
+    assert "In short" in html_text.main_text(inside) and "In short" not in html_text.main_text(outside)
