@@ -11,7 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podium.llm.divergence import source_divergence
 from podium.llm.exact_copies import exact_copies
+from podium.llm.fill_middle import cut_digests
 from podium.llm.html_text import page_texts
 from podium.llm.mixing import mixed_words
 from podium.llm.near_copies import Similarity, near_copies
@@ -19,11 +21,21 @@ from podium.llm.nearest import nearest_to_every_hundredth
 from podium.llm.pieces import encoding_digests
 from podium.llm.quality import quality_scores
 from podium.llm.toxicity import toxicity_scores
+from podium.llm.url_filter import rule_table, url_verdicts
 from podium.llm.warc import archive_round_trip
 
 #: The vocabulary's file in the folder that TOKENIZER_DIR names.
 VOCABULARY = "piece_bpe_32k.model"
 
+#: Which pages to take: verdict, host and beginning of the path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -76,3 +88,18 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar vectors for every hundredth one."""
     return nearest_to_every_hundredth(table(spark, data_dir, "embeddings"))
+
+
+def middles_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training."""
+    return cut_digests(table(spark, data_dir, "documents"))
+
+
+def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to take by their URL, by URL_RULES and by links between hosts."""
+    return url_verdicts(table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def divergent_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their choice of words."""
+    return source_divergence(table(spark, data_dir, "documents"))
