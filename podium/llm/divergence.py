@@ -9,17 +9,24 @@ the terms. No task holds more than one cell, however many sources or terms there
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.scratch import saved
 
-#: A run of letters: anything but the ASCII characters that aren't letters.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Terms are runs of letters: of anything but the ASCII characters that aren't letters. This maps every byte of
+#: UTF-8 text to what it is in a term, or to a space between terms. Only A-Z become lower case.
+LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)).lower()
+
+#: Different terms that a task counts before it passes them on.
+TERMS_IN_MEMORY = 200_000
 
 #: Shares are whole numbers, in parts of this.
 PARTS = 1_000_000_000
@@ -40,14 +47,30 @@ class Audit:
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """lang, source, term, count and docs (documents with the term)."""
-    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    found = docs.select("lang", "source", F.regexp_extract_all(lower, F.lit(TERM), F.lit(0)).alias("terms"))
-
-    def counted(terms: Column | str, docs: int) -> Column:
-        return F.transform(terms, lambda term: F.struct(term.alias("term"), F.lit(1 - docs).alias("count"), F.lit(docs).alias("docs")))
 
-    both = found.select("lang", "source", F.inline(F.concat(counted("terms", 0), counted(F.array_distinct("terms"), 1))))
-    return both.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+    def rows(found: dict[tuple[str, str], tuple[Counter, Counter]]) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (counts, docs) in found.items():
+            terms = pa.array(counts.keys(), pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)), terms, pa.array(counts.values(), pa.int64()),
+                 pa.array([docs[term] for term in counts], pa.int64())], names=["lang", "source", "term", "count", "docs"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = defaultdict(lambda: (Counter(), Counter()))
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary())
+            for lang, source, text in zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist(), texts):
+                counts, docs = found[lang, source]
+                terms = text.as_py().translate(LETTERS).split()
+                counts.update(terms)
+                docs.update(set(terms))
+            if sum(len(counts) for counts, _ in found.values()) > TERMS_IN_MEMORY:
+                yield from rows(found)
+                found.clear()
+        yield from rows(found)
+
+    counts = docs.select("lang", "source", "text").mapInArrow(count, "lang string, source string, term string, count long, docs long")
+    return counts.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
 
 
 def kept_terms(counts: DataFrame, min_docs: int) -> DataFrame:
