@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 
 from podium.operators.merge import AmbiguousMergeError, with_values
 from podium.operators.stamps import build_time
-from podium.plans import analytics, bronze, reports
+from podium.plans import analytics, athletes, bronze, reports, workouts
 from podium.plans import quality_checks as qc
+from podium.plans.builds import timed_build
+from podium.plans.dashboard import refresh_dashboard
 from podium.plans.loads import merge_batch_into_bronze, touched_years
 from podium.plans.models import Models
+from podium.plans.repair import repair_bronze
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA, SLICE
-from podium.sources.store import TableStore, scoped_name, warehouse_root
+from podium.sources.store import TableStore, full_path, scoped_name, warehouse_root
 
 
 def job_store(spark: SparkSession, data_dir: str, job: str) -> TableStore:
     """The table folder of `job` run over `data_dir`."""
-    key = scoped_name(os.path.abspath(data_dir))
+    key = scoped_name(full_path(data_dir))
     return TableStore(spark, os.path.join(warehouse_root(spark), "podium", key, job))
 
 
@@ -65,20 +68,24 @@ def bronze_incremental_upsert(spark: SparkSession, data_dir: str,
     """Global strict high-water mark, then MERGE of newer landed pages by page key.
 
     Only the years the batch touches are rewritten.  When a stored page key is
-    matched by several landed rows the merge is refused before anything is
-    written, and the job returns no rows."""
+    matched by several landed rows, AmbiguousMergeError is raised before anything
+    is written."""
     store = bronze_target(spark, data_dir, "bronze_incremental_upsert", target)
     current = store.read("bronze", BRONZE_SCHEMA)
-    try:
-        batch, merged = bronze.merge_incremental(current, tables.landing_pages(spark, data_dir),
-                                                 build_time(), src_sys)
-    except AmbiguousMergeError:
-        return spark.createDataFrame([], BRONZE_SCHEMA)
+    batch, merged = bronze.merge_incremental(current, tables.landing_pages(spark, data_dir), build_time(), src_sys)
     years = touched_years(current, batch)
     store.publish(with_values(merged, "year", years), "bronze", partition_by=["year"], replace=years)
     return store.read("bronze", BRONZE_SCHEMA)
 
 
+def unambiguous_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As bronze_incremental_upsert, with no rows as the answer where that merge is refused."""
+    try:
+        return bronze_incremental_upsert(spark, data_dir)
+    except AmbiguousMergeError:
+        return spark.createDataFrame([], BRONZE_SCHEMA)
+
+
 def bronze_upsert_latest_per_key(spark: SparkSession, data_dir: str,
                                  src_sys: str = bronze.DEFAULT_SOURCE_SYSTEM,
                                  target: str | None = None) -> DataFrame:
@@ -89,6 +96,25 @@ def bronze_upsert_latest_per_key(spark: SparkSession, data_dir: str,
     return store.read("bronze", BRONZE_SCHEMA)
 
 
+def bronze_validated_load(spark: SparkSession, data_dir: str,
+                          src_sys: str = bronze.DEFAULT_SOURCE_SYSTEM,
+                          target: str | None = None) -> DataFrame:
+    """As bronze_upsert_latest_per_key, from landed rows without problems only.
+
+    Refused rows go to the table `landing_quarantine` with their problems. Where the
+    newest copy of a page is refused, the newest accepted one takes its place."""
+    store = bronze_target(spark, data_dir, "bronze_validated_load", target)
+    landing = tables.landing_pages(spark, data_dir)
+    store.add(reports.with_problems(landing).where(F.size("problems") > 0), "landing_quarantine")
+    merge_batch_into_bronze(store, reports.clean_landing(landing), build_time(), src_sys)
+    return store.read("bronze", BRONZE_SCHEMA)
+
+
+def bronze_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One stored row per page with the right key; surplus copies move to `bronze_surplus`."""
+    return repair_bronze(bronze_target(spark, data_dir, "bronze_repair", target))
+
+
 # ---- silver ---------------------------------------------------------------------
 
 def silver_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,6 +225,20 @@ def full_model_build(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("failed_tests", F.lit(0)).cast("bigint").alias("failed_tests")))
 
 
+def model_build_timings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge landed pages, build every model, and return rows and seconds of each;
+    the store's table `build_history` keeps the figures of all builds."""
+    return timed_build(bronze_target(spark, data_dir, "model_build_timings", target), tables.landing_pages(spark, data_dir))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the gold tables over the stored pages, then the datasets of the dashboard's
+    charts, computed from these tables alone."""
+    store = bronze_target(spark, data_dir, "dashboard_refresh")
+    Models(spark, store.read("bronze", BRONZE_SCHEMA)).publish_all(store, silver_tables=False)
+    return refresh_dashboard(store, tables.code_labels(spark, data_dir))
+
+
 def winners_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed pages alone: first-load bronze, publish the fact, leaderboard,
     athlete and competition dimensions, and report each slice's winners."""
@@ -293,16 +333,16 @@ def slice_field_size(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaderboard_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank changes caused by merging the landed pages (latest copy per page).
 
-    Only slices with a replaced page can change, so both builds of the entries
-    read just those slices."""
+    Only slices that gain or lose a page can change, so both builds of the entries
+    read just those. A stored page may be replaced by one of another slice, where
+    its key doesn't fit its parts."""
     stored = tables.bronze_pages(spark, data_dir)
     winners, merged = bronze.merge_latest_per_key(stored, tables.landing_pages(spark, data_dir),
                                                   build_time())
-    slices = winners.select(*SLICE)
-    for c in SLICE:
-        slices = slices.where(F.col(c).isNotNull())
-    old = Models(spark, stored.join(slices.distinct(), SLICE, "left_semi")).silver_entries
-    new = Models(spark, merged.join(slices.distinct(), SLICE, "left_semi")).silver_entries
+    replaced = stored.join(winners.select("raw_page_sk"), "raw_page_sk", "left_semi")
+    slices = winners.select(*SLICE).unionByName(replaced.select(*SLICE)).dropna().distinct()
+    old = Models(spark, stored.join(slices, SLICE, "left_semi")).silver_entries
+    new = Models(spark, merged.join(slices, SLICE, "left_semi")).silver_entries
     return analytics.leaderboard_movement(old, new)
 
 
@@ -339,6 +379,27 @@ def workout_completion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.workout_completion_rates(m.silver_entries, m.silver_scores)
 
 
+def athlete_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each athlete's name, affiliate, region and country were, and from when to when."""
+    return athletes.profile_history(tables.bronze_pages(spark, data_dir), tables.landing_pages(spark, data_dir))
+
+
+def athlete_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return athletes.retention(stored_models(spark, data_dir).silver_entries)
+
+
+def athlete_percentile_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return athletes.percentile_trend(analytics.athlete_history(stored_models(spark, data_dir).silver_entries))
+
+
+def workout_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workouts.score_distribution(stored_models(spark, data_dir).silver_scores)
+
+
+def workout_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workouts.influence(stored_models(spark, data_dir).fact_workout_scores)
+
+
 # ---- quality ------------------------------------------------------------------------
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,21 +176,21 @@ class Models:
             out[name] = df
         return out
 
-    def publish_all(self, store: TableStore, share_entries: bool = True,
-                    parallelism: int = 4) -> dict[str, DataFrame]:
-        """Write all silver and gold models.
+    def share_entries(self, store: TableStore) -> None:
+        """Write the flattened entries once and have every entry-based model read
+        them, so that each payload is parsed once per build."""
+        self.bind("entries", store.publish(self.entries, "_entries"))
+
+    def publish_all(self, store: TableStore, parallelism: int = 4, silver_tables: bool = True) -> dict[str, DataFrame]:
+        """Write all silver and gold models, or with `silver_tables=False` the gold ones alone.
 
-        With `share_entries`, the flattened entries are written once and every
-        entry-based model reads them, so each payload is parsed once per build.
         Models are written in dependency waves (silver; dimensions and fact;
         leaderboard); the models of one wave are independent, and up to
         `parallelism` of their write jobs are submitted at once from driver
         threads, so small models do not wait on each other."""
-        if share_entries:
-            self.bind("entries", store.publish(self.entries, "_entries"))
-        waves = [list(SILVER_TABLES),
-                 [n for n in GOLD_TABLES if n != "agg_leaderboard"],
-                 ["agg_leaderboard"]]
+        self.share_entries(store)
+        waves = [list(SILVER_TABLES)] if silver_tables else []
+        waves += [[n for n in GOLD_TABLES if n != "agg_leaderboard"], ["agg_leaderboard"]]
         out: dict[str, DataFrame] = {}
         parts = {**SILVER_TABLES, **GOLD_TABLES}
         for wave in waves:

@@ -17,8 +17,8 @@ from podium.sources.schemas import PAGE_KEY, SLICE
 LANDING_PROBLEMS = ("missing_load_ts", "missing_key_part", "malformed_payload", "no_rows_array")
 
 
-def landing_problems(landing: DataFrame) -> DataFrame:
-    """One row per landed row and problem it has; clean rows produce nothing."""
+def with_problems(landing: DataFrame) -> DataFrame:
+    """Landed rows with `problems`, the list of rules each one breaks; empty for clean rows."""
     doc = parse_payload("payload")
     rows_arr = json_array(doc, "$.leaderboardRows")
     checks = [
@@ -27,10 +27,13 @@ def landing_problems(landing: DataFrame) -> DataFrame:
         ("malformed_payload", doc.isNull()),
         ("no_rows_array", doc.isNotNull() & rows_arr.isNull()),
     ]
-    problems = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
-                        lambda p: p.isNotNull())
-    cols = ["run_id", *PAGE_KEY, "load_ts"]
-    return landing.select(*cols, F.explode(problems).alias("problem"))
+    return landing.withColumn("problems", F.filter(
+        F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda p: p.isNotNull()))
+
+
+def landing_problems(landing: DataFrame) -> DataFrame:
+    """One row per landed row and problem it has; clean rows produce nothing."""
+    return with_problems(landing).select("run_id", *PAGE_KEY, "load_ts", F.explode("problems").alias("problem"))
 
 
 def clean_landing(landing: DataFrame) -> DataFrame:
@@ -58,12 +61,18 @@ def late_pages(bronze: DataFrame, landing: DataFrame) -> DataFrame:
                       accepted.alias("accepted_per_key"))
 
 
+def _ordered_parts() -> F.Column:
+    """Year, division, scaled, region and page as one value, for taking the least in a group, NULL last.
+
+    The parts are equal across rows of one key when the key was computed from them;
+    should a stored key disagree with its parts, reports show the least ones."""
+    return F.struct(*[x for c in PAGE_KEY for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+
+
 def grain_check(bronze: DataFrame) -> DataFrame:
     """Stored page keys occurring more than once, and whether the copies agree."""
     content = F.struct("run_id", *PAGE_KEY, "payload", "src_crt_ts", "src_upd_ts", "src_sys")
-    # The parts are equal across a group when the key was computed from them;
-    # should a stored key disagree with its parts, the least parts are shown, NULL last.
-    parts = F.struct(*[x for c in PAGE_KEY for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    parts = _ordered_parts()
     # Payloads are compared by digest, so that no payload text is shuffled.
     return (bronze.withColumn("payload", F.sha2("payload", 256)).groupBy("raw_page_sk")
             .agg(F.min(parts).alias("parts"),
@@ -150,13 +159,14 @@ def stale_trailing_pages(bronze: DataFrame) -> DataFrame:
     arr = json_array(parse_payload("payload"), "$.leaderboardRows")
     flagged = rows.select("raw_page_sk", *PAGE_KEY, "src_upd_ts",
                           F.coalesce(array_length(arr) > 0, F.lit(False)).alias("has_entries"))
-    last = (flagged.where("has_entries").groupBy(*SLICE).agg(F.max("page").alias("last_page")))
-    joined = flagged.join(last, SLICE, "left").withColumn("last_page", F.coalesce("last_page", F.lit(0)))
-    return (joined.where(F.col("page") > F.col("last_page"))
-            .groupBy("raw_page_sk", *PAGE_KEY)
-            .agg(F.count(F.lit(1)).alias("copies"), F.max("src_upd_ts").alias("src_upd_ts"),
-                 F.max(F.col("has_entries").cast("int")).alias("any_entries"))
-            .where(F.col("any_entries") == 0).drop("any_entries"))
+    last = flagged.where("has_entries").groupBy(*SLICE).agg(F.max("page").alias("last_page"))
+    keys = (flagged.groupBy("raw_page_sk")
+            .agg(F.min(_ordered_parts()).alias("parts"), F.count(F.lit(1)).alias("copies"),
+                 F.max("src_upd_ts").alias("src_upd_ts"), F.max("has_entries").alias("has_entries"))
+            .where(~F.col("has_entries"))
+            .select("raw_page_sk", *[F.col(f"parts.{c}").alias(c) for c in PAGE_KEY], "copies", "src_upd_ts"))
+    return (keys.join(last, SLICE, "left").where(F.col("page") > F.coalesce("last_page", F.lit(0)))
+            .select("raw_page_sk", *PAGE_KEY, "copies", "src_upd_ts"))
 
 
 # Score fields read as numbers and as flags by the lenient conversions.

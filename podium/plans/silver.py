@@ -262,8 +262,8 @@ def silver_competition(bronze: DataFrame) -> DataFrame:
         F.col("scaled").alias("competition_scaled"),
         F.col("region").alias("competition_region"),
         *SRC)
-    order = [("src_upd_ts", "desc"), ("src_crt_ts", "desc"), ("competition_year", "asc"),
-             ("competition_division", "asc"), ("competition_scaled", "asc"), ("competition_region", "asc"),
+    order = [("src_upd_ts", "desc"), ("src_crt_ts", "desc"), ("competition_division", "asc"),
+             ("competition_scaled", "asc"), ("competition_region", "asc"), ("competition_year", "asc"),
              ("src_sys", "asc")]
     return latest_per_key(rows, ["competition_key"], order).select(
         "competition_key", *CONTEXT, *SRC)

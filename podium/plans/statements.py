@@ -170,8 +170,8 @@ sc AS (
          scaled AS competition_scaled, region AS competition_region, src_crt_ts, src_upd_ts, src_sys
   FROM bronze_pages WHERE year IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY {_ck()}
-    ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, year ASC NULLS LAST, division ASC NULLS LAST,
-             scaled ASC NULLS LAST, region ASC NULLS LAST, src_sys ASC NULLS LAST) = 1
+    ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, division ASC NULLS LAST,
+             scaled ASC NULLS LAST, region ASC NULLS LAST, year ASC NULLS LAST, src_sys ASC NULLS LAST) = 1
 ),
 dc AS (SELECT {_sk('competition_key')} AS competition_sk, * FROM sc)"""
 
@@ -541,11 +541,13 @@ b AS (SELECT *, coalesce(CASE WHEN json_type(json_extract(doc, '$.leaderboardRow
              AND region IS NOT NULL AND page IS NOT NULL),
 last AS (SELECT year, division, scaled, region, max(page) AS last_page FROM b WHERE has_entries
          GROUP BY ALL),
-j AS (SELECT b.*, coalesce(last.last_page, 0) AS last_page FROM b LEFT JOIN last USING (year, division, scaled, region))
-SELECT raw_page_sk, year, division, scaled, region, page, count(*) AS copies, max(src_upd_ts) AS src_upd_ts
-FROM j WHERE page > last_page
-GROUP BY raw_page_sk, year, division, scaled, region, page
-HAVING NOT bool_or(has_entries)
+k AS (SELECT *, count(*) OVER (PARTITION BY raw_page_sk) AS copies,
+             max(src_upd_ts) OVER (PARTITION BY raw_page_sk) AS latest,
+             bool_or(has_entries) OVER (PARTITION BY raw_page_sk) AS any_entries
+      FROM b QUALIFY row_number() OVER (PARTITION BY raw_page_sk ORDER BY year, division, scaled, region, page) = 1)
+SELECT raw_page_sk, year, division, scaled, region, page, copies, latest AS src_upd_ts
+FROM k LEFT JOIN last USING (year, division, scaled, region)
+WHERE NOT any_entries AND page > coalesce(last_page, 0)
 """
 
 LANDING_VALIDATION = """
@@ -804,6 +806,103 @@ LEFT JOIN newer n ON k.year IS NOT DISTINCT FROM n.year AND k.division IS NOT DI
   AND k.scaled IS NOT DISTINCT FROM n.scaled AND k.region IS NOT DISTINCT FROM n.region
 """
 
+ATHLETE_PROFILE_HISTORY = ("WITH landed AS (" + SHAPED_LANDING + """
+), all_pages AS (
+  SELECT raw_page_sk, run_id, year, division, scaled, region, page, payload, src_crt_ts, src_upd_ts, src_sys FROM bronze_pages
+  UNION ALL SELECT * FROM landed),
+t AS (WITH bronze_pages AS (SELECT * FROM all_pages), """ + TYPED_CTE.lstrip() + """ SELECT * FROM typed),
+seen AS (
+  SELECT athlete_key, src_upd_ts AS seen, competitor_name, affiliate_id, affiliate_name, region_id, country_code
+  FROM t WHERE athlete_key IS NOT NULL AND src_upd_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY athlete_key, src_upd_ts ORDER BY year DESC NULLS LAST, competitor_name NULLS LAST,
+    affiliate_id NULLS LAST, affiliate_name NULLS LAST, region_id NULLS LAST, country_code NULLS LAST) = 1),
+starts AS (
+  SELECT * FROM seen
+  WINDOW w AS (PARTITION BY athlete_key ORDER BY seen)
+  QUALIFY row_number() OVER w = 1
+    OR lag((competitor_name, affiliate_id, affiliate_name, region_id, country_code)) OVER w
+       IS DISTINCT FROM (competitor_name, affiliate_id, affiliate_name, region_id, country_code))
+SELECT athlete_key, seen AS valid_from, lead(seen) OVER w AS valid_to, lead(seen) OVER w IS NULL AS is_current,
+       competitor_name, affiliate_id, affiliate_name, region_id, country_code
+FROM starts WINDOW w AS (PARTITION BY athlete_key ORDER BY seen)
+""")
+
+ATHLETE_RETENTION = "WITH " + ENTRIES_CTE.lstrip() + """,
+takes_part AS (SELECT DISTINCT athlete_key, competition_year FROM se WHERE athlete_key IS NOT NULL AND competition_year IS NOT NULL),
+firsts AS (SELECT athlete_key, min(competition_year) AS first_year FROM takes_part GROUP BY athlete_key),
+cohorts AS (SELECT first_year, count(*) AS cohort_size FROM firsts GROUP BY first_year),
+years AS (SELECT DISTINCT competition_year FROM takes_part)
+SELECT c.first_year, y.competition_year, c.cohort_size, count(t.athlete_key) AS athletes,
+       count(t.athlete_key) / c.cohort_size AS retention
+FROM cohorts c JOIN years y ON y.competition_year >= c.first_year
+LEFT JOIN (SELECT * FROM takes_part JOIN firsts USING (athlete_key)) t
+  ON t.first_year = c.first_year AND t.competition_year = y.competition_year
+GROUP BY c.first_year, y.competition_year, c.cohort_size
+"""
+
+ATHLETE_PERCENTILE_TREND = "WITH " + _HISTORY.lstrip() + """,
+years AS (SELECT athlete_key, competition_year, count(*) AS entries, avg(percentile) AS percentile FROM hist
+          WHERE competition_key IS NOT NULL AND percentile IS NOT NULL GROUP BY athlete_key, competition_year)
+SELECT athlete_key, competition_year, entries, percentile, lag(competition_year) OVER w AS previous_year,
+       lag(percentile) OVER w AS previous_percentile, percentile - lag(percentile) OVER w AS percentile_change
+FROM years WINDOW w AS (PARTITION BY athlete_key ORDER BY competition_year)
+"""
+
+WORKOUT_SCORE_DISTRIBUTION = "WITH " + SCORES_CTE.lstrip() + r""",
+texts AS (SELECT competition_key, workout_number, lower(trim(workout_score_display, ' ')) AS t FROM ss),
+decoded AS (
+  SELECT competition_key, workout_number,
+    CASE WHEN regexp_full_match(t, '[0-9]{1,9}:[0-5][0-9](:[0-5][0-9])?') THEN 'seconds'
+         WHEN regexp_full_match(t, '[0-9]{1,9} *reps?') THEN 'reps' END AS unit,
+    CASE WHEN regexp_full_match(t, '[0-9]{1,9}:[0-5][0-9]:[0-5][0-9]')
+         THEN split_part(t, ':', 1)::BIGINT * 3600 + split_part(t, ':', 2)::BIGINT * 60 + split_part(t, ':', 3)::BIGINT
+         WHEN regexp_full_match(t, '[0-9]{1,9}:[0-5][0-9]') THEN split_part(t, ':', 1)::BIGINT * 60 + split_part(t, ':', 2)::BIGINT
+         WHEN regexp_full_match(t, '[0-9]{1,9} *reps?') THEN regexp_extract(t, '[0-9]+')::BIGINT END AS value
+  FROM texts),
+placed AS (SELECT *, row_number() OVER (PARTITION BY competition_key, workout_number, unit ORDER BY value) AS place,
+                  count(*) OVER (PARTITION BY competition_key, workout_number, unit) AS n FROM decoded)
+SELECT competition_key, workout_number, unit, count(*) AS scores, min(value) AS min_value,
+       max(value) FILTER (WHERE place = (n + 3) // 4) AS q1_value, max(value) FILTER (WHERE place = (n + 1) // 2) AS median_value,
+       max(value) FILTER (WHERE place = (3 * n + 3) // 4) AS q3_value, max(value) AS max_value
+FROM placed GROUP BY competition_key, workout_number, unit
+"""
+
+WORKOUT_INFLUENCE = "WITH " + SCORES_CTE.lstrip() + """
+SELECT competition_key, workout_number, count(*) AS athletes,
+       CASE WHEN min(workout_rank) < max(workout_rank) AND min(overall_rank) < max(overall_rank)
+            THEN corr(workout_rank, overall_rank) END AS rank_correlation
+FROM fact WHERE competition_key IS NOT NULL AND athlete_key IS NOT NULL AND workout_number IS NOT NULL
+  AND workout_rank IS NOT NULL AND overall_rank IS NOT NULL
+GROUP BY competition_key, workout_number
+"""
+
+BRONZE_REPAIR = f"""
+SELECT {_PAGE_SK} AS raw_page_sk, run_id, year, division, scaled, region, page, payload, src_crt_ts, src_upd_ts, src_sys
+FROM bronze_pages
+QUALIFY row_number() OVER (PARTITION BY year, division, scaled, region, page
+  ORDER BY src_upd_ts DESC NULLS LAST, src_crt_ts DESC NULLS LAST, run_id DESC NULLS LAST, payload DESC NULLS LAST,
+           src_sys DESC NULLS LAST) = 1
+"""
+
+BRONZE_VALIDATED_LOAD = ("WITH accepted AS (SELECT * FROM landing_pages WHERE load_ts IS NOT NULL AND year IS NOT NULL "
+                         "AND division IS NOT NULL AND scaled IS NOT NULL AND region IS NOT NULL AND page IS NOT NULL "
+                         "AND json_valid(payload) AND CASE WHEN json_valid(payload) THEN "
+                         "json_type(json_extract(CAST(payload AS JSON), '$.leaderboardRows')) END = 'ARRAY'),\n"
+                         + MERGED_CTE.lstrip().replace("FROM landing_pages", "FROM accepted") + "\nSELECT * FROM merged")
+
+DASHBOARD_REFRESH = "WITH " + LABEL_CTE.lstrip(",\n") + f""",
+c AS ({ATHLETE_CONSISTENCY}), s AS ({WORKOUT_RANK_SPREAD}), w AS ({DIVISION_WINNERS}), d AS ({DIVISION_COMPETITIVENESS}),
+charts AS (
+  SELECT 'athlete_consistency' AS dataset, NULL::BIGINT AS competition_year, NULL::BIGINT AS competition_division,
+         NULL::BIGINT AS competition_scaled, NULL::BIGINT AS competition_region, CAST(top_finishes AS VARCHAR) AS item,
+         CAST(athletes AS DOUBLE) AS value FROM c
+  UNION ALL SELECT 'workout_rank_spread', {CTX}, CAST(workout_number AS VARCHAR), rank_spread FROM s
+  UNION ALL SELECT 'division_winners', {CTX}, competitor_name, overall_score FROM w
+  UNION ALL SELECT 'division_competitiveness', {CTX}, NULL, avg_rank FROM d)
+SELECT dataset, {CTX}, label AS division_name, item, value
+FROM charts LEFT JOIN lab ON code_type = 'division' AND code = competition_division
+"""
+
 # Stamped query name -> SQL of all its columns but crt_ts and upd_ts.
 STAMPED_QUERY_SQL: dict[str, str] = {
     "silver_entries": SILVER_ENTRIES,
@@ -816,6 +915,8 @@ STAMPED_QUERY_SQL: dict[str, str] = {
     "bronze_first_load": BRONZE_FIRST_LOAD,
     "bronze_upsert_latest_per_key": BRONZE_UPSERT_LATEST_PER_KEY,
     "bronze_stream_ingest": BRONZE_UPSERT_LATEST_PER_KEY,
+    "bronze_repair": BRONZE_REPAIR,
+    "bronze_validated_load": BRONZE_VALIDATED_LOAD,
 }
 
 # Query name -> SQL.
@@ -869,4 +970,10 @@ QUERY_SQL: dict[str, str] = {
     "winners_from_landing": WINNERS_FROM_LANDING,
     "workout_completion_rates": WORKOUT_COMPLETION_RATES,
     "slice_load_freshness": SLICE_LOAD_FRESHNESS,
+    "athlete_profile_history": ATHLETE_PROFILE_HISTORY,
+    "athlete_retention": ATHLETE_RETENTION,
+    "athlete_percentile_trend": ATHLETE_PERCENTILE_TREND,
+    "workout_score_distribution": WORKOUT_SCORE_DISTRIBUTION,
+    "workout_influence": WORKOUT_INFLUENCE,
+    "dashboard_refresh": DASHBOARD_REFRESH,
 }

@@ -43,6 +43,11 @@ def _strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def full_path(path: str) -> str:
+    """`path` in a form that doesn't depend on the working folder; addresses such as hdfs://... stay as they are."""
+    return path if "://" in path else os.path.abspath(path)
+
+
 def scoped_name(*parts: str) -> str:
     """A short stable folder name derived from `parts` (such as an input path)."""
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:12]
@@ -101,6 +106,19 @@ class TableStore:
             self._remove(staging)
         return self.read(name, schema)
 
+    def add(self, df: DataFrame, name: str) -> DataFrame:
+        """Append the rows of `df` that table `name` doesn't hold yet, and return the table.
+
+        For tables that only grow, such as what a load set aside: a load that runs
+        again after a stop adds nothing twice."""
+        if self.exists(name):
+            def digest(rows: DataFrame) -> DataFrame:
+                return rows.withColumn("__row", F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256))
+            held = digest(self.read(name, df.schema)).select("__row")
+            df = digest(df).join(held, "__row", "left_anti").drop("__row")
+        df.write.mode("append").parquet(self.path(name))
+        return self.read(name, df.schema)
+
     def _remove(self, path: str) -> None:
         """Delete a folder this store created in the same run (staging only)."""
         jvm = self.spark.sparkContext._jvm

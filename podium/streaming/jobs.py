@@ -18,7 +18,7 @@ from podium.jobs import job_store
 from podium.plans.models import Models
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA
-from podium.sources.store import TableStore, scoped_name, shared_root
+from podium.sources.store import TableStore, full_path, scoped_name, shared_root
 from podium.streaming import ingest, summaries
 
 PAGE_STATE_DDL = ("run_id string, year bigint, division bigint, scaled bigint, region bigint, "
@@ -31,7 +31,7 @@ FACT_REFRESH_COLUMNS = ["athlete_workout_sk", "athlete_key", "competition_key",
 
 
 def checkpoint_path(spark: SparkSession, data_dir: str, job: str) -> str:
-    key = scoped_name(os.path.abspath(data_dir))
+    key = scoped_name(full_path(data_dir))
     return os.path.join(shared_root(spark), "podium", key, job, uuid.uuid4().hex)
 
 

@@ -60,7 +60,7 @@ def test_upsert_job_rewrites_only_touched_years(spark, sf01):
 
 
 def test_incremental_upsert_refuses_ambiguous_batches(spark, sf01):
-    out = jobs.bronze_incremental_upsert(spark, sf01)
+    out = jobs.unambiguous_upsert(spark, sf01)
     landing = tables.landing_pages(spark, sf01)
     stored = tables.bronze_pages(spark, sf01)
     mark = stored.agg(F.max("src_upd_ts")).first()[0]
