@@ -25,7 +25,7 @@ from podium.functions.cleanse import (
     upper_code,
 )
 from podium.functions.dates import year_start
-from podium.functions.json import json_text, json_value, parse_payload
+from podium.functions.json import json_has, json_text, json_value, parse_payload
 from podium.functions.keys import business_key
 from podium.operators.dedup import latest_per_key
 from podium.operators.nested import explode_array
@@ -182,17 +182,22 @@ def entry_fields(flat: DataFrame, strict: bool = True) -> DataFrame:
         flag(field("ui.countryChampion"), "ui.countryChampion").alias("is_country_champion"),
         flag(field("ui.highlight"), "ui.highlight").alias("is_highlighted"),
         F.when(~F.is_variant_null(scores), F.col("raw_scores")).alias("scores_array"),
-        field("entrant.competitorId").isNotNull().alias("has_competitor_id"),
-        field("entrant.regionId").isNotNull().alias("has_region_id"),
-        field("entrant.divisionId").isNotNull().alias("has_division_id"),
         *SRC, "run_id", "entry_position", "entry",
     )
 
 
+def entries_with(flat: DataFrame, key: str) -> DataFrame:
+    """Entries whose entrant carries `key`, a JSON null value included.
+
+    The key is looked up in the entry itself: a filter on typed fields would have Spark
+    read all of them twice, once for the filter and once for the result."""
+    return flat.where(json_has("entry", f"$.entrant.{key}"))
+
+
 def athlete_entries(flat: DataFrame, strict: bool = True) -> DataFrame:
     """Typed entries whose entrant carries a competitorId key (a JSON null id
     counts, and gives a NULL athlete_key).  `flat` is the output of entries()."""
-    return entry_fields(flat, strict).where("has_competitor_id")
+    return entry_fields(entries_with(flat, "competitorId"), strict)
 
 
 def silver_entries(flat: DataFrame, run_ts: dt.datetime, strict: bool = True) -> DataFrame:
@@ -273,8 +278,7 @@ def silver_division(bronze: DataFrame, flat: DataFrame) -> DataFrame:
     """Every numeric division code seen in an envelope or on an entrant."""
     envelope = bronze.where(F.col("division").isNotNull()).select(
         F.col("division").cast("bigint").alias("division_id"), *SRC)
-    typed = entry_fields(flat, strict=False)
-    entrant = typed.where("has_division_id").select(
+    entrant = entry_fields(entries_with(flat, "divisionId"), strict=False).select(
         lenient_integer(F.col("entrant_division_id")).alias("division_id"), *SRC)
     codes = envelope.unionByName(entrant).where(F.col("division_id").isNotNull())
     order = [("src_upd_ts", "desc"), ("src_crt_ts", "desc"), ("src_sys", "asc")]
@@ -283,7 +287,7 @@ def silver_division(bronze: DataFrame, flat: DataFrame) -> DataFrame:
 
 def silver_region(flat: DataFrame) -> DataFrame:
     """Latest name per entrant region code, from every entry carrying a regionId."""
-    typed = entry_fields(flat, strict=False).where("has_region_id")
+    typed = entry_fields(entries_with(flat, "regionId"), strict=False)
     latest = latest_per_key(typed.drop("entry"), ["region_key"], PROFILE_ORDER)
     return latest.select("region_key", "region_id", "region_name", *SRC)
 
