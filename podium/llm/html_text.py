@@ -1,18 +1,19 @@
 """Main text of web pages, separated from boilerplate by a minimum cut.
 
 A page becomes a row of text blocks. A small classifier gives each block a cost
-for either label, from its containers, links and length. Neighbouring blocks,
-and blocks in the same container, pay for differing labels; a heading pays most
-for parting from what it heads. The labelling with
-the lowest total cost is a minimum cut, found by maximum flow: what stays
-connected to the source is the article.
+for either label, from its containers, links and length, and each container one
+for how much prose it holds. Neighbouring blocks pay for differing labels, and so do
+blocks that differ from their container; a heading pays most for parting from what
+it heads. Blocks in a container with a doubtful name share a cost for staying. The
+labelling with the lowest total cost is a minimum cut, found by maximum flow: what
+stays connected to the source is the article.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -44,8 +45,10 @@ _LANDMARKS = set("article main nav header footer h1".split())
 _BAD_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|footer|header|masthead|"
     r"side-?bar|widget\w*|related|recommend\w*|comments?|commentlist|disqus|replies|reply|respond|discussion|cookies?|consent|gdpr|"
-    r"notices?|alert|popup|modal|newsletter|subscri\w*|sign-?up|login|search|share|sharing|social|toolbar|pagination|pager|"
-    r"copyright|legal|disclaimer|skip|hidden|paywall|tags?|byline-?links?)(?:$|[\s_-])", re.I)
+    r"notices?|popup|modal|newsletter|subscri\w*|sign-?up|login|share|sharing|toolbar|pagination|pager|"
+    r"copyright|disclaimer|skip|hidden|paywall|byline-?links?)(?:$|[\s_-])", re.I)
+# Words that name parts of a page as well as the topics of articles.
+_DOUBTFUL_NAME = re.compile(r"(?:^|[\s_-])(?:alert|search|social|legal|tags?)(?:$|[\s_-])", re.I)
 _GOOD_NAME = re.compile(r"(?:^|[\s_-])(?:article\w*|post|entry|story\w*|content|body|main|text|prose)(?:$|[\s_-])", re.I)
 _BAD_ROLE = {"navigation", "banner", "contentinfo", "complementary", "search", "form", "menu", "menubar", "dialog", "alert", "toolbar"}
 
@@ -53,8 +56,15 @@ _BAD_ROLE = {"navigation", "banner", "contentinfo", "complementary", "search", "
 IN_ARTICLE, IN_BOILERPLATE, GOOD_NAME, IN_WRAPPER = 6.0, -40.0, 1.5, -2.0
 START, PER_WORD, MOST_WORDS, LINKED = -1.5, 0.12, 4.0, -6.0
 
-#: Costs of differing labels: between neighbours, and more if they lie in the same container.
-NEIGHBOURS, SIBLINGS = 0.3, 0.7
+#: What speaks for a container: each word of prose in it beyond the first few.
+PER_PROSE_WORD, FIRST_WORDS = 0.3, 20
+
+#: What speaks once against all that lies in a container with a doubtful name.
+DOUBTFUL = -6.0
+
+#: Costs of differing labels: between neighbours, between a block and its container (less if it is a link), and between a
+#: container and the next one around it.
+NEIGHBOURS, HELD, HELD_LINK, NESTED = 0.3, 1.8, 0.3, 0.5
 
 #: Cost of parting a heading from the block that it heads.
 HEADED = 4.0
@@ -70,6 +80,7 @@ class _Element:
     opens: bool = False  # whether it is an article itself
     suspect: bool = False  # whether it looks like a container of boilerplate itself
     listing: bool = False  # whether it may hold articles that aren't the page's own
+    doubt: _Element | None = None  # the outermost container with a doubtful name around it, or itself
     boilerplate: bool = False
     wrapped: bool = False  # whether an article inside a suspect container lifted the suspicion
     listed: int = 0  # how many of the containers that were lifted may hold other articles
@@ -127,7 +138,10 @@ def _opened(tag: str, attributes: str, outer: _Element) -> _Element:
     bad = (tag in _BOILERPLATE and not (tag == "header" and outer.article) or role in _BAD_ROLE or hidden
            or bool(names and not article and tag not in ("body", "html") and _BAD_NAME.search(names)))
     listing = bad and (tag in _BOILERPLATE - _WRAPPERS or role in _BAD_ROLE - {"form"} or hidden or bool(_LISTING_NAME.search(names)))
-    return _Element(tag, outer, outer.article or article, outer.good or good, outer.never or tag in _NEVER, article, bad, listing)
+    element = _Element(tag, outer, outer.article or article, outer.good or good, outer.never or tag in _NEVER, article, bad, listing, outer.doubt)
+    if names and not element.doubt and not article and tag not in ("body", "html") and _DOUBTFUL_NAME.search(names):
+        element.doubt = element
+    return element
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -229,37 +243,70 @@ def minimum_cut(leans: list[float], edges: list[tuple[int, int, float]]) -> list
     """Which nodes stay with the source when the cheapest cut separates it from the sink.
 
     leans[i] above 0 is the capacity from the source to node i, below 0 that from
-    node i to the sink. Edges have the same capacity both ways. Flow goes along
-    shortest paths until none is left.
+    node i to the sink. Edges have the same capacity both ways. Of several cheapest cuts, the one with
+    the fewest nodes on the source's side is taken. Costs are rounded to thousandths.
+
+    Each round measures how far every node is from the source and fills all
+    shortest ways to the sink together, so the work grows little faster than the page.
     """
-    spare = list(leans)
-    room: list[dict[int, float]] = [{} for _ in leans]
+    source, sink = len(leans), len(leans) + 1
+    ends: list[int] = []  # where each arc leads; arc k ^ 1 leads back
+    room: list[int] = []
+    arcs: list[list[int]] = [[] for _ in range(len(leans) + 2)]
+
+    def connect(a: int, b: int, there: float, back: float) -> None:
+        for start, end, capacity in ((a, b, there), (b, a, back)):
+            arcs[start].append(len(ends))
+            ends.append(end)
+            room.append(round(1000 * capacity))
+
+    for node, lean in enumerate(leans):
+        if lean > 0:
+            connect(source, node, lean, 0)
+        elif lean < 0:
+            connect(node, sink, -lean, 0)
     for a, b, capacity in edges:
-        room[a][b] = room[a].get(b, 0) + capacity
-        room[b][a] = room[b].get(a, 0) + capacity
+        connect(a, b, capacity, capacity)
+
     while True:
-        before: dict[int, int] = {i: i for i, value in enumerate(spare) if value > 1e-9}
-        waiting, sink = deque(before), -1
-        while waiting and sink < 0:
-            node = waiting.popleft()
-            for other, capacity in room[node].items():
-                if capacity > 1e-9 and other not in before:
-                    before[other] = node
-                    if spare[other] < -1e-9:
-                        sink = other
-                        break
-                    waiting.append(other)
-        if sink < 0:
-            return [i in before for i in range(len(leans))]
-        path = [sink]
-        while before[path[-1]] != path[-1]:
-            path.append(before[path[-1]])
-        flow = min(spare[path[-1]], -spare[sink], *(room[a][b] for b, a in zip(path, path[1:])))
-        spare[path[-1]] -= flow
-        spare[sink] += flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+        far = [-1] * len(arcs)
+        far[source] = 0
+        reached = [source]
+        for node in reached:
+            for arc in arcs[node]:
+                if room[arc] and far[ends[arc]] < 0:
+                    far[ends[arc]] = far[node] + 1
+                    reached.append(ends[arc])
+        if far[sink] < 0:
+            return [distance >= 0 for distance in far[:-2]]
+        tried = [0] * len(arcs)  # arcs of each node that lead nowhere in this round
+        way: list[int] = []
+        node = source
+        while True:
+            if node == sink:
+                flow = min(room[arc] for arc in way)
+                full = None
+                for place, arc in enumerate(way):
+                    room[arc] -= flow
+                    room[arc ^ 1] += flow
+                    if full is None and not room[arc]:
+                        full = place
+                node = ends[way[full] ^ 1]
+                del way[full:]
+                continue
+            while tried[node] < len(arcs[node]):
+                arc = arcs[node][tried[node]]
+                if room[arc] and far[ends[arc]] == far[node] + 1:
+                    break
+                tried[node] += 1
+            else:
+                if node == source:
+                    break
+                node = ends[way.pop() ^ 1]
+                tried[node] += 1
+                continue
+            way.append(arc)
+            node = ends[arc]
 
 
 def _groups(blocks: list[Block]) -> Iterator[list[int]]:
@@ -274,11 +321,14 @@ def _groups(blocks: list[Block]) -> Iterator[list[int]]:
         yield group
 
 
-def _nearest(element: _Element | None, levels: int = 3) -> Iterator[_Element]:
-    """An element and those around it, a few levels up: a paragraph may have a wrapper of its own."""
-    while element is not None and levels:
-        yield element
-        element, levels = element.outer, levels - 1
+#: Elements that only shape text; what holds them is the container of their text.
+_TEXT_PARTS = _INLINE | _HEADINGS | set("p li ul ol dl dt dd blockquote pre figure figcaption table thead tbody tfoot tr td th".split())
+
+
+def _container(element: _Element | None) -> _Element | None:
+    while element is not None and element.tag in _TEXT_PARTS:
+        element = element.outer
+    return element
 
 
 def _inside(element: _Element | None, container: _Element) -> bool:
@@ -287,17 +337,21 @@ def _inside(element: _Element | None, container: _Element) -> bool:
     return element is container
 
 
-def _headed(blocks: list[Block], i: int) -> int | None:
-    """The block that heading i belongs to.
+def _headings(blocks: list[Block]) -> Iterator[tuple[int, int]]:
+    """Each heading and the block that it belongs to.
 
     This is the next one outside boilerplate, unless the heading's own container holds nothing but boilerplate after it.
     """
-    for j in range(i + 1, len(blocks)):
-        if not blocks[j].parent.boilerplate:
-            if j > i + 1 and _inside(blocks[i + 1].parent, blocks[i].parent.outer) and not _inside(blocks[j].parent, blocks[i].parent.outer):
-                return i + 1
-            return j
-    return i + 1 if i + 1 < len(blocks) else None
+    following = None  # the next block outside boilerplate
+    for i in range(len(blocks) - 1, -1, -1):
+        if blocks[i].follows and i + 1 < len(blocks):
+            outer = blocks[i].parent.outer
+            if following is None or (following > i + 1 and _inside(blocks[i + 1].parent, outer) and not _inside(blocks[following].parent, outer)):
+                yield i, i + 1
+            else:
+                yield i, following
+        if not blocks[i].parent.boilerplate:
+            following = i
 
 
 def main_text(page: str) -> str:
@@ -305,20 +359,41 @@ def main_text(page: str) -> str:
     blocks = page_blocks(page)
     groups = list(_groups(blocks))
     leans = [sum(blocks[i].lean() for i in group) for group in groups]
-    edges = []
-    latest: dict[int, int] = {}  # the last node in each container, outside boilerplate
-    for node, group in enumerate(groups):
-        parent = blocks[group[0]].parent
-        if node:
-            edges.append((node - 1, node, NEIGHBOURS))
-        if not parent.boilerplate:
-            near = [id(element) for element in _nearest(parent)]
-            edges += [(other, node, SIBLINGS) for other in {latest[key] for key in near if key in latest}]
-            latest.update(dict.fromkeys(near, node))
+    edges = [(node - 1, node, NEIGHBOURS) for node in range(1, len(groups))]
     node_of = {i: node for node, group in enumerate(groups) for i in group}
-    for i, block in enumerate(blocks):
-        if block.follows and (headed := _headed(blocks, i)) is not None:
-            edges.append((node_of[i], node_of[headed], HEADED))
+    edges += [(node_of[i], node_of[headed], HEADED) for i, headed in _headings(blocks)]
+
+    # Containers and doubtful names are nodes too.
+    node_of_element: dict[tuple[str, int], int] = {}
+    prose: Counter[int] = Counter()
+
+    def node(kind: str, element: _Element, lean: float) -> int:
+        key = kind, id(element)
+        if key not in node_of_element:
+            node_of_element[key] = len(leans)
+            leans.append(lean)
+            outer = _container(element.outer) if kind == "container" else None
+            if outer is not None and not outer.boilerplate:
+                edges.append((node_of_element[key], node(kind, outer, 0.0), NESTED))
+        return node_of_element[key]
+
+    for place, group in enumerate(groups):
+        block = blocks[group[0]]
+        container = _container(block.parent)
+        if block.parent.boilerplate or container is None:
+            continue
+        held_by = node("container", container, 0.0)
+        edges.append((place, held_by, HELD_LINK if 2 * block.linked > len(block.text) else HELD))
+        if not block.linked:
+            words = block.text.count(" ") + 1
+            prose[held_by] += words
+            outer = _container(container.outer)  # paragraphs may have wrappers of their own
+            if outer is not None and not outer.boilerplate:
+                prose[node("container", outer, 0.0)] += words
+        if block.parent.doubt:
+            edges.append((place, node("doubt", block.parent.doubt, DOUBTFUL), -2 * DOUBTFUL))
+    for held_by, words in prose.items():
+        leans[held_by] = PER_PROSE_WORD * max(0, words - FIRST_WORDS)
     return "\n\n".join(blocks[i].text for group, stays in zip(groups, minimum_cut(leans, edges)) if stays for i in group)
 
 

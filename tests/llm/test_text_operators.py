@@ -6,6 +6,7 @@ import base64
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -222,3 +223,51 @@ def test_short_blocks_go_with_their_container():
     inside = f"<div><p>{LONG} {LONG}</p><p>In short</p><p>{LONG} {LONG}</p></div>"
     outside = f"<div><div><p>{LONG} {LONG}</p></div><section><div><p>In short</p></div></section><div><p>{LONG} {LONG}</p></div></div>"
     assert "In short" in html_text.main_text(inside) and "In short" not in html_text.main_text(outside)
+
+
+TEN = "These ten made-up words are one quite short paragraph here."
+
+
+@pytest.mark.parametrize("article", [[TEN] * 5, [LONG, "Yes."] * 6 + ["No."], [TEN, "Yes.", *[TEN] * 4, "No.", TEN], [LONG] * 3])
+@pytest.mark.parametrize("page", [
+    "<div>{}</div>", "<div class=legal-analysis>{}</div>", "<div id=search-engines>{}</div>", "<body>{}",
+    "<article><section class=social-history>{}</section></article>", "<article><div class=alert><div>{}</div></div></article>"])
+def test_prose_stays_whatever_holds_it(page, article):
+    surrounded = "<nav>Home</nav>" + page.format("".join(f"<p>{text}</p>" for text in article)) + "<footer>About us</footer>"
+    assert html_text.main_text(surrounded) == "\n\n".join(article)
+
+
+def test_doubtful_names_go_without_prose():
+    page = """<article><p>{0}</p><div class=social>Share this</div><p>{0}</p><ul class=tags><li><a href=/a>cats</a></ul></article>
+    <div class=legal><p>All rights reserved by some made-up company.</p></div>"""
+    assert html_text.main_text(page.format(LONG)) == f"{LONG}\n\n{LONG}"
+
+
+def test_paragraphs_with_wrappers_of_their_own():
+    page = "<div>" + f"<div><p>{TEN}</p></div>" * 6 + "</div>"
+    assert html_text.main_text(page) == "\n\n".join([TEN] * 6)
+
+
+def test_minimum_cut_equals_a_trial_of_all_labellings():
+    random = np.random.default_rng(3)
+    for _ in range(150):
+        n = int(random.integers(1, 9))
+        leans = [float(x) for x in random.integers(-9, 10, n) / 2]
+        edges = [(int(a), int(b), float(c) / 2) for a, b, c in random.integers(0, [n, n, 9], (int(random.integers(0, 2 * n)), 3)) if a != b]
+
+        def cost(kept):
+            lost = sum(abs(lean) for lean, stays in zip(leans, kept) if (lean > 0) != stays)
+            return lost + sum(c for a, b, c in edges if kept[a] != kept[b])
+
+        trials = [[bool(bits >> i & 1) for i in range(n)] for bits in range(1 << n)]
+        best = min(map(cost, trials))
+        found = html_text.minimum_cut(leans, edges)
+        assert cost(found) == best
+        assert sum(found) == min(sum(kept) for kept in trials if cost(kept) == best)
+
+
+def test_very_long_pages_take_seconds():
+    page = "".join(f"<div><h2>Part {i}</h2><p>{LONG} {LONG}</p><p>Yes.</p><p><a href=/{i}>Elsewhere</a></p></div>" for i in range(25_000))
+    began = time.perf_counter()
+    text = html_text.main_text(page)
+    assert time.perf_counter() - began < 60 and text.count(LONG) == text.count("Yes.") * 2 == 50_000
