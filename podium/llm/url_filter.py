@@ -66,7 +66,8 @@ def rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
 
 def judge(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Add rule and verdict of the longest rule that fits host and path; NULL where none does."""
-    known = rules_by_host(urls.select("host").distinct(), rules)
+    # A table of its own, so that Spark can split a host with very many pages when it joins them.
+    known = saved(rules_by_host(urls.select("host").distinct(), rules), "host-rules")
     fit = F.get(F.filter("fits", lambda rule: F.startswith(F.col("path"), rule["path"])), F.lit(0))
     return (urls.join(known, "host", "left").withColumn("fit", fit)
             .select(*urls.columns, F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("verdict")))
