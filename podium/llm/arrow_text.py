@@ -18,9 +18,10 @@ ASCII_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 #: About so many bytes of text are worked on at once, which bounds memory.
 BLOCK_BYTES = 1 << 20
 
-_ROOT = np.uint64(0x9E3779B97F4A7C15)
-_ROOT_INVERSE = np.uint64(pow(int(_ROOT), -1, 1 << 64))
-_BYTE_CODE = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Hashes are two polynomials, each with a root and byte values of its own, modulo this prime.
+_PRIME = (1 << 31) - 1
+_ROOTS = 1_526_341_483, 903_460_591
+_BYTE_CODES = np.random.default_rng(20).integers(1, _PRIME, (2, 256), dtype=np.uint64)
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,33 +73,34 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_powers = np.ones(1, np.uint64), np.ones(1, np.uint64)
+_powers: dict[int, np.ndarray] = {}
 
 
-def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers
-    if len(_powers[0]) < size:
-        tables = []
-        for root in (_ROOT, _ROOT_INVERSE):
-            table = np.full(size, root, np.uint64)
-            table[0] = 1
-            tables.append(np.cumprod(table, dtype=np.uint64))
-        if size > 4 * BLOCK_BYTES:
-            return tables[0], tables[1]
-        _powers = tables[0], tables[1]
-    return _powers
+def _powers_of(root: int, size: int) -> np.ndarray:
+    """The first powers of root modulo the prime; tables for blocks of usual size are kept."""
+    table = _powers.get(root, np.ones(1, np.uint64))
+    while len(table) < size:
+        table = np.concatenate([table, table * np.uint64(pow(root, len(table), _PRIME)) % np.uint64(_PRIME)])
+    if size <= 4 * BLOCK_BYTES:
+        _powers[root] = table
+    return table
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each range of bytes; equal ranges get equal hashes.
 
-    Running sums of a polynomial over all bytes give each word's hash as one
-    difference, so no loop visits single ranges.
+    Running sums of a polynomial over all bytes give each range's hash as one
+    difference, so no loop visits single ranges. Modulo a prime, no pattern of letters
+    makes different texts alike, as it would modulo a power of two.
     """
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * power[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    prime, found = np.uint64(_PRIME), []
+    for root, codes in zip(_ROOTS, _BYTE_CODES):
+        terms = codes[data] * _powers_of(root, len(data) + 1)[:len(data)]
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((terms & prime) + (terms >> np.uint64(31)), out=sums[1:])  # each term has 32 bits now, and the same remainder
+        inverse = _powers_of(pow(root, -1, _PRIME), len(data) + 1)
+        found.append((sums[ends] - sums[starts]) % prime * inverse[starts] % prime)
+    return mix((found[0] << np.uint64(32) | found[1]) + (ends - starts).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
