@@ -21,6 +21,12 @@ from podium.llm.scratch import saved
 #: Vectors in a block, queries in a block, and dimensions that are added at a time.
 BLOCK_ROWS, QUERY_ROWS, STEP = 4096, 1024, 16
 
+#: Scaled components beyond this are cut to it.
+FARTHEST = float(np.finfo(np.float64).max)
+
+#: Scores beyond this are cut to it, as a long holds no more.
+LARGEST = (1 << 63) - 1
+
 _BLOCK = "n long, ids binary, parts binary"
 
 
@@ -40,7 +46,8 @@ def _pack(rows: int, scale: int):
                 vectors = part.column(1)
                 sizes = np.diff(vectors.offsets.to_numpy())
                 table = np.zeros((len(vectors), max(1, int(sizes.max()))))
-                table[np.arange(table.shape[1]) < sizes[:, None]] = np.floor(vectors.flatten().to_numpy(zero_copy_only=False) * scale)
+                table[np.arange(table.shape[1]) < sizes[:, None]] = np.clip(np.floor(
+                    vectors.flatten().to_numpy(zero_copy_only=False) * scale), -FARTHEST, FARTHEST)
                 ids = part.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([len(ids)], pa.int64()), pa.array([ids.tobytes()], pa.binary()),
@@ -68,6 +75,17 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))
 
 
+def _search_large(k: int, block: int, ids: np.ndarray, table: np.ndarray, queries: np.ndarray, wanted: np.ndarray,
+                  whole: type) -> Iterator[tuple[np.ndarray, ...]]:
+    """The search for components whose products floating point can't hold exactly: in whole numbers, without bounds."""
+    table, wanted = (np.vectorize(int, otypes=[whole])(x) for x in (table, wanted))
+    for q, query_id in enumerate(queries.tolist()):
+        alive = np.flatnonzero(ids != query_id)
+        scores = np.clip(wanted[:, q] @ table[:, alive], -LARGEST, LARGEST).astype(np.int64)
+        best = _best(ids[alive], scores, k)
+        yield np.full(len(best), block + q), np.full(len(best), query_id), ids[alive[best]], scores[best]
+
+
 def _search(k: int):
     schema = pa.schema([("query_row", pa.int64()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -79,8 +97,11 @@ def _search(k: int):
                 queries, wanted = _unpack(query_n, query_ids, query_parts)
                 size = max(len(table), len(wanted))
                 table, wanted = (np.pad(x, ((0, size - len(x)), (0, 0))) for x in (table, wanted))
-                if size * np.abs(table).max() * np.abs(wanted).max() >= 2.0**53:
-                    raise ValueError("components are too large for exact integer scores")
+                bound = size * float(np.abs(table).max()) * float(np.abs(wanted).max())
+                if bound >= 2.0**53:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(column), pa.int64()) for column in zip(*_search_large(
+                        k, block, ids, table, queries, wanted, np.int64 if bound < 2.0**62 else object))], schema=schema)
+                    continue
                 rest, query_rest = _rest(table), _rest(wanted)
                 found = []
                 for q, query_id in enumerate(queries.tolist()):
@@ -107,7 +128,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
     """The k vectors with the highest inner product for each query, exactly.
 
     `vectors` has vec_id and embedding; other columns are ignored. Components
-    become the integers floor(scale * x), so scores are exact. Queries are the
+    become the integers floor(scale * x), so scores are exact, of components of any size;
+    scores that a long can't hold are cut to its range. Queries are the
     rows where `is_query` holds; candidates are all rows with another vec_id.
     Vectors that are NULL or hold NULL or non-finite components, and rows without
     vec_id, take no part. Shorter vectors count as if zeros followed.
