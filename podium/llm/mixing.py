@@ -31,8 +31,14 @@ MOST_REPEATS = 3
 _SETTLED = 1e-9
 
 
+def _fingerprint() -> Column:
+    return F.xxhash64("source", "text").alias("fingerprint")
+
+
 def count_words(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size (number of words) of every row; NULL text has none."""
+    """doc_id, source, size (number of words) and fingerprint of every row; NULL text has no words.
+
+    The fingerprint of source and text tells rows apart whose doc_id is NULL or repeated."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -40,11 +46,12 @@ def count_words(docs: DataFrame) -> DataFrame:
             sizes = [np.diff(words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])[2])
                      for a, b in row_blocks(offsets)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]), pa.int64())],
-                names=["doc_id", "source", "size"])
+                [batch.column(0), batch.column(1), pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]), pa.int64()),
+                 batch.column(3)],
+                names=["doc_id", "source", "size", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string")).mapInArrow(
-        count, "doc_id long, source string, size long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.col("text").cast("string"), _fingerprint()).mapInArrow(
+        count, "doc_id long, source string, size long, fingerprint long")
 
 
 def source_targets(sizes: DataFrame, weight: Column) -> DataFrame:
@@ -124,7 +131,7 @@ def mix_sources(docs: DataFrame, weight: Column) -> DataFrame:
 
     `docs` has doc_id, source and text; other columns are ignored and every row
     counts, repeated ones too. See `source_targets` for `weight`. Returns
-    doc_id, size (words), source_size, target and copies (0 to MOST_REPEATS).
+    doc_id, fingerprint, size (words), source_size, target and copies (0 to MOST_REPEATS).
     Runs over the same rows agree. Sources without words have target 0.
     """
     sizes = saved(count_words(docs), "sizes")
@@ -132,10 +139,10 @@ def mix_sources(docs: DataFrame, weight: Column) -> DataFrame:
     targets = saved(targets.withColumn("place", F.row_number().over(Window.orderBy("source")).cast("long")), "targets")
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rows = (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
-            .select("doc_id", "size", "source_size", "target", "place", "source_rows", times.alias("times"))
+            .select("doc_id", "fingerprint", "size", "source_size", "target", "place", "source_rows", times.alias("times"))
             .withColumn("whole", F.floor("times")).withColumn("chance", F.col("times") - F.col("whole")))
-    rows = rows.select("doc_id", "size", "source_size", "target", "whole", "chance", "place",
-                       F.xxhash64("doc_id", "size").alias("order"),
+    rows = rows.select("doc_id", "fingerprint", "size", "source_size", "target", "whole", "chance", "place",
+                       F.xxhash64("doc_id", "fingerprint").alias("order"),
                        F.ceil(F.col("source_rows") / GROUP_ROWS).alias("parts"))
 
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -148,7 +155,7 @@ def mix_sources(docs: DataFrame, weight: Column) -> DataFrame:
                        .mapInArrow(_round(last=parts == 1), rows.schema), "mix")
         if parts == 1:
             return (walked if settled is None else settled.unionByName(walked)).select(
-                "doc_id", "size", "source_size", "target", (F.col("whole") + F.round("chance")).cast("long").alias("copies"))
+                "doc_id", "fingerprint", "size", "source_size", "target", (F.col("whole") + F.round("chance")).cast("long").alias("copies"))
         # Each group leaves two documents at most, so the next round has far fewer groups.
         open_ = F.col("chance").between(_SETTLED, 1 - _SETTLED)
         settled = walked.where(~open_) if settled is None else settled.unionByName(walked.where(~open_))
@@ -174,10 +181,11 @@ def mixed_words(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, weight: Column) -> DataFrame:
     """docs as the mix takes them: each document as often as `mix_sources` says.
 
-    Copies of a document are equal rows. Rows that share a doc_id are each taken
-    as often as the one of them that is taken most.
+    Copies of a document are equal rows. Rows that share doc_id, source and text are each
+    taken as often as the one of them that is taken most.
     """
-    taken = mix_sources(docs, weight).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    rows = docs.select(F.struct("*").alias("row"))  # so that no name in docs can clash
-    found = rows.join(taken, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    keys = ["doc_id", "fingerprint"]
+    taken = mix_sources(docs, weight).where("copies > 0").groupBy(*keys).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), F.struct(F.col("doc_id").cast("long"), _fingerprint()).alias("key"))  # so that no name in docs can clash
+    found = rows.join(taken.select(F.struct(*keys).alias("key"), "copies"), "key")
     return found.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")

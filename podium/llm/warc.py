@@ -10,7 +10,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
-import urllib.parse
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -57,7 +57,8 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, r
     headers = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
                f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}"]
     if url is not None:
-        headers.append("WARC-Target-URI: " + urllib.parse.quote(url, safe="!#$&'()*+,/:;=?@[]~"))
+        # As captured, so that other readers find the same address; only what would break the header is encoded.
+        headers.append("WARC-Target-URI: " + re.sub(r"[\x00-\x1f\x7f]", lambda c: f"%{ord(c[0]):02X}", url))
     if revisit:
         headers += [f"WARC-Refers-To: <urn:page:{'' if refers_to is None else refers_to}>",
                     "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
@@ -81,7 +82,7 @@ def _parsed(record: bytes) -> tuple:
     if not revisit and (len(payload) != size or payload_digest(payload) != digest):
         raise ValueError(f"damaged record {headers['WARC-Record-ID']}")
     url = headers.get("WARC-Target-URI")
-    return (_page_id(headers["WARC-Record-ID"]), url and urllib.parse.unquote(url), headers["WARC-Type"],
+    return (_page_id(headers["WARC-Record-ID"]), url, headers["WARC-Type"],
             _page_id(headers["WARC-Refers-To"]) if revisit else None, size, digest, None if revisit else payload.decode())
 
 

@@ -149,7 +149,7 @@ def test_mix_meets_targets(spark, none):
 
 
 def test_archives_round_trip(spark):
-    pages = [(2, "http://a/é?b c", "<p>x</p>"), (1, None, "<p>x</p>"), (3, "http://b", None), (4, "http://b", ""), (5, "u", "\r\n\r\né")]
+    pages = [(2, "http://a/é%20b?b c", "<p>x</p>"), (1, None, "<p>x</p>"), (3, "http://b", None), (4, "http://b", ""), (5, "u", "\r\n\r\né")]
     found = warc.read_records(warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"))).collect()
     first = {2: 1, 4: 3}
     for row in found:
