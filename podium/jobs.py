@@ -22,7 +22,7 @@ from podium.plans.builds import timed_build
 from podium.plans.dashboard import refresh_dashboard
 from podium.plans.loads import merge_batch_into_bronze, touched_years
 from podium.plans.models import Models
-from podium.plans.repair import repair_bronze
+from podium.plans.repair import repair_bronze, split_copies
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA, SLICE
 from podium.sources.store import TableStore, full_path, scoped_name, warehouse_root
@@ -461,6 +461,14 @@ def slice_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.page_gaps(tables.bronze_pages(spark, data_dir))
 
 
+def refetch_plan(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the landed pages, then list what the fetcher should request again."""
+    store = bronze_target(spark, data_dir, "refetch_plan", target)
+    merge_batch_into_bronze(store, tables.landing_pages(spark, data_dir), build_time())
+    pages, _ = split_copies(store.read("bronze", BRONZE_SCHEMA))
+    return reports.refetch_plan(pages)
+
+
 def stale_trailing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stale_trailing_pages(tables.bronze_pages(spark, data_dir))
 

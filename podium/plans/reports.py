@@ -151,6 +151,29 @@ def page_gaps(bronze: DataFrame, block_size: int = 1 << 16) -> DataFrame:
                        (F.col("gap_end") - F.col("gap_start") + 1).alias("missing"))
 
 
+def refetch_plan(pages: DataFrame) -> DataFrame:
+    """What the page fetcher should request again, with the reason.
+
+    `pages` has one row per page. A page is 'missing' if its number lies before its slice's
+    last page but isn't stored, 'unreadable' if its payload isn't one JSON value, and 'outdated' if a
+    page of the slice that was loaded later lists one of its athletes too: the board moved in between.
+    `moved_athletes` counts these. Pages without a full key are left out."""
+    pages = pages.dropna(subset=PAGE_KEY)
+    stored = [F.col("src_upd_ts").alias("stored_upd_ts")]
+    missing = page_gaps(pages).select(*SLICE, F.explode(F.sequence("gap_start", "gap_end")).alias("page"), F.lit("missing").alias("reason"),
+                                      F.lit(None).cast("timestamp_ntz").alias("stored_upd_ts"), F.lit(0).cast("bigint").alias("moved_athletes"))
+    unreadable = pages.where(parse_payload("payload").isNull()).select(
+        *PAGE_KEY, F.lit("unreadable").alias("reason"), *stored, F.lit(0).cast("bigint").alias("moved_athletes"))
+
+    listed = (explode_entries(pages).select(*PAGE_KEY, "src_upd_ts", json_text("entry", "$.entrant.competitorId").alias("athlete"))
+              .where(F.col("athlete").isNotNull()).distinct())
+    latest = F.max("src_upd_ts").over(Window.partitionBy(*SLICE, "athlete"))
+    outdated = (listed.withColumn("latest", latest).where(F.col("src_upd_ts") < F.col("latest"))
+                .groupBy(*PAGE_KEY, "src_upd_ts").agg(F.count(F.lit(1)).alias("moved_athletes"))
+                .select(*PAGE_KEY, F.lit("outdated").alias("reason"), *stored, "moved_athletes"))
+    return missing.unionByName(unreadable).unionByName(outdated)
+
+
 def stale_trailing_pages(bronze: DataFrame) -> DataFrame:
     """Pages with no entries after a slice's last page with entries."""
     rows = bronze

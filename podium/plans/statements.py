@@ -903,6 +903,23 @@ SELECT dataset, {CTX}, label AS division_name, item, value
 FROM charts LEFT JOIN lab ON code_type = 'division' AND code = competition_division
 """
 
+REFETCH_PLAN = "WITH " + MERGED_CTE.lstrip() + """,
+kept AS (WITH bronze_pages AS (SELECT * FROM merged) """ + BRONZE_REPAIR + """),
+p AS (SELECT * FROM kept WHERE year IS NOT NULL AND division IS NOT NULL AND scaled IS NOT NULL AND region IS NOT NULL AND page IS NOT NULL),
+last AS (SELECT year, division, scaled, region, max(page) AS last_page FROM p GROUP BY year, division, scaled, region),
+numbers AS (SELECT year, division, scaled, region, unnest(generate_series(1, last_page)) AS page FROM last),
+listed AS (WITH bronze_pages AS (SELECT * FROM p), """ + FLAT_CTE.lstrip() + """
+  SELECT DISTINCT year, division, scaled, region, page, src_upd_ts, json_extract_string(entry, '$.entrant.competitorId') AS athlete
+  FROM flat WHERE json_extract_string(entry, '$.entrant.competitorId') IS NOT NULL),
+moved AS (SELECT l.year, l.division, l.scaled, l.region, l.page, l.src_upd_ts, count(DISTINCT l.athlete) AS moved_athletes
+  FROM listed l JOIN listed o ON (l.year, l.division, l.scaled, l.region, l.athlete) = (o.year, o.division, o.scaled, o.region, o.athlete)
+    AND o.src_upd_ts > l.src_upd_ts GROUP BY ALL)
+SELECT year, division, scaled, region, page, 'missing' AS reason, NULL::TIMESTAMP AS stored_upd_ts, 0 AS moved_athletes
+FROM numbers ANTI JOIN p USING (year, division, scaled, region, page)
+UNION ALL SELECT year, division, scaled, region, page, 'unreadable', src_upd_ts, 0 FROM p WHERE NOT coalesce(json_valid(payload), false)
+UNION ALL SELECT year, division, scaled, region, page, 'outdated', src_upd_ts, moved_athletes FROM moved
+"""
+
 # Stamped query name -> SQL of all its columns but crt_ts and upd_ts.
 STAMPED_QUERY_SQL: dict[str, str] = {
     "silver_entries": SILVER_ENTRIES,
@@ -976,4 +993,5 @@ QUERY_SQL: dict[str, str] = {
     "workout_score_distribution": WORKOUT_SCORE_DISTRIBUTION,
     "workout_influence": WORKOUT_INFLUENCE,
     "dashboard_refresh": DASHBOARD_REFRESH,
+    "refetch_plan": REFETCH_PLAN,
 }

@@ -114,3 +114,14 @@ def test_movement_covers_slices_that_lose_a_page(spark, scratch):
     tables.landing_pages(spark, folder).write.parquet(tables.table_path(other, "landing_pages"))
     assert sorted(map(tuple, jobs.leaderboard_movement(spark, other).collect())) == [
         ("2024|1|0|0", "1", 1, None, None), ("2025|1|0|0", "2", None, 3, None)]
+
+
+def test_refetch_plan(spark):
+    def listing(page, load_ts, *ids, payload=None):
+        return page_row("r", 2025, 1, page, [entry(i, 1, 1, 1, []) for i in ids], load_ts, payload=payload)
+
+    # Athletes 2 and 3 moved from page 2 to later loads of pages 4 and 6; pages 4 and 6 are equally new. Page 7 is truncated.
+    pages = stored(spark, [listing(2, T1, "1", "2", "3", "3", None), listing(4, T2, "2", "9"), listing(6, T2, "3", "9", " 1"),
+                           listing(7, T2, payload='{"leaderboardRows": ['), listing(8, T1)])
+    assert sorted(tuple(r)[4:] for r in reports.refetch_plan(pages).collect()) == [
+        (1, "missing", None, 0), (2, "outdated", T1, 2), (3, "missing", None, 0), (5, "missing", None, 0), (7, "unreadable", T2, 0)]
