@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from podium.operators.merge import AmbiguousMergeError, with_values
 from podium.operators.stamps import build_time
-from podium.plans import analytics, athletes, bronze, reports, workouts
+from podium.plans import analytics, athletes, bronze, identity, reports, workouts
 from podium.plans import quality_checks as qc
 from podium.plans.builds import timed_build
 from podium.plans.dashboard import refresh_dashboard
 from podium.plans.loads import merge_batch_into_bronze, touched_years
 from podium.plans.models import Models
+from podium.plans.payload_fields import field_profile
+from podium.plans.refresh import refresh_gold
 from podium.plans.repair import repair_bronze, split_copies
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA, SLICE
@@ -239,6 +241,15 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dashboard(store, tables.code_labels(spark, data_dir))
 
 
+def incremental_gold_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge landed pages, bring the published gold tables up to date for what that changed,
+    and return how many rows of each were added, removed, changed and left as they were."""
+    store = bronze_target(spark, data_dir, "incremental_gold_refresh", target)
+    refresh_gold(store)  # so that only this load's changes are counted
+    merge_batch_into_bronze(store, tables.landing_pages(spark, data_dir), build_time())
+    return refresh_gold(store)
+
+
 def winners_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """From landed pages alone: first-load bronze, publish the fact, leaderboard,
     athlete and competition dimensions, and report each slice's winners."""
@@ -392,6 +403,12 @@ def athlete_percentile_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return athletes.percentile_trend(analytics.athlete_history(stored_models(spark, data_dir).silver_entries))
 
 
+def athlete_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which athlete each stored entry belongs to, also where it states no id."""
+    found = identity.entry_identities(stored_models(spark, data_dir).entries)
+    return identity.resolve_athletes(job_store(spark, data_dir, "athlete_identity_resolution").publish(found, "_identities"))
+
+
 def workout_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return workouts.score_distribution(stored_models(spark, data_dir).silver_scores)
 
@@ -449,6 +466,13 @@ def payload_entry_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.payload_entry_counts(tables.bronze_pages(spark, data_dir))
 
 
+def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the stored and landed payloads, to notice when the source changes its format."""
+    stored = tables.bronze_pages(spark, data_dir).select("payload", F.col("src_upd_ts").alias("seen"))
+    landed = tables.landing_pages(spark, data_dir).select("payload", F.col("load_ts").alias("seen"))
+    return field_profile(stored.unionByName(landed))
+
+
 def moved_entries_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.moved_entries(reports.flatten_entries(tables.bronze_pages(spark, data_dir)))
 

@@ -10,6 +10,7 @@ scan -> Generate -> shuffle on its key -> window.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from podium.functions.json import json_has, json_text, json_value, parse_payload
 from podium.functions.keys import business_key
 from podium.operators.dedup import latest_per_key
 from podium.operators.nested import explode_array
+from podium.operators.ordering import OrderSpec
 from podium.operators.stamps import build_stamps
 
 SRC = ["src_crt_ts", "src_upd_ts", "src_sys"]
@@ -72,6 +74,27 @@ PROFILE_ORDER = [("src_upd_ts", "desc"), ("src_crt_ts", "desc"), ("competition_y
                  ("entry_position", "asc")]
 
 
+SOURCE_ORDER = [("src_upd_ts", "desc"), ("src_crt_ts", "desc")]
+
+
+class LatestRows(NamedTuple):
+    """How a model chooses among its candidate rows: the first of each `key` under `order`."""
+
+    key: str
+    order: OrderSpec
+    columns: list[str]
+
+    def choose(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, [self.key], self.order).select(self.columns)
+
+    def choose_by_year(self, rows: DataFrame) -> DataFrame:
+        """The first row of each key and competition year, with all that `choose` needs.
+
+        Choosing among these gives the same rows as choosing among all candidates."""
+        wanted = dict.fromkeys(["competition_year", self.key, *[column for column, _ in self.order], *self.columns])
+        return latest_per_key(rows, ["competition_year", self.key], self.order).select(*wanted)
+
+
 def competition_key(prefix: str = "") -> F.Column:
     return business_key(*[F.col(prefix + c) for c in ("year", "division", "scaled", "region")])
 
@@ -182,7 +205,7 @@ def entry_fields(flat: DataFrame, strict: bool = True) -> DataFrame:
         flag(field("ui.countryChampion"), "ui.countryChampion").alias("is_country_champion"),
         flag(field("ui.highlight"), "ui.highlight").alias("is_highlighted"),
         F.when(~F.is_variant_null(scores), F.col("raw_scores")).alias("scores_array"),
-        *SRC, "run_id", "entry_position", "entry",
+        *SRC, "raw_page_sk", "run_id", "entry_position", "entry",
     )
 
 
@@ -252,61 +275,84 @@ def silver_scores(flat: DataFrame, run_ts: dt.datetime, strict: bool = True) ->
                          *build_stamps(run_ts))
 
 
+# Models that keep the latest of several candidate rows. The functions named in their comments find the candidates.
+LATEST = {
+    "silver_athlete": LatestRows("athlete_key", PROFILE_ORDER, ATHLETE_COLUMNS),  # athlete_profiles
+    "silver_competition": LatestRows("competition_key", [
+        *SOURCE_ORDER, ("competition_division", "asc"), ("competition_scaled", "asc"), ("competition_region", "asc"),
+        ("competition_year", "asc"), ("src_sys", "asc")], ["competition_key", *CONTEXT, *SRC]),  # page_slices
+    "silver_division": LatestRows("division_id", [*SOURCE_ORDER, ("src_sys", "asc")], ["division_id", *SRC]),  # division_codes
+    "silver_region": LatestRows("region_key", PROFILE_ORDER, ["region_key", "region_id", "region_name", *SRC]),  # region_names
+    "silver_scaled_type": LatestRows("scaled_type_key", [*SOURCE_ORDER, ("src_sys", "asc")],
+                                     ["scaled_type_key", "scaled_id", *SRC]),  # scaled_codes
+    "silver_workout": LatestRows("workout_key", [
+        *SOURCE_ORDER, *[(c, "asc") for c in CONTEXT], ("workout_number", "asc"), ("page", "asc"), ("run_id", "asc"),
+        ("entry_position", "asc"), ("score_position", "asc")],
+        ["competition_key", "workout_key", *CONTEXT, "workout_number", *SRC]),  # workout_ordinals
+}
+
+
+def athlete_profiles(flat: DataFrame, strict: bool = True) -> DataFrame:
+    return athlete_entries(flat, strict).drop("entry").withColumnRenamed("status", "athlete_status")
+
+
 def silver_athlete(flat: DataFrame, strict: bool = True) -> DataFrame:
     """Latest profile per athlete across all slices: latest loaded, not latest season."""
-    typed = athlete_entries(flat, strict).drop("entry").withColumnRenamed("status", "athlete_status")
-    return latest_per_key(typed, ["athlete_key"], PROFILE_ORDER).select(ATHLETE_COLUMNS)
+    return LATEST["silver_athlete"].choose(athlete_profiles(flat, strict))
 
 
-def silver_competition(bronze: DataFrame) -> DataFrame:
-    """One row per competition slice with a year, from the envelope alone."""
-    rows = bronze.where(F.col("year").isNotNull()).select(
+def page_slices(bronze: DataFrame) -> DataFrame:
+    return bronze.where(F.col("year").isNotNull()).select(
         competition_key().alias("competition_key"),
         F.col("year").alias("competition_year"),
         F.col("division").alias("competition_division"),
         F.col("scaled").alias("competition_scaled"),
         F.col("region").alias("competition_region"),
         *SRC)
-    order = [("src_upd_ts", "desc"), ("src_crt_ts", "desc"), ("competition_division", "asc"),
-             ("competition_scaled", "asc"), ("competition_region", "asc"), ("competition_year", "asc"),
-             ("src_sys", "asc")]
-    return latest_per_key(rows, ["competition_key"], order).select(
-        "competition_key", *CONTEXT, *SRC)
 
 
-def silver_division(bronze: DataFrame, flat: DataFrame) -> DataFrame:
-    """Every numeric division code seen in an envelope or on an entrant."""
+def silver_competition(bronze: DataFrame) -> DataFrame:
+    """One row per competition slice with a year, from the envelope alone."""
+    return LATEST["silver_competition"].choose(page_slices(bronze))
+
+
+def division_codes(bronze: DataFrame, flat: DataFrame) -> DataFrame:
     envelope = bronze.where(F.col("division").isNotNull()).select(
-        F.col("division").cast("bigint").alias("division_id"), *SRC)
+        F.col("division").cast("bigint").alias("division_id"), F.col("year").alias("competition_year"), *SRC)
     entrant = entry_fields(entries_with(flat, "divisionId"), strict=False).select(
-        lenient_integer(F.col("entrant_division_id")).alias("division_id"), *SRC)
-    codes = envelope.unionByName(entrant).where(F.col("division_id").isNotNull())
-    order = [("src_upd_ts", "desc"), ("src_crt_ts", "desc"), ("src_sys", "asc")]
-    return latest_per_key(codes, ["division_id"], order).select("division_id", *SRC)
+        lenient_integer(F.col("entrant_division_id")).alias("division_id"), "competition_year", *SRC)
+    return envelope.unionByName(entrant).where(F.col("division_id").isNotNull())
+
+
+def silver_division(bronze: DataFrame, flat: DataFrame) -> DataFrame:
+    """Every numeric division code seen in an envelope or on an entrant."""
+    return LATEST["silver_division"].choose(division_codes(bronze, flat))
+
+
+def region_names(flat: DataFrame) -> DataFrame:
+    return entry_fields(entries_with(flat, "regionId"), strict=False).drop("entry")
 
 
 def silver_region(flat: DataFrame) -> DataFrame:
     """Latest name per entrant region code, from every entry carrying a regionId."""
-    typed = entry_fields(entries_with(flat, "regionId"), strict=False)
-    latest = latest_per_key(typed.drop("entry"), ["region_key"], PROFILE_ORDER)
-    return latest.select("region_key", "region_id", "region_name", *SRC)
+    return LATEST["silver_region"].choose(region_names(flat))
+
+
+def scaled_codes(bronze: DataFrame) -> DataFrame:
+    return bronze.where(F.col("scaled").isNotNull()).select(
+        business_key(F.lit("scaled"), F.col("scaled")).alias("scaled_type_key"),
+        F.col("scaled").alias("scaled_id"), F.col("year").alias("competition_year"), *SRC)
 
 
 def silver_scaled_type(bronze: DataFrame) -> DataFrame:
     """One row per non-NULL scaled code seen in page envelopes."""
-    rows = bronze.where(F.col("scaled").isNotNull()).select(
-        business_key(F.lit("scaled"), F.col("scaled")).alias("scaled_type_key"),
-        F.col("scaled").alias("scaled_id"), *SRC)
-    order = [("src_upd_ts", "desc"), ("src_crt_ts", "desc"), ("src_sys", "asc")]
-    return latest_per_key(rows, ["scaled_type_key"], order).select(
-        "scaled_type_key", "scaled_id", *SRC)
+    return LATEST["silver_scaled_type"].choose(scaled_codes(bronze))
 
 
-def silver_workout(flat: DataFrame) -> DataFrame:
-    """One row per slice and ordinal text found in any score of any entry."""
+def workout_ordinals(flat: DataFrame) -> DataFrame:
     flat = explode_array(flat, "entry", "$.scores", "score", "score_position")
     ordinal = F.col("ordinal")
-    rows = (flat.select("*", json_value("score", "$.ordinal").alias("ordinal_v"))
+    return (flat.select("*", json_value("score", "$.ordinal").alias("ordinal_v"))
             .where(F.col("ordinal_v").isNotNull() & ~F.is_variant_null("ordinal_v"))
             .select("*", json_text("score", "$.ordinal").alias("ordinal"))
             .select(
@@ -318,12 +364,11 @@ def silver_workout(flat: DataFrame) -> DataFrame:
                 F.col("region").alias("competition_region"),
                 lenient_integer(ordinal).alias("workout_number"),
                 *SRC, "page", "run_id", "entry_position", "score_position"))
-    order = [("src_upd_ts", "desc"), ("src_crt_ts", "desc"), ("competition_year", "asc"),
-             ("competition_division", "asc"), ("competition_scaled", "asc"),
-             ("competition_region", "asc"), ("workout_number", "asc"), ("page", "asc"),
-             ("run_id", "asc"), ("entry_position", "asc"), ("score_position", "asc")]
-    return latest_per_key(rows, ["workout_key"], order).select(
-        "competition_key", "workout_key", *CONTEXT, "workout_number", *SRC)
+
+
+def silver_workout(flat: DataFrame) -> DataFrame:
+    """One row per slice and ordinal text found in any score of any entry."""
+    return LATEST["silver_workout"].choose(workout_ordinals(flat))
 
 
 def silver_year(entries_model: DataFrame) -> DataFrame:

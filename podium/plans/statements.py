@@ -890,6 +890,34 @@ BRONZE_VALIDATED_LOAD = ("WITH accepted AS (SELECT * FROM landing_pages WHERE lo
                          "json_type(json_extract(CAST(payload AS JSON), '$.leaderboardRows')) END = 'ARRAY'),\n"
                          + MERGED_CTE.lstrip().replace("FROM landing_pages", "FROM accepted") + "\nSELECT * FROM merged")
 
+ATHLETE_IDENTITY_RESOLUTION = "WITH " + FLAT_CTE.lstrip() + f""",
+ids AS (SELECT *, nullif(trim({_e('entrant.competitorId')}, ' '), '') AS stated, trim({_e('entrant.competitorName')}, ' ') AS name,
+               upper(trim({_e('entrant.gender')}, ' ')) AS gender, {_e('entrant.countryOfOriginCode')} AS country,
+               {_e('entrant.regionId')} AS home FROM flat),
+known AS (SELECT name, gender, country, home, count(DISTINCT stated) AS n, min(stated) AS id FROM ids
+          WHERE name <> '' GROUP BY name, gender, country, home)
+SELECT raw_page_sk, run_id, year, division, scaled, region, page, src_upd_ts, entry_position,
+       coalesce(stated, CASE WHEN n = 1 THEN id END) AS athlete_id,
+       CASE WHEN stated IS NOT NULL THEN 'stated' WHEN n = 1 THEN 'recovered' WHEN n > 1 THEN 'ambiguous' ELSE 'unknown' END AS resolution,
+       CASE WHEN stated IS NULL THEN coalesce(n, 0) END AS candidates
+FROM ids LEFT JOIN known ON ids.name = known.name AND ids.gender IS NOT DISTINCT FROM known.gender
+  AND ids.country IS NOT DISTINCT FROM known.country AND ids.home IS NOT DISTINCT FROM known.home
+"""
+
+# Keys with dots, quotes or brackets would be written differently; the pages have none.
+PAYLOAD_SCHEMA_PROFILE = """
+WITH pages AS (SELECT payload, src_upd_ts AS seen FROM bronze_pages UNION ALL SELECT payload, load_ts FROM landing_pages),
+numbered AS (SELECT row_number() OVER () AS n, seen, CASE WHEN json_valid(payload) THEN payload::JSON END AS doc FROM pages),
+fields AS (
+  SELECT n, seen, regexp_replace(t.fullkey, '\\[[0-9]+\\]', '[]', 'g') AS path,
+         CASE t.type WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                     WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS value_type
+  FROM numbered, json_tree(doc) t WHERE doc IS NOT NULL
+  UNION ALL SELECT n, seen, '$', 'malformed' FROM numbered WHERE doc IS NULL)
+SELECT path, value_type, count(*) AS occurrences, count(DISTINCT n) AS pages, min(seen) AS first_seen, max(seen) AS last_seen
+FROM fields GROUP BY path, value_type
+"""
+
 DASHBOARD_REFRESH = "WITH " + LABEL_CTE.lstrip(",\n") + f""",
 c AS ({ATHLETE_CONSISTENCY}), s AS ({WORKOUT_RANK_SPREAD}), w AS ({DIVISION_WINNERS}), d AS ({DIVISION_COMPETITIVENESS}),
 charts AS (
@@ -994,4 +1022,6 @@ QUERY_SQL: dict[str, str] = {
     "workout_influence": WORKOUT_INFLUENCE,
     "dashboard_refresh": DASHBOARD_REFRESH,
     "refetch_plan": REFETCH_PLAN,
+    "athlete_identity_resolution": ATHLETE_IDENTITY_RESOLUTION,
+    "payload_schema_profile": PAYLOAD_SCHEMA_PROFILE,
 }
