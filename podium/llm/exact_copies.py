@@ -122,6 +122,7 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     named = saved(name_texts(docs, block_bytes), "named-texts")
     groups = named.groupBy("n_blocks", "name").agg(
         F.max(F.struct("doc_id", "row")).alias("keeper"), F.count("*").alias("group_size"))
+    groups = saved(groups, "groups")  # a table of its own, so that Spark can split a text with very many copies
     return named.join(groups, ["n_blocks", "name"]).select(
         "doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keeper.row")).alias("kept"), "text_sha256")

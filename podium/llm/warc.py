@@ -105,6 +105,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, min_revisit_byte
     rows = rows.withColumn("sha1", F.sha1("html")).withColumn("bytes", F.octet_length("html"))
     first = (rows.groupBy("sha1", "bytes").agg(F.min("page_id").alias("first"), F.count("*").alias("copies"))
              .where(F.col("bytes") >= min_revisit_bytes).where("copies > 1").drop("copies"))
+    first = saved(first, "first-copies")  # a table of its own, so that Spark can split a page with very many copies
     rows = rows.join(first, ["sha1", "bytes"], "left").select(
         "page_id", "url", "first", (F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))).alias("revisit"),
         "html")
