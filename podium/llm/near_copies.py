@@ -240,7 +240,8 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Dat
              .where("n >= needed").select("a", "b"))
 
     used = chosen.select("set_id", F.explode("dense").alias("member"))
-    first = used.groupBy("member").agg(F.min("set_id").alias("first"))
+    # A table of its own, so that Spark can split a member that very many sets share.
+    first = saved(used.groupBy("member").agg(F.min("set_id").alias("first")), "first-sets")
     near_first = used.join(first, "member").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
     return chosen.select("set_id", "required"), pairs.unionByName(near_first)
 
