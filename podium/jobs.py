@@ -25,6 +25,7 @@ from podium.plans.models import Models
 from podium.plans.payload_fields import field_profile
 from podium.plans.refresh import refresh_gold
 from podium.plans.repair import repair_bronze, split_copies
+from podium.plans.strength import division_strength as slice_strength
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA, SLICE
 from podium.sources.store import TableStore, full_path, scoped_name, warehouse_root
@@ -161,9 +162,9 @@ def flatten_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- gold -------------------------------------------------------------------------
 
-def _publish_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _publish_model(spark: SparkSession, data_dir: str, name: str, job: str | None = None) -> DataFrame:
     models = stored_models(spark, data_dir)
-    return models.publish(job_store(spark, data_dir, name), [name])[name]
+    return models.publish(job_store(spark, data_dir, job or name), [name])[name]
 
 
 def dim_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,7 +321,7 @@ def approx_workout_time_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_rank_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_rank_histogram(stored_models(spark, data_dir).silver_scores)
+    return analytics.approx_rank_histogram(_publish_model(spark, data_dir, "silver_scores", "approx_rank_histogram"))
 
 
 def judge_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -403,6 +404,11 @@ def athlete_percentile_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return athletes.percentile_trend(analytics.athlete_history(stored_models(spark, data_dir).silver_entries))
 
 
+def division_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strong each slice's field is, judged by athletes who took part in several slices."""
+    return slice_strength(analytics.athlete_history(stored_models(spark, data_dir).silver_entries))
+
+
 def athlete_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which athlete each stored entry belongs to, also where it states no id."""
     found = identity.entry_identities(stored_models(spark, data_dir).entries)
@@ -430,12 +436,19 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return qc.not_null_violations(stored_models(spark, data_dir))
 
 
+def _parsed_once(spark: SparkSession, data_dir: str, job: str) -> Models:
+    """The stored pages' models for checks that read several of them: payloads are parsed once."""
+    models = stored_models(spark, data_dir)
+    models.share_entries(job_store(spark, data_dir, job))
+    return models
+
+
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qc.unique_violations(stored_models(spark, data_dir))
+    return qc.unique_violations(_parsed_once(spark, data_dir, "unique_violations"))
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qc.fact_orphan_keys(stored_models(spark, data_dir))
+    return qc.fact_orphan_keys(_parsed_once(spark, data_dir, "fact_orphan_keys"))
 
 
 def leaderboard_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
