@@ -14,12 +14,16 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from podium.operators.merge import distinct_values
 
+#: How many pages a stored file keeps together. Spark reads up to 4096 rows at once, but never across
+#: such groups; payloads of 100 KB would otherwise take several hundred MB in every task.
+PAGES_TOGETHER = 256
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
@@ -53,6 +57,12 @@ def scoped_name(*parts: str) -> str:
     return hashlib.sha1("\x1f".join(parts).encode()).hexdigest()[:12]
 
 
+def writer_for(df: DataFrame) -> DataFrameWriter:
+    """A writer for rows of `df`, in small groups if they hold whole pages."""
+    writer = df.write.option("compression", "zstd")
+    return writer.option("parquet.block.row.count.limit", PAGES_TOGETHER) if "payload" in df.columns else writer
+
+
 class TableStore:
     """A folder of Parquet tables addressed by name."""
 
@@ -88,13 +98,14 @@ class TableStore:
         staging = None
         if replace is not None:
             staging = self.path(f"_staging/{name}-{uuid.uuid4().hex}")
-            df.write.mode("overwrite").parquet(staging)
+            writer_for(df).mode("overwrite").parquet(staging)
             df = self.spark.read.schema(schema).parquet(staging)
             filled = distinct_values(df, partition_by[0])
-        writer = df.write.mode("overwrite")
+        writer = writer_for(df).mode("overwrite")
         if partition_by:
             # Rows of one partition go to few tasks, and so to few files; large partitions are split.
-            writer = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.mode("overwrite").partitionBy(*partition_by)
+            together = df.hint("rebalance", *[F.col(c) for c in partition_by])
+            writer = writer_for(together).mode("overwrite").partitionBy(*partition_by)
         # Stated either way, so a session-wide default cannot turn a full
         # replacement into a partial one (or the reverse).
         writer = writer.option("partitionOverwriteMode", "static" if replace is None else "dynamic")
@@ -116,7 +127,7 @@ class TableStore:
                 return rows.withColumn("__row", F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256))
             held = digest(self.read(name, df.schema)).select("__row")
             df = digest(df).join(held, "__row", "left_anti").drop("__row")
-        df.write.mode("append").parquet(self.path(name))
+        writer_for(df).mode("append").parquet(self.path(name))
         return self.read(name, df.schema)
 
     def _remove(self, path: str) -> None:

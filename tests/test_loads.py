@@ -1,5 +1,6 @@
 """Incremental loads and streams: replay, batch splits, restarts and published tables."""
 
+import glob
 import os
 import shutil
 import tempfile
@@ -11,7 +12,7 @@ from podium import jobs
 from podium.plans import bronze
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA
-from podium.sources.store import TableStore
+from podium.sources.store import PAGES_TOGETHER, TableStore
 from podium.streaming import ingest
 from podium.streaming import jobs as stream_jobs
 from tests.compare import normalize
@@ -179,3 +180,16 @@ def test_incremental_upsert_writes_newer_pages(spark, scratch):
     for job in (jobs.bronze_incremental_upsert, jobs.bronze_upsert_latest_per_key):
         found = job(spark, folder).select("year", "run_id").collect()
         assert sorted(map(tuple, found), key=str) == [(2024, "run-1"), (2025, "run-2"), (None, "run-2")]
+
+
+def test_stored_pages_are_read_in_small_groups(spark, scratch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+    landed = landing_df(spark, [page_row("run-1", 2025, 1, page, [], T1) for page in range(1000)]).coalesce(1)
+    pages = bronze.first_load(landed, bronze.build_time())
+    store.publish(pages, "bronze", partition_by=["year"])
+    store.publish(pages, "bronze", partition_by=["year"], replace=[2025])
+    store.add(pages, "surplus")
+    for name in ("bronze/year=2025", "surplus"):
+        files = [pq.ParquetFile(f).metadata for f in glob.glob(store.path(f"{name}/*.parquet"))]
+        groups = [meta.row_group(i).num_rows for meta in files for i in range(meta.num_row_groups)]
+        assert sum(groups) == 1000 and max(groups) <= PAGES_TOGETHER
