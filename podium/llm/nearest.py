@@ -147,15 +147,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
     # A block of queries has the number of its first one, so that each query has a number.
     queries = saved(rows.where(is_query).select(*columns).distinct().mapInArrow(_pack(QUERY_ROWS, scale), _BLOCK)
                     .withColumn("query_block", F.monotonically_increasing_id() * QUERY_ROWS), "query-blocks")
-    blocks = rows.select(*columns).distinct().mapInArrow(_pack(BLOCK_ROWS, scale), _BLOCK)
-
-    # Every block of candidates meets every block of queries. Both carry a slot, so that this is
-    # a join on keys that spreads over all tasks, however few blocks of queries there are.
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    queries = queries.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-    blocks = blocks.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)).cast("int"))
-    pairs = blocks.join(queries.select("slot", "query_block", F.col("n").alias("query_n"), F.col("ids").alias("query_ids"),
-                                       F.col("parts").alias("query_parts")), "slot")
+    blocks = saved(rows.select(*columns).distinct().mapInArrow(_pack(BLOCK_ROWS, scale), _BLOCK), "vector-blocks")
+
+    # Every block of candidates meets every block of queries. Both are stored, so that Spark knows their size: it
+    # sends the queries to all tasks if they are few, and otherwise pairs parts of both sides, each read where it is needed.
+    pairs = blocks.crossJoin(queries.select("query_block", F.col("n").alias("query_n"), F.col("ids").alias("query_ids"),
+                                            F.col("parts").alias("query_parts")))
     found = pairs.select("query_block", "n", "ids", "parts", "query_n", "query_ids", "query_parts").mapInArrow(
         _search(k), "query_row long, query_id long, vec_id long, score long")
     order = Window.partitionBy("query_row").orderBy(F.col("score").desc(), "vec_id")

@@ -178,6 +178,23 @@ def test_nearest_equals_brute_force(spark):
         assert rows == [(k + 1, ids[i], scores[i]) for k, i in enumerate(best)]
 
 
+def test_queries_are_sent_to_tasks_once(spark):
+    made = [(i, [float(i % 7), float(i % 5)]) for i in range(60)]
+    table = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    found = []
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for most in (limit, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+            rows = nearest.nearest(table, F.col("vec_id") % 10 == 0, k=3)
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "Generate" not in plan and ("Broadcast" in plan) == (most != "-1")
+            found.append(sorted(map(tuple, rows.collect())))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert found[0] == found[1] and len(found[0]) == 18
+
+
 def test_repeated_vectors_take_one_rank(spark):
     # Made-up vectors: every row twice, and one more vector under the id of a query.
     made = [(i, [float(i), 1.0]) for i in range(8)] * 2 + [(0, [-1.0, 0.0])]
