@@ -115,7 +115,8 @@ def bronze_validated_load(spark: SparkSession, data_dir: str,
 
 def bronze_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """One stored row per page with the right key; surplus copies move to `bronze_surplus`."""
-    return repair_bronze(bronze_target(spark, data_dir, "bronze_repair", target))
+    store = TableStore(spark, target) if target else job_store(spark, data_dir, "bronze_repair")
+    return repair_bronze(store, None if target and store.exists("bronze") else tables.bronze_pages(spark, data_dir))
 
 
 # ---- silver ---------------------------------------------------------------------
@@ -502,7 +503,7 @@ def refetch_plan(spark: SparkSession, data_dir: str, target: str | None = None)
     """Merge the landed pages, then list what the fetcher should request again."""
     store = bronze_target(spark, data_dir, "refetch_plan", target)
     merge_batch_into_bronze(store, tables.landing_pages(spark, data_dir), build_time())
-    pages, _ = split_copies(store.read("bronze", BRONZE_SCHEMA))
+    pages, _ = split_copies(store, store.read("bronze", BRONZE_SCHEMA))
     return reports.refetch_plan(pages)
 
 

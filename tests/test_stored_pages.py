@@ -125,3 +125,19 @@ def test_refetch_plan(spark):
                            listing(7, T2, payload='{"leaderboardRows": ['), listing(8, T1)])
     assert sorted(tuple(r)[4:] for r in reports.refetch_plan(pages).collect()) == [
         (1, "missing", None, 0), (2, "outdated", T1, 2), (3, "missing", None, 0), (5, "missing", None, 0), (7, "unreadable", T2, 0)]
+
+
+@pytest.mark.parametrize("job", ["bronze_repair"])
+def test_a_new_table_is_written_once(spark, scratch, monkeypatch, job):
+    listed = [entry("1", 1, 1, 1, [(1, 1)])]
+    folder = data_folder(spark, scratch, [page_row(run, 2025, 1, 1, listed, T1) for run in ("r0", "r1")], [page_row("r2", 2025, 1, 2, listed, T2)])
+    written, publish = [], TableStore.publish
+
+    def noted(store, df, name, *args, **kwargs):
+        if "payload" in df.columns:
+            written.append(name)
+        return publish(store, df, name, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "publish", noted)
+    getattr(jobs, job)(spark, folder).collect()
+    assert written == ["bronze"]
