@@ -127,7 +127,7 @@ def test_refetch_plan(spark):
         (1, "missing", None, 0), (2, "outdated", T1, 2), (3, "missing", None, 0), (5, "missing", None, 0), (7, "unreadable", T2, 0)]
 
 
-@pytest.mark.parametrize("job", ["bronze_repair"])
+@pytest.mark.parametrize("job", ["bronze_repair", "bronze_upsert_latest_per_key", "bronze_validated_load", "refetch_plan"])
 def test_a_new_table_is_written_once(spark, scratch, monkeypatch, job):
     listed = [entry("1", 1, 1, 1, [(1, 1)])]
     folder = data_folder(spark, scratch, [page_row(run, 2025, 1, 1, listed, T1) for run in ("r0", "r1")], [page_row("r2", 2025, 1, 2, listed, T2)])
