@@ -41,6 +41,7 @@ class Models:
         self.run_ts = run_ts or build_time()
         self.strict = strict
         self._bound: dict[str, DataFrame] = {}
+        self._stored: set[str] = set()
 
     @classmethod
     def from_store(cls, spark: SparkSession, store: TableStore,
@@ -65,6 +66,7 @@ class Models:
     def bind(self, name: str, df: DataFrame) -> None:
         """Use `df` (such as a stored table) as model `name` from now on."""
         self._bound[name] = df
+        self._stored.add(name)
 
     # ---- shared intermediate -------------------------------------------------
     @property
@@ -156,6 +158,10 @@ class Models:
         return getattr(self, name)
 
     # ---- publishing ------------------------------------------------------------
+    def gathered(self, name: str) -> bool:
+        """Whether few tasks hold the model's rows of each year: scores are dealt so when they are chosen, not when they are read."""
+        return name == "fact_workout_scores" and "silver_scores" not in self._stored
+
     def register_views(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
         """Publish models as session views (recomputed on every read), named
         `<prefix><model>`; silver models by default, as they are views by design."""
@@ -171,7 +177,7 @@ class Models:
         parts = {**SILVER_TABLES, **GOLD_TABLES}
         out = {}
         for name in names:
-            df = store.publish(self.model(name), name, partition_by=parts.get(name))
+            df = store.publish(self.model(name), name, partition_by=parts.get(name), gathered=self.gathered(name))
             self.bind(name, df)
             out[name] = df
         return out
@@ -196,7 +202,7 @@ class Models:
         for wave in waves:
             plans = {name: self.model(name) for name in wave}
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                futures = {name: pool.submit(store.publish, df, name, parts.get(name))
+                futures = {name: pool.submit(store.publish, df, name, parts.get(name), gathered=self.gathered(name))
                            for name, df in plans.items()}
                 for name in wave:
                     out[name] = futures[name].result()

@@ -26,7 +26,7 @@ from podium.functions.cleanse import (
     upper_code,
 )
 from podium.functions.dates import year_start
-from podium.functions.json import json_has, json_text, json_value, parse_payload
+from podium.functions.json import json_array, json_has, json_text, json_value, parse_payload
 from podium.functions.keys import business_key
 from podium.operators.dedup import latest_per_key
 from podium.operators.nested import explode_array
@@ -226,17 +226,34 @@ def athlete_entries(flat: DataFrame, strict: bool = True) -> DataFrame:
 def silver_entries(flat: DataFrame, run_ts: dt.datetime, strict: bool = True) -> DataFrame:
     """Latest cleansed entry per (competition_key, athlete_key)."""
     typed = athlete_entries(flat, strict)
-    latest = latest_per_key(typed.drop("entry"), ["competition_key", "athlete_key"], ENTRY_ORDER)
+    latest = latest_per_key(dealt_by_athlete(typed.drop("entry")), ["__year", "__share", "competition_key", "athlete_key"], ENTRY_ORDER)
     return latest.select(*[c for c in ENTRY_COLUMNS if c not in ("crt_ts", "upd_ts")],
                          *build_stamps(run_ts))
 
 
+def dealt_by_athlete(typed: DataFrame) -> DataFrame:
+    """Typed entries, those of one athlete and slice in one task, each year's in a share of all tasks.
+
+    Adds `__year` and `__share`, which follow from competition_key and athlete_key. A window over these
+    four columns and more needs no further shuffle, and a table of its rows by year gets few files.
+    Nor are rows sorted before the shuffle, where a task may hold many thousand pages."""
+    shares = max(1, int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 4)
+    year = F.when(F.col("competition_key").isNotNull(), F.col("competition_year"))  # without slice, years share one key
+    share = F.pmod(F.xxhash64("competition_key", "athlete_key"), F.lit(shares))
+    return typed.select("*", year.alias("__year"), share.alias("__share")).repartition("__year", "__share")
+
+
 def score_rows(flat: DataFrame, strict: bool = True) -> DataFrame:
     """Every score element of every entry with a competitorId key, typed, with
-    entry context; JSON null elements are kept with NULL score fields."""
+    entry context; JSON null elements are kept with NULL score fields.
+
+    Entries are shuffled with their scores inside, so that the context of an entry is moved
+    and sorted once, not once per score before and after the shuffle."""
     typed = athlete_entries(flat, strict)
-    flat = explode_array(typed, "entry", "$.scores", "score", "score_position").drop("entry")
-    flat = flat.select("*", F.try_variant_get("score", "$", SCORE_TYPE).alias("__s"))
+    scores = F.transform(json_array("entry", "$.scores"), lambda v: F.try_variant_get(v, "$", SCORE_TYPE))
+    dealt = dealt_by_athlete(typed.select("*", scores.alias("__scores")).drop("entry"))
+    # An inner explode would have Spark read all scores twice, once to drop entries without any.
+    flat = dealt.select("*", F.posexplode_outer("__scores").alias("score_position", "__s")).where(F.col("score_position").isNotNull())
     s = F.col("__s")
 
     def text(name: str) -> F.Column:
@@ -263,14 +280,14 @@ def score_rows(flat: DataFrame, strict: bool = True) -> DataFrame:
         lenient_flag(text("scaled")).alias("is_scaled_workout"),
         blank_to_null(text("breakdown")).alias("workout_breakdown"),
         blank_to_null(text("mobileScoreDisplay")).alias("mobile_score_display"),
-    ).drop("score", "__s")
+    ).drop("__scores", "__s")
 
 
 def silver_scores(flat: DataFrame, run_ts: dt.datetime, strict: bool = True) -> DataFrame:
     """Latest cleansed score per (competition_key, athlete_key, workout_number);
     invalid scores are kept."""
     rows = score_rows(flat, strict)
-    latest = latest_per_key(rows, ["competition_key", "athlete_key", "workout_number"], SCORE_ORDER)
+    latest = latest_per_key(rows, ["__year", "__share", "competition_key", "athlete_key", "workout_number"], SCORE_ORDER)
     return latest.select(*[c for c in SCORE_COLUMNS if c not in ("crt_ts", "upd_ts")],
                          *build_stamps(run_ts))
 

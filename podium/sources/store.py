@@ -86,9 +86,12 @@ class TableStore:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                replace: Sequence | None = None) -> DataFrame:
+                replace: Sequence | None = None, gathered: bool = False) -> DataFrame:
         """Write `df` as table `name` and return the table as read back.
 
+        `gathered` tells that few tasks hold rows of each partition already, so that
+        they needn't be shuffled for it.
+
         With `replace`, values of the one partition column, only these partitions
         are replaced, and those without rows in `df` become empty; the rest of the
         table is left alone.  Rows are then written to a staging folder first, so
@@ -104,7 +107,7 @@ class TableStore:
         writer = writer_for(df).mode("overwrite")
         if partition_by:
             # Rows of one partition go to few tasks, and so to few files; large partitions are split.
-            together = df.hint("rebalance", *[F.col(c) for c in partition_by])
+            together = df if gathered else df.hint("rebalance", *[F.col(c) for c in partition_by])
             writer = writer_for(together).mode("overwrite").partitionBy(*partition_by)
         # Stated either way, so a session-wide default cannot turn a full
         # replacement into a partial one (or the reverse).

@@ -36,6 +36,22 @@ def test_score_dedup_is_one_shuffle_with_a_partial_limit(spark, sf001):
     assert "WindowGroupLimit" in text
 
 
+@pytest.mark.parametrize("name", ["silver_entries", "silver_scores"])
+def test_nothing_is_sorted_before_the_shuffle(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    df.collect()
+    before_shuffle = plan(df).split("== Initial Plan ==")[0].split("Exchange hashpartitioning")[1]
+    assert "Sort" not in before_shuffle and "Scan parquet" in before_shuffle
+
+
+def test_chosen_scores_are_not_shuffled_again_to_be_written(spark, sf001, monkeypatch):
+    hints, frame = [], type(spark.range(0))
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, *args: hints.append(args[0]) or hint(df, *args))
+    assert jobs.fact_workout_scores(spark, sf001).count() == jobs.silver_scores(spark, sf001).count()
+    assert hints == []
+
+
 def test_fact_needs_no_join(spark, sf001):
     text = plan(jobs.fact_workout_scores(spark, sf001))
     # The published table is read back; check the plan that built it.
