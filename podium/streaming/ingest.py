@@ -78,16 +78,24 @@ def years_to_refresh(bronze_table: DataFrame, batch: DataFrame) -> list[int | No
 
 
 def start_bronze_ingest(spark: SparkSession, source: DataFrame, store: TableStore, checkpoint: str,
-                        refresh_fact: bool = False, src_sys: str = bronze.DEFAULT_SOURCE_SYSTEM):
+                        refresh_fact: bool = False, src_sys: str = bronze.DEFAULT_SOURCE_SYSTEM,
+                        begins: DataFrame | None = None):
     """Start the streaming merge of `source` into the store's bronze table
     (and, with `refresh_fact`, the fact partitions of touched years).
-    Processes all available input, then stops."""
+    Processes all available input, then stops.
+
+    Where the store has no bronze table yet, the first micro-batch writes it: the pages of
+    `begins`, with its own merged in. Likewise, a missing fact table is written whole."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_ts = build_time()
-        merge_batch_into_bronze(store, batch, run_ts, src_sys)
-        if refresh_fact:
-            current = store.read("bronze", BRONZE_SCHEMA)
+        merge_batch_into_bronze(store, batch, run_ts, src_sys, None if store.exists("bronze") else begins)
+        if not refresh_fact:
+            return
+        current = store.read("bronze", BRONZE_SCHEMA)
+        if not store.exists("fact_workout_scores"):
+            Models(spark, current, run_ts).publish(store, ["fact_workout_scores"])
+        else:
             years = years_to_refresh(current, batch)
             fact = fact_for_years(spark, current, years, run_ts)
             store.publish(fact, "fact_workout_scores", partition_by=["competition_year"],

@@ -56,37 +56,36 @@ def _checkpoint_for(spark: SparkSession, data_dir: str, job: str, store: TableSt
     return path
 
 
-def _seed_bronze(spark: SparkSession, data_dir: str, store: TableStore, with_fact: bool):
+def _ingest(spark: SparkSession, data_dir: str, job: str, max_files_per_trigger: int | None, refresh_fact: bool) -> TableStore:
+    """Stream landed pages into the job's bronze table, which starts from the stored pages."""
+    store, stored = job_store(spark, data_dir, job), tables.bronze_pages(spark, data_dir)
+
     def seed() -> None:
-        seeded = store.publish(tables.bronze_pages(spark, data_dir), "bronze", partition_by=["year"])
-        if with_fact:
-            store.publish(Models(spark, seeded).fact_workout_scores, "fact_workout_scores",
-                          partition_by=["competition_year"])
-    return seed
+        # The first micro-batch writes a new table with its pages merged in; one without checkpoint starts again.
+        if store.exists("bronze"):
+            store.publish(stored, "bronze", partition_by=["year"])
+
+    checkpoint = _checkpoint_for(spark, data_dir, job, store, "bronze", seed)
+    source = ingest.landing_stream(spark, tables.table_path(data_dir, "landing_pages"), max_files_per_trigger)
+    _run(ingest.start_bronze_ingest(spark, source, store, checkpoint, refresh_fact, begins=stored))
+    if not store.exists("bronze"):
+        store.publish(stored, "bronze", partition_by=["year"])
+    if refresh_fact and not store.exists("fact_workout_scores"):
+        Models(spark, store.read("bronze", BRONZE_SCHEMA)).publish(store, ["fact_workout_scores"])
+    return store
 
 
 def bronze_stream_ingest(spark: SparkSession, data_dir: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed pages into bronze, merging each micro-batch by latest copy per page."""
-    store = job_store(spark, data_dir, "bronze_stream_ingest")
-    checkpoint = _checkpoint_for(spark, data_dir, "bronze_stream_ingest", store, "bronze",
-                                 _seed_bronze(spark, data_dir, store, with_fact=False))
-    source = ingest.landing_stream(spark, tables.table_path(data_dir, "landing_pages"),
-                                   max_files_per_trigger)
-    _run(ingest.start_bronze_ingest(spark, source, store, checkpoint))
-    return store.read("bronze", BRONZE_SCHEMA)
+    return _ingest(spark, data_dir, "bronze_stream_ingest", max_files_per_trigger, refresh_fact=False).read("bronze", BRONZE_SCHEMA)
 
 
 def stream_fact_refresh(spark: SparkSession, data_dir: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed pages into bronze and rebuild the fact partitions of the
     years each micro-batch touches."""
-    store = job_store(spark, data_dir, "stream_fact_refresh")
-    checkpoint = _checkpoint_for(spark, data_dir, "stream_fact_refresh", store,
-                                 "fact_workout_scores", _seed_bronze(spark, data_dir, store, with_fact=True))
-    source = ingest.landing_stream(spark, tables.table_path(data_dir, "landing_pages"),
-                                   max_files_per_trigger)
-    _run(ingest.start_bronze_ingest(spark, source, store, checkpoint, refresh_fact=True))
+    store = _ingest(spark, data_dir, "stream_fact_refresh", max_files_per_trigger, refresh_fact=True)
     return store.read("fact_workout_scores").select(*FACT_REFRESH_COLUMNS)
 
 

@@ -6,6 +6,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from podium import jobs
@@ -16,7 +17,7 @@ from podium.sources.store import PAGES_TOGETHER, TableStore
 from podium.streaming import ingest
 from podium.streaming import jobs as stream_jobs
 from tests.compare import normalize
-from tests.conftest import T1, T2, entry, landing_df, page_row
+from tests.conftest import T1, T2, entry, golden_rows, landing_df, page_row
 
 COLS = [c for c in BRONZE_SCHEMA.fieldNames() if c not in ("crt_ts", "upd_ts")]
 
@@ -98,6 +99,23 @@ def test_stream_ingest_equals_batch_and_survives_restarts(spark, sf01, scratch):
     assert rows(store.read("bronze", BRONZE_SCHEMA)) == rows(batch)
 
 
+@pytest.mark.parametrize("job", ["bronze_stream_ingest", "stream_fact_refresh"])
+def test_a_new_streamed_table_is_written_once(spark, scratch, monkeypatch, job):
+    folder = tempfile.mkdtemp(prefix="pages-", dir=scratch)
+    landing_df(spark, golden_rows()).write.parquet(tables.table_path(folder, "landing_pages"))
+    bronze.first_load(landing_df(spark, golden_rows()[:1]), T1).write.parquet(tables.table_path(folder, "bronze_pages"))
+    written, publish = [], TableStore.publish
+
+    def noted(store, df, name, *args, **kwargs):
+        written.append(name)
+        return publish(store, df, name, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "publish", noted)
+    found = getattr(stream_jobs, job)(spark, folder)
+    assert written.count("bronze") == 1 and written.count("fact_workout_scores") == (job == "stream_fact_refresh")
+    assert found.count() == (8 if job == "stream_fact_refresh" else 3)
+
+
 def test_stream_jobs_resume_without_double_counting(spark, sf001):
     first = stream_jobs.stream_run_summary(spark, sf001).collect()
     again = stream_jobs.stream_run_summary(spark, sf001).collect()
