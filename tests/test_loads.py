@@ -116,6 +116,14 @@ def test_a_new_streamed_table_is_written_once(spark, scratch, monkeypatch, job):
     assert found.count() == (8 if job == "stream_fact_refresh" else 3)
 
 
+def test_a_stream_without_landed_files_keeps_the_stored_pages(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="pages-", dir=scratch)
+    os.makedirs(tables.table_path(folder, "landing_pages"))
+    bronze.first_load(landing_df(spark, golden_rows()), T1).write.parquet(tables.table_path(folder, "bronze_pages"))
+    assert stream_jobs.bronze_stream_ingest(spark, folder).count() == 3
+    assert stream_jobs.stream_fact_refresh(spark, folder).count() == 8
+
+
 def test_stream_jobs_resume_without_double_counting(spark, sf001):
     first = stream_jobs.stream_run_summary(spark, sf001).collect()
     again = stream_jobs.stream_run_summary(spark, sf001).collect()
