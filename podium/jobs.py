@@ -443,7 +443,7 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _parsed_once(spark: SparkSession, data_dir: str, job: str) -> Models:
     """The stored pages' models for checks that read several of them: payloads are parsed once."""
     models = stored_models(spark, data_dir)
-    models.share_entries(job_store(spark, data_dir, job))
+    models.share_entries(job_store(spark, data_dir, job), raw_scores=False)
     return models
 
 
@@ -452,7 +452,11 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return qc.fact_orphan_keys(_parsed_once(spark, data_dir, "fact_orphan_keys"))
+    """Fact keys without a dimension row. The fact's keys are stored first, so that its scores are chosen once, not once per dimension."""
+    models = _parsed_once(spark, data_dir, "fact_orphan_keys")
+    keys = models.fact_workout_scores.select(*qc.FACT_REFERENCES)
+    models.bind("fact_workout_scores", job_store(spark, data_dir, "fact_orphan_keys").publish(keys, "_fact_keys"))
+    return qc.fact_orphan_keys(models)
 
 
 def leaderboard_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from podium.operators.stamps import build_time
 from podium.plans import gold, silver
@@ -182,10 +183,19 @@ class Models:
             out[name] = df
         return out
 
-    def share_entries(self, store: TableStore) -> None:
+    def share_entries(self, store: TableStore, raw_scores: bool = True) -> None:
         """Write the flattened entries once and have every entry-based model read
-        them, so that each payload is parsed once per build."""
-        self.bind("entries", store.publish(self.entries, "_entries"))
+        them, so that each payload is parsed once per build.
+
+        The landed text of each entry's scores is read by silver_entries alone. Builds without
+        that model leave it out with `raw_scores=False`; should silver_entries be
+        asked for after all, it is derived from the pages."""
+        if raw_scores:
+            self.bind("entries", store.publish(self.entries, "_entries"))
+            return
+        _ = self.silver_entries  # bound to the pages before the entries are bound to the table
+        entries = store.publish(self.entries.drop("raw_scores"), "_entries")
+        self.bind("entries", entries.withColumn("raw_scores", F.lit(None).cast("string")))
 
     def publish_all(self, store: TableStore, parallelism: int = 4, silver_tables: bool = True) -> dict[str, DataFrame]:
         """Write all silver and gold models, or with `silver_tables=False` the gold ones alone.
@@ -194,7 +204,7 @@ class Models:
         leaderboard); the models of one wave are independent, and up to
         `parallelism` of their write jobs are submitted at once from driver
         threads, so small models do not wait on each other."""
-        self.share_entries(store)
+        self.share_entries(store, raw_scores=silver_tables)
         waves = [list(SILVER_TABLES)] if silver_tables else []
         waves += [[n for n in GOLD_TABLES if n != "agg_leaderboard"], ["agg_leaderboard"]]
         out: dict[str, DataFrame] = {}

@@ -79,16 +79,16 @@ def unique_violations(models: Models) -> DataFrame:
     return out
 
 
+# Columns of the fact that refer to a dimension, and that dimension.
+FACT_REFERENCES = {"athlete_sk": "athlete", "competition_sk": "competition", "workout_sk": "workout", "region_key": "region"}
+
+
 def fact_orphan_keys(models: Models) -> DataFrame:
     """Fact key values without a dimension row, with the fact rows carrying them."""
     fact = models.fact_workout_scores
-    rels = [("athlete", "athlete_sk", models.dim_athlete, "athlete_sk"),
-            ("competition", "competition_sk", models.dim_competition, "competition_sk"),
-            ("workout", "workout_sk", models.dim_workout, "workout_sk"),
-            ("region", "region_key", models.dim_region, "region_key")]
-    parts = [check_relationship(fact, fk, dim, pk).select(
-        F.lit(name).alias("relationship"), F.col(fk).cast("string").alias("key_value"),
-        F.col("rows").cast("bigint").alias("rows")) for name, fk, dim, pk in rels]
+    parts = [check_relationship(fact, key, models.model(f"dim_{name}"), key).select(
+        F.lit(name).alias("relationship"), F.col(key).cast("string").alias("key_value"),
+        F.col("rows").cast("bigint").alias("rows")) for key, name in FACT_REFERENCES.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -367,11 +367,18 @@ def silver_scaled_type(bronze: DataFrame) -> DataFrame:
 
 
 def workout_ordinals(flat: DataFrame) -> DataFrame:
+    """Each ordinal text once per page, with the first place that has it: a page repeats its few ordinals in every
+    entry, and all these scores would otherwise be sorted to choose a row."""
     flat = explode_array(flat, "entry", "$.scores", "score", "score_position")
     ordinal = F.col("ordinal")
+    page = ["year", "division", "scaled", "region", *SRC, "page", "run_id"]
+    place = F.shiftleft(F.col("entry_position").cast("bigint"), 32) + F.col("score_position")  # one number, so that Spark can hash
     return (flat.select("*", json_value("score", "$.ordinal").alias("ordinal_v"))
             .where(F.col("ordinal_v").isNotNull() & ~F.is_variant_null("ordinal_v"))
-            .select("*", json_text("score", "$.ordinal").alias("ordinal"))
+            .select(*page, json_text("score", "$.ordinal").alias("ordinal"), place.alias("place"))
+            .groupBy(*page, "ordinal").agg(F.min("place").alias("place"))
+            .select("*", F.shiftright("place", 32).cast("int").alias("entry_position"),
+                    F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("score_position"))
             .select(
                 competition_key().alias("competition_key"),
                 business_key(competition_key(), ordinal).alias("workout_key"),

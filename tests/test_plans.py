@@ -44,6 +44,17 @@ def test_nothing_is_sorted_before_the_shuffle(spark, sf001, name):
     assert "Sort" not in before_shuffle and "Scan parquet" in before_shuffle
 
 
+def test_workouts_are_found_per_page_before_any_score_is_sorted(spark, sf001):
+    df = jobs.silver_workout(spark, sf001)
+    df.collect()
+    before_shuffle = plan(df).split("== Initial Plan ==")[0].split("Exchange hashpartitioning")[-1]
+    assert "Sort" not in before_shuffle and "Scan parquet" in before_shuffle
+
+
+def test_orphan_keys_choose_the_scores_once(spark, sf001):
+    assert "__share" not in plan(jobs.fact_orphan_keys(spark, sf001))  # the scores' choice is in no part of the report
+
+
 def test_chosen_scores_are_not_shuffled_again_to_be_written(spark, sf001, monkeypatch):
     hints, frame = [], type(spark.range(0))
     hint = frame.hint

@@ -1,10 +1,15 @@
 """Jobs that build from and into published tables: timed builds and the dashboard."""
 
+import tempfile
+
 from podium import jobs
+from podium.plans import bronze
 from podium.plans.dashboard import chart_data
 from podium.plans.models import GOLD_TABLES, SILVER_TABLES, Models
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA
+from podium.sources.store import TableStore
+from tests.conftest import T1, golden_rows, landing_df
 
 
 def test_every_build_is_measured(spark, sf001):
@@ -34,3 +39,14 @@ def test_dashboard_reads_published_tables_only(spark, sf001):
         plan = rows._jdf.queryExecution().executedPlan().toString()
         assert "json" not in plan.lower() and "payload" not in plan and "Generate" not in plan
         assert store.read(f"chart_{name}").count() == out.where(out.dataset == name).count() > 0
+
+
+def test_gold_builds_store_entries_without_landed_scores(spark, scratch):
+    pages = bronze.first_load(landing_df(spark, golden_rows()), T1)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="gold-", dir=scratch))
+    models = Models(spark, pages, T1)
+    expected = {tuple(r) for r in Models(spark, pages, T1).silver_entries.select("competition_key", "athlete_key", "scores_array").collect()}
+    assert models.publish_all(store, silver_tables=False)["fact_workout_scores"].count() == 8
+    assert "raw_scores" not in store.read("_entries").columns
+    found = {tuple(r) for r in models.silver_entries.select("competition_key", "athlete_key", "scores_array").collect()}
+    assert found == expected and any(text for _, _, text in found)
