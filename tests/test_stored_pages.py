@@ -14,6 +14,7 @@ from podium.plans.repair import repair_bronze
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA
 from podium.sources.store import TableStore
+from podium.streaming import jobs as stream_jobs
 from tests.conftest import T1, T2, entry, landing_df, page_row
 
 
@@ -85,6 +86,24 @@ def test_equal_load_times_settle_alike_in_any_split(spark, scratch):
         assert kept(store.read("bronze", BRONZE_SCHEMA))[0][2] == "r0"
 
 
+@pytest.mark.parametrize("job", ["bronze_stream_ingest"])
+def test_merged_payloads_are_shuffled_once_and_not_sorted(spark, scratch, monkeypatch, job):
+    good = [entry("1", 1, 1, 1, [(1, 1)])]
+    folder = data_folder(spark, scratch, [page_row("r0", year, 1, 1, good, T1) for year in (2024, 2025)], [page_row("r1", 2025, 1, 1, good, T2)])
+    plans, publish = [], TableStore.publish
+
+    def noted(store, df, name, *args, gathered=False, **kwargs):
+        if name == "bronze":
+            plans.append((gathered, df._jdf.queryExecution().executedPlan().toString()))
+        return publish(store, df, name, *args, gathered=gathered, **kwargs)
+
+    monkeypatch.setattr(TableStore, "publish", noted)
+    found = getattr(stream_jobs if job == "bronze_stream_ingest" else jobs, job)(spark, folder)
+    assert kept(found) == [(2024, 1, "r0", found.where("year = 2024").first().payload), (2025, 1, "r1", found.where("year = 2025").first().payload)]
+    [(gathered, plan)] = plans
+    assert gathered and "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_a_refused_merge_raises(spark, scratch):
     copies = [page_row(run, 2025, 1, 1, [], T2) for run in ("r1", "r2")]
     folder = data_folder(spark, scratch, [page_row("r0", 2025, 1, 1, [], T1)], copies)
