@@ -86,7 +86,7 @@ def test_equal_load_times_settle_alike_in_any_split(spark, scratch):
         assert kept(store.read("bronze", BRONZE_SCHEMA))[0][2] == "r0"
 
 
-@pytest.mark.parametrize("job", ["bronze_stream_ingest"])
+@pytest.mark.parametrize("job", ["bronze_stream_ingest", "bronze_validated_load"])
 def test_merged_payloads_are_shuffled_once_and_not_sorted(spark, scratch, monkeypatch, job):
     good = [entry("1", 1, 1, 1, [(1, 1)])]
     folder = data_folder(spark, scratch, [page_row("r0", year, 1, 1, good, T1) for year in (2024, 2025)], [page_row("r1", 2025, 1, 1, good, T2)])
