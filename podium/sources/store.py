@@ -24,6 +24,10 @@ from podium.operators.merge import distinct_values
 #: such groups; payloads of 100 KB would otherwise take several hundred MB in every task.
 PAGES_TOGETHER = 256
 
+#: The same for rows with variants. Spark stores each field of a variant as a column, and a task
+#: holds the values and dictionaries of all these columns until such a group is full.
+VARIANTS_TOGETHER = 5000
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
@@ -58,9 +62,13 @@ def scoped_name(*parts: str) -> str:
 
 
 def writer_for(df: DataFrame) -> DataFrameWriter:
-    """A writer for rows of `df`, in small groups if they hold whole pages."""
+    """A writer for rows of `df`, in small groups if they hold whole pages or variants."""
     writer = df.write.option("compression", "zstd")
-    return writer.option("parquet.block.row.count.limit", PAGES_TOGETHER) if "payload" in df.columns else writer
+    if "payload" in df.columns:
+        return writer.option("parquet.block.row.count.limit", PAGES_TOGETHER)
+    if any(isinstance(field.dataType, T.VariantType) for field in df.schema):
+        return writer.option("parquet.block.row.count.limit", VARIANTS_TOGETHER)
+    return writer
 
 
 class TableStore:

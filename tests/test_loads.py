@@ -13,7 +13,7 @@ from podium import jobs
 from podium.plans import bronze
 from podium.sources import tables
 from podium.sources.schemas import BRONZE_SCHEMA
-from podium.sources.store import PAGES_TOGETHER, TableStore
+from podium.sources.store import PAGES_TOGETHER, VARIANTS_TOGETHER, TableStore
 from podium.streaming import ingest
 from podium.streaming import jobs as stream_jobs
 from tests.compare import normalize
@@ -219,3 +219,12 @@ def test_stored_pages_are_read_in_small_groups(spark, scratch):
         files = [pq.ParquetFile(f).metadata for f in glob.glob(store.path(f"{name}/*.parquet"))]
         groups = [meta.row_group(i).num_rows for meta in files for i in range(meta.num_row_groups)]
         assert sum(groups) == 1000 and max(groups) <= PAGES_TOGETHER
+
+
+def test_stored_variants_are_written_in_small_groups(spark, scratch):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=scratch))
+    text = F.concat(F.lit('{"name": "'), F.col("id").cast("string"), F.lit('"}'))
+    found = store.publish(spark.range(0, 12000, 1, 1).select("id", F.parse_json(text).alias("entry")), "_entries")
+    [meta] = [pq.ParquetFile(f).metadata for f in glob.glob(store.path("_entries/*.parquet"))]
+    assert [meta.row_group(i).num_rows for i in range(meta.num_row_groups)] == [VARIANTS_TOGETHER, VARIANTS_TOGETHER, 2000]
+    assert found.where("variant_get(entry, '$.name', 'long') = id").count() == 12000
